@@ -64,15 +64,16 @@ class Lookup:
         return joined.selectExpr(*map(quoted, rows.columns + added))
 
     def _shuffle_join(self, rows: DataFrame, spread_by: str, how: str) -> DataFrame:
+        table = self.table.hint("merge")
         is_hot = hot_rows_condition(rows, self.keys)
         if is_hot is None:
-            return rows.join(self.table, self.keys, how)
+            return rows.join(table, self.keys, how)
         n_salts = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         own_salt = f"IF({is_hot}, pmod(hash({quoted(spread_by)}), {n_salts}), 0)"
         every_salt = f"explode(sequence(0, IF({is_hot}, {n_salts - 1}, 0)))"
         return (
             with_columns(rows, _salt=own_salt)
-            .join(with_columns(self.table, _salt=every_salt), [*self.keys, "_salt"], how)
+            .join(with_columns(table, _salt=every_salt), [*self.keys, "_salt"], how)
             .drop("_salt")
         )
 

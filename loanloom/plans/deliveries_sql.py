@@ -75,7 +75,9 @@ CSV_DELIVERY_REFRESH = f"""{_APPLICATIONS},
         FROM applications WHERE has_key AND table_name IN ('application_train', 'application_test')
         QUALIFY row_number() OVER (
             PARTITION BY table_name, sk_id_curr ORDER BY file_id, record_id) = 1)
-    SELECT table_name, file_id, record_id, sk_id_curr, target, name_contract_type, code_gender,
+    SELECT table_name, file_id, record_id, sk_id_curr,
+           IF(table_name = 'application_train', target, NULL) AS target,
+           name_contract_type, code_gender,
            days_employed, {', '.join(sql.AMOUNTS)}, flag_unemployed
     FROM {sql.clean_values('firsts', 'train')}"""
 

@@ -18,11 +18,10 @@ MAX_CONCURRENT_JOBS = 8
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start a UTC session without the web page; ``spark-submit`` supplies whatever is left out."""
+    """Start a session without the web page; ``spark-submit`` supplies whatever is left out."""
     builder = (
         SparkSession.builder.appName("loanloom")
         .config("spark.ui.enabled", "false")
-        .config("spark.sql.session.timeZone", "UTC")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config(map=dict(settings or {}))
     )

@@ -52,7 +52,12 @@ def is_written(spark: SparkSession, folder: str, table: str) -> bool:
 
 
 def read_category_rules(spark: SparkSession, folder: str) -> CategoryRules:
-    """The rules table as nested mappings; a column whose rule is empty has no allowed values."""
+    """The folder's rules table as nested mappings, or the recipe's rules if it has none.
+
+    A column whose rule is empty is listed without allowed values.
+    """
+    if not exists(spark, table_path(folder, recipe.RULES)):
+        return recipe.CATEGORY_RULES
     schema = "table_name STRING, column_name STRING, allowed_value STRING"
     rows = spark.read.schema(schema).parquet(table_path(folder, recipe.RULES)).take(MAX_RULES + 1)
     if len(rows) > MAX_RULES:

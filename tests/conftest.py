@@ -8,6 +8,9 @@ from loanloom.session import build_session
 from tests import datasets
 from tests.helpers import settings
 
+# The quick compiler alone suits thousands of short jobs.
+QUICK_JIT = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -17,7 +20,7 @@ def spark(tmp_path_factory):
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
-            "spark.driver.extraJavaOptions": f"-Dderby.system.home={folder}",
+            "spark.driver.extraJavaOptions": f"{QUICK_JIT} -Dderby.system.home={folder}",
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(folder / "shared"),
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
@@ -62,6 +65,11 @@ def empty_dir(tiny_dir, tmp_path_factory):
     return datasets.write_empty_copy(tiny_dir, tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture
+def source_dir(tmp_path):
+    return datasets.write_worked_example(tmp_path / "source")
+
+
 @pytest.fixture(params=["sample", "rough"])
 def data_dir(request):
     """The sample tables as they are, and a damaged, skewed copy run as if it were large."""

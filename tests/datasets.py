@@ -1,4 +1,4 @@
-"""Copies of the sample tables for the tests. The damage done to them here is made up."""
+"""Inputs for the tests. The worked example and the damage done to the samples are made up."""
 
 import random
 from pathlib import Path
@@ -18,10 +18,53 @@ _ODD_VALUES = {
     pa.int64(): [None, 0, -1, 2],
 }
 
+WORKED_EXAMPLE = {
+    recipe.TRAIN: """\
+SK_ID_CURR,TARGET,CODE_GENDER,NAME_TYPE_SUITE,DAYS_EMPLOYED,AMT_INCOME_TOTAL,AMT_CREDIT,AMT_ANNUITY
+1,1,M,"Spouse, partner",-100,100,10,
+2,0,,,365243,200,,
+3,,F,Family,,300,20,
+2,1,U,,-50,1400,30,
+4,0,XNA,,0,400,130,
+""",
+    recipe.TEST: """\
+SK_ID_CURR,CODE_GENDER,DAYS_EMPLOYED,AMT_INCOME_TOTAL,AMT_CREDIT,AMT_ANNUITY
+10,,365243,5000,500,9999
+10,F,-1,1,1,1
+,M,-2,,50,
+,F,-3,2,2,2
+0,F,-4,3,3,3
+""",
+    recipe.BUREAU: """\
+SK_ID_BUREAU,SK_ID_CURR,CREDIT_ACTIVE,CREDIT_CURRENCY,AMT_DEBT
+100,1,Active,currency 1,5.5
+101,10,,currency 9,
+102,2,Closed,,7.0
+""",
+    recipe.BALANCE: """\
+SK_ID_BUREAU,MONTHS_BALANCE,STATUS
+100,0,C
+100,-1,0
+100,-2,
+101,0,c
+101,0,6
+999,0,5
+""",
+}
+
+
+def write_worked_example(folder: Path) -> str:
+    """Four small CSV files whose results can be worked out by hand."""
+    folder.mkdir()
+    for name, text in WORKED_EXAMPLE.items():
+        (folder / f"{name}.csv").write_text(text)
+    return str(folder)
+
 
 def _damage(table: pa.Table, rng: random.Random) -> list[dict]:
     """Odd values in all but the promised columns, tied times, and a third of the rows on one id."""
-    rows = table.to_pylist()
+    # Copies of a message must stay equal, so they are made only after the damage.
+    rows = list({row[table.column_names[0]]: row for row in table.to_pylist()}.values())
     for field in list(table.schema)[1:]:
         if field.name == "received_at":
             continue

@@ -6,6 +6,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 
 from tests.datasets import TABLES
 
@@ -68,5 +69,28 @@ def assert_matches_sql(df, data_dir: str, query: str) -> None:
     assert_rows(df, _tuples(expected))
 
 
+def assert_near_rank(estimate: float, ordered: list, probability: float, error: float) -> None:
+    """The estimate lies within ``error`` of the ranks around the true quantile."""
+    n = len(ordered)
+    lowest = max(1, math.floor((probability - error) * n))
+    highest = min(n, math.ceil((probability + error) * n) + 1)
+    assert ordered[lowest - 1] <= estimate <= ordered[highest - 1]
+
+
+def write_tables(folder, like_dir: str, **tables: list[dict]) -> str:
+    """Write rows as tables with the schemas of ``like_dir``; columns left out are null."""
+    Path(folder).mkdir(parents=True, exist_ok=True)
+    for name, rows in tables.items():
+        schema = pq.read_table(f"{like_dir}/{name}.parquet").schema
+        pq.write_table(pa.Table.from_pylist(rows, schema), f"{folder}/{name}.parquet")
+    return str(folder)
+
+
+def column_values(data_dir: str, table: str, column: str) -> list:
+    """A column's values in ascending order, without null and NaN."""
+    values = pq.read_table(f"{data_dir}/{table}.parquet", columns=[column])[column].to_pylist()
+    return sorted(value for value in values if value is not None and value == value)
+
+
 def plan_of(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
