@@ -66,8 +66,10 @@ def _load(args: argparse.Namespace) -> None:
 def _refresh(args: argparse.Namespace) -> None:
     """Extract, transform and load as one job."""
     spark, rules = build_session(), recipe.CATEGORY_RULES if args.check else None
-    warehouse = _warehouse(spark, args)
-    _show(refresh.full_refresh(spark, args.source, args.staging, warehouse, None, rules, args.resume))
+    counts = refresh.full_refresh(
+        spark, args.source, args.staging, _warehouse(spark, args), rules=rules, resume=args.resume
+    )
+    _show(counts)
 
 
 def _audit(args: argparse.Namespace) -> None:

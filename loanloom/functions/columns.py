@@ -7,7 +7,7 @@ from pyspark.sql.types import DataType, DoubleType, FloatType, NumericType, Stri
 
 from loanloom.functions.sql import quoted
 
-# A row's place in its source: any orderable type, unique, and never treated as data.
+# A row's place in its source: unique, lower is earlier, and never treated as data.
 ROW_ID = "row_id"
 
 

@@ -15,6 +15,7 @@ from loanloom.operators.scaling import Scale, fit_scales
 from loanloom.plans.cleaning import clean_application_values
 from loanloom.recipe import APPLICANT, IS_LABELLED, LABEL
 from loanloom.sources.files import DocumentLog
+from loanloom.sources.scratch import materialize
 
 # feature name -> SQL expression over a cleaned application
 Features = Mapping[str, str]
@@ -81,18 +82,14 @@ def fit_scorecard(
     """Fit on the labelled rows of a table of uncleaned applications, one per applicant."""
     cleaned = clean_application_values(applicants.where(IS_LABELLED), caps)
     inputs = {f"x{i}": f"double({text})" for i, text in enumerate(features.values())}
-    training = cleaned.selectExpr(LABEL, *(f"{t} AS {name}" for name, t in inputs.items()))
+    training = materialize(with_columns(cleaned, **inputs).selectExpr(LABEL, *inputs))
     columns = {name: name for name in inputs}
-    training.persist()
-    try:
-        scales = fit_scales(training, columns | {LABEL: LABEL})
-        if LABEL not in scales or not scales[LABEL].varies:
-            return Scorecard(caps, [], None)
-        # Spark's penalty is regParam / 2 times the sum of the squared weights.
-        learner = LogisticRegression(labelCol=LABEL, regParam=2 * penalty, family="binomial")
-        model = learner.fit(training.select(LABEL, standardised_vector(columns, scales)))
-    finally:
-        training.unpersist()
+    scales = fit_scales(training, columns | {LABEL: LABEL})
+    if LABEL not in scales or not scales[LABEL].varies:
+        return Scorecard(caps, [], None)
+    # Spark's penalty is regParam / 2 times the sum of the squared weights.
+    learner = LogisticRegression(labelCol=LABEL, regParam=2 * penalty, family="binomial")
+    model = learner.fit(training.select(LABEL, standardised_vector(columns, scales)))
     terms = [
         Term(feature, text, scales[name], float(weight))
         for (feature, text), name, weight in zip(features.items(), inputs, model.coefficients)

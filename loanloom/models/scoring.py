@@ -23,7 +23,8 @@ SCORES_TABLE = "default_scores"
 def train_and_save(train: DataFrame, features: Features, folder: str) -> Scorecard:
     """Fit caps and model on the raw training table, save them, and return them as reloaded."""
     spark, model_dir = train.sparkSession, child(folder, MODEL)
-    fit_scorecard(first_applications(train), fit_amount_caps(train), features).save(spark, model_dir)
+    model = fit_scorecard(first_applications(train), fit_amount_caps(train), features)
+    model.save(spark, model_dir)
     return Scorecard.load(spark, model_dir)
 
 
@@ -38,7 +39,7 @@ def default_model_fit(spark: SparkSession, data_dir: str, work_dir: str | None =
     return constant_table(spark, schema, rows)
 
 
-def _train_and_score(spark: SparkSession, data_dir: str, folder: str) -> tuple[Scorecard, DataFrame]:
+def _fit_and_score(spark: SparkSession, data_dir: str, folder: str) -> tuple[Scorecard, DataFrame]:
     tables = read_tables(spark, data_dir, recipe.APPLICATION_TABLES, keep_nan=True)
     model = train_and_save(tables[TRAIN], APPLICATION_FEATURES, folder)
     return model, model.score(stack_reports(tables, lambda _, df: first_applications(df)))
@@ -47,7 +48,7 @@ def _train_and_score(spark: SparkSession, data_dir: str, folder: str) -> tuple[S
 def default_scores(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Train on the labelled applications and store a probability for every applicant."""
     folder = work_folder(spark, work_dir, "scores")
-    _, scored = _train_and_score(spark, data_dir, folder)
+    _, scored = _fit_and_score(spark, data_dir, folder)
     scores = scored.selectExpr("table_name", ROW_ID, APPLICANT, LABEL, "probability")
     return write_table(scores, folder, SCORES_TABLE)
 
@@ -61,16 +62,19 @@ def default_score_reasons(
     and those of the average training applicant. An application that no column pushes up has one
     row without a reason.
     """
-    model, scored = _train_and_score(spark, data_dir, work_folder(spark, work_dir, "reasons"))
+    model, scored = _fit_and_score(spark, data_dir, work_folder(spark, work_dir, "reasons"))
     by_column = defaultdict(list)
     for term in model.terms:
         by_column[source_column(term.feature)].append(term.contribution)
     parts = ", ".join(f"struct({' + '.join(t)}, {literal(c)})" for c, t in by_column.items())
     ranked = f"sort_array(CAST(array({parts}) AS ARRAY<STRUCT<added DOUBLE, name STRING>>), FALSE)"
-    application = ["table_name", ROW_ID, APPLICANT, "probability"]
-    return scored.selectExpr(
-        *application,
-        f"posexplode_outer(filter(slice({ranked}, 1, {n_reasons}), r -> r.added > 0)) AS (i, reason)",
-    ).selectExpr(
-        *application, "i + 1L AS place", "reason.name AS column_name", "reason.added AS log_odds_added"
+    strongest = f"filter(slice({ranked}, 1, {n_reasons}), part -> part.added > 0)"
+    return scored.selectExpr("*", f"posexplode_outer({strongest}) AS (i, reason)").selectExpr(
+        "table_name",
+        ROW_ID,
+        APPLICANT,
+        "probability",
+        "i + 1L AS place",
+        "reason.name AS column_name",
+        "reason.added AS log_odds_added",
     )

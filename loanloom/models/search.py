@@ -66,7 +66,7 @@ def _predict(model: PipelineModel, vectors: DataFrame) -> DataFrame:
 
 
 def score_with_best(applicants: DataFrame, folder: str) -> DataFrame:
-    """Add ``probability`` to applicants with their credit record, by the model that a search kept."""
+    """Add ``probability`` to applicants with their credit record, by the model a search kept."""
     model = PipelineModel.load(child(folder, BEST_MODEL))
     return _predict(model, _vectors(applicants, load_caps(applicants.sparkSession, folder)))
 

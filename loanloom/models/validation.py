@@ -27,7 +27,7 @@ _MIN_PROBABILITY = 1e-15
 
 
 def applicants_in_folds(spark: SparkSession, data_dir: str, n_folds: int) -> DataFrame:
-    """The labelled applicants, uncleaned, with their credit record and a ``fold`` set by their id."""
+    """The labelled applicants, uncleaned, with their credit record and a ``fold`` by id."""
     train, bureau, balance = read_tables(spark, data_dir, [TRAIN, BUREAU, BALANCE]).values()
     labelled = identified_applicants(train.drop(recipe.FREE_TEXT)).where(recipe.IS_LABELLED)
     applicants = with_credit_record(labelled, bureau, balance)
@@ -66,6 +66,7 @@ def default_model_validation(
 
     folds = for_each(spark, range(n_folds), score_fold)
     scores = write_table(union_all(folds.values()), folder, SCORES_TABLE)
-    for row in sorted(write_table(score_quality(scores, ["fold"]), folder, METRICS_TABLE).collect()):
+    metrics = write_table(score_quality(scores, ["fold"]), folder, METRICS_TABLE)
+    for row in sorted(metrics.collect()):
         logger.info("Fold %d: AUC %s, log loss %.4f", row.fold, row.auc, row.log_loss)
     return scores

@@ -29,7 +29,7 @@ def decile_cuts(df: DataFrame, columns: Sequence[str]) -> DecileCuts:
 
 
 def melt_into_deciles(df: DataFrame, cuts: DecileCuts, keep: Sequence[str] = ()) -> DataFrame:
-    """Melt the cut columns and add ``bin``, from 0 to 9; equal values share it and null has none."""
+    """Melt the cut columns and add ``bin``, from 0 to 9; ties share it and null has none."""
     melted = with_columns(
         melt_numbers(df, cuts, keep), _cuts=by_slot(list(cuts.values()), "ARRAY<DOUBLE>")
     )

@@ -29,8 +29,8 @@ def flag_sentinel(df: DataFrame, column: str, sentinel: float, flag: str) -> Dat
 
 def replace_sentinel(df: DataFrame, column: str, sentinel: float, value: float) -> DataFrame:
     """Replace the sentinel with ``value``; null stays null."""
-    name = quoted(column)
-    return _rewrite(df, column, column, f"IF({name} = {literal(sentinel)}, {literal(value)}, {name})")
+    replaced = f"IF({quoted(column)} = {literal(sentinel)}, {literal(value)}, {quoted(column)})"
+    return _rewrite(df, column, column, replaced)
 
 
 def fit_caps(df: DataFrame, columns: Iterable[str], quantile: float) -> dict[str, float]:
@@ -76,7 +76,9 @@ def fill_all(df: DataFrame) -> DataFrame:
     return _fill_with_zero(df, numeric_columns(df) + others)
 
 
-def coerce_to_domain(df: DataFrame, column: str, allowed: Iterable[str], fallback: str) -> DataFrame:
+def coerce_to_domain(
+    df: DataFrame, column: str, allowed: Iterable[str], fallback: str
+) -> DataFrame:
     """Replace everything outside the allowed values, null included, with ``fallback``."""
     text = f"CAST({quoted(column)} AS STRING)"
     return _rewrite(df, column, column, f"IF({is_in(text, allowed)}, {text}, {literal(fallback)})")

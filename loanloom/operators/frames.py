@@ -58,10 +58,10 @@ def summary_rows(df: DataFrame, schema: str, rows: Iterable[Sequence[str]]) -> D
 
     The report has its rows even when ``df`` has none.
     """
-    structs = ", ".join(f"struct({', '.join(row)})" for row in rows)
-    if not structs:
+    columns = ", ".join(f"array({', '.join(cells)})" for cells in zip(*rows))
+    if not columns:
         return empty_table(df.sparkSession, schema)
-    report = aggregate(df, [], rows=f"CAST(array({structs}) AS ARRAY<STRUCT<{schema}>>)")
+    report = aggregate(df, [], rows=f"CAST(arrays_zip({columns}) AS ARRAY<STRUCT<{schema}>>)")
     return report.selectExpr("inline(rows)")
 
 
@@ -93,6 +93,17 @@ def melt_strings(df: DataFrame, columns: Iterable[str], keep: Sequence[str] = ()
     return melt(df, {name: quoted(name) for name in columns}, "STRING", keep)
 
 
+def per_column(melted: DataFrame, names: Iterable[str], /, **figures: str) -> DataFrame:
+    """column_name and the aggregates of each melted column that has rows."""
+    name = by_slot(list(names), "STRING")
+    return aggregate(melted, ["slot"], column_name=name, **figures).drop("slot")
+
+
+def with_null_row(df: DataFrame) -> DataFrame:
+    """Add one row of nulls, so that every column has a row when it is melted."""
+    return union_all([df, df.sparkSession.range(0, 1, 1, 1).select()])
+
+
 def by_slot(constants: list, data_type: str) -> str:
     """The constant that belongs to a melted row's column."""
     return f"CAST({literal(constants)} AS ARRAY<{data_type}>)[slot]"

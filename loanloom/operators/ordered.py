@@ -136,7 +136,10 @@ class OrderedGroups:
         same_piece = " AND ".join(f"{quoted(name)} <=> _piece.{quoted(name)}" for name in piece)
         # At most one row per shuffle partition plus one per hot group, whatever the data size.
         joined = self.blocks.join(F.broadcast(carried), F.expr(same_piece))
-        return with_columns(joined, **results).drop("_piece", *carries)
+        n_blocks = int(joined.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        # Hashing the block numbers would put several blocks in some tasks and none in others.
+        spread = joined.repartitionById(n_blocks, _BLOCK)
+        return with_columns(spread, **results).drop("_piece", *carries)
 
 
 def ordered_groups(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedGroups:

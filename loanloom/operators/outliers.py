@@ -1,13 +1,13 @@
 """Outliers by the interquartile range: values strictly beyond Q1 - k * IQR or Q3 + k * IQR."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from loanloom.functions.columns import number_of, numeric_columns
+from loanloom.functions.columns import numeric_columns
 from loanloom.functions.sql import any_of, literal, quoted
-from loanloom.operators.frames import by_slot, constant_table, melt_numbers, summary_rows
+from loanloom.operators.frames import by_slot, constant_table, melt_numbers, per_column
 from loanloom.operators.quantiles import QuantileMethod, exact_quantiles, interpolate, neighbours
 from loanloom.operators.ranking import rank_values
 from loanloom.sources.scratch import materialize
@@ -38,12 +38,6 @@ class Fences:
     def high(self) -> float:
         return self.q3 + self.multiplier * (self.q3 - self.q1)
 
-    def is_outlier(self, value: str) -> str:
-        """The SQL condition under which ``value`` is an outlier."""
-        if not self.has_spread:
-            return "FALSE"
-        return f"({value} < {literal(self.low)} OR {value} > {literal(self.high)})"
-
 
 def fit_fences(
     df: DataFrame,
@@ -56,33 +50,33 @@ def fit_fences(
     return {name: Fences(q.n_values, *q.values, multiplier) for name, q in quartiles.items()}
 
 
-def fence_report(
-    df: DataFrame, columns: Iterable[str] | None = None, multiplier: float = IQR_MULTIPLIER
-) -> DataFrame:
-    """Quartiles, fences and the number of values beyond each, for the columns with a spread."""
-    rows = (
-        [
-            *map(literal, (name, f.n_values, f.q1, f.q3, f.low, f.high)),
-            f"count_if({number_of(df, name)} < {literal(f.low)})",
-            f"count_if({number_of(df, name)} > {literal(f.high)})",
-        ]
-        for name, f in fit_fences(df, columns, multiplier).items()
-        if f.has_spread
+def outlier_bounds(fences: Mapping[str, Fences], columns: Iterable[str]) -> tuple[str, str]:
+    """The lower and upper bound of a melted value; null for columns that can have no outliers."""
+    usable = [fences[c] if c in fences and fences[c].has_spread else None for c in columns]
+    lows, highs = [f and f.low for f in usable], [f and f.high for f in usable]
+    return by_slot(lows, "DOUBLE"), by_slot(highs, "DOUBLE")
+
+
+def fence_report(df: DataFrame, fences: Mapping[str, Fences]) -> DataFrame:
+    """Each column's n_values, q1, q3, low_fence and high_fence, and its outliers on either side."""
+    low, high = outlier_bounds(fences, fences)
+    fitted = by_slot(
+        [(f.n_values, f.q1, f.q3, f.low, f.high) for f in fences.values()],
+        "STRUCT<n_values BIGINT, q1 DOUBLE, q3 DOUBLE, low_fence DOUBLE, high_fence DOUBLE>",
     )
-    schema = (
-        "column_name STRING, n_values BIGINT, q1 DOUBLE, q3 DOUBLE,"
-        " low_fence DOUBLE, high_fence DOUBLE, n_below BIGINT, n_above BIGINT"
+    counts = per_column(
+        melt_numbers(df, fences),
+        fences,
+        fitted=fitted,
+        n_below=f"count_if(value < {low})",
+        n_above=f"count_if(value > {high})",
     )
-    return summary_rows(df, schema, rows)
+    return counts.selectExpr("column_name", "fitted.*", "n_below", "n_above")
 
 
-def outlier_values(
-    df: DataFrame, columns: Iterable[str], keep: Sequence[str], multiplier: float = IQR_MULTIPLIER
-) -> DataFrame:
+def outlier_values(df: DataFrame, fences: Mapping[str, Fences], keep: Sequence[str]) -> DataFrame:
     """One row per outlier: ``keep``, column_name, value, side and the fence that it crossed."""
-    fences = {name: f for name, f in fit_fences(df, columns, multiplier).items() if f.has_spread}
-    low = by_slot([f.low for f in fences.values()], "DOUBLE")
-    high = by_slot([f.high for f in fences.values()], "DOUBLE")
+    low, high = outlier_bounds(fences, fences)
     return (
         melt_numbers(df, fences, keep)
         .where(f"value < {low} OR value > {high}")
@@ -114,8 +108,8 @@ def peel_outliers(
         fences = _fences_of_stretches(ranked, remaining, multiplier)
         inside = _positions_within(ranked, {slot: f for slot, f in fences.items() if f.has_spread})
         for slot, before in list(remaining.items()):
-            allowed = inside.get(slot, before)
-            remaining[slot] = range(max(before.start, allowed.start), min(before.stop, allowed.stop))
+            fenced = inside.get(slot, before)
+            remaining[slot] = range(max(before.start, fenced.start), min(before.stop, fenced.stop))
             if remaining[slot] == before:
                 n_kept, f = len(remaining.pop(slot)), fences[slot]
                 report.append((columns[slot], n_steps, f.low, f.high, n_kept, sizes[slot] - n_kept))

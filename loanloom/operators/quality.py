@@ -1,6 +1,6 @@
 """The three data-quality checks: missing values, invalid categories and outliers.
 
-Each check can be called alone. :func:`quality_findings` counts all three in one shared scan.
+Each check can be called alone. :func:`quality_findings` runs all three and shares their scans.
 None of them changes the data.
 """
 
@@ -9,15 +9,17 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanloom.functions.columns import ROW_ID, data_columns, number_of, string_columns, value_of
+from loanloom.functions.columns import ROW_ID, data_columns, string_columns, value_of
 from loanloom.functions.sql import is_in, literal, percentage, quoted
 from loanloom.operators.frames import aggregate, melt, summary_rows, with_columns
-from loanloom.operators.outliers import IQR_MULTIPLIER, fit_fences
+from loanloom.operators.outliers import IQR_MULTIPLIER, Fences, fence_report, fit_fences
+from loanloom.session import together
 
 # column -> allowed values
 Rules = Mapping[str, Sequence[str]]
 
 HIGH_MISSING_PCT = 50.0
+_PCT = percentage("n_rows", "table_rows")
 
 
 def missing_conditions(df: DataFrame, exclude: Sequence[str] = ()) -> dict[str, str]:
@@ -37,22 +39,19 @@ def invalid_conditions(df: DataFrame, rules: Rules) -> dict[str, str]:
     }
 
 
-def _outlier_conditions(
-    df: DataFrame, columns: Iterable[str] | None, multiplier: float
-) -> dict[str, str]:
-    fences = fit_fences(df, columns, multiplier)
-    return {name: f.is_outlier(number_of(df, name)) for name, f in fences.items() if f.has_spread}
-
-
 def _count_findings(df: DataFrame, **checks: Mapping[str, str]) -> DataFrame:
+    """Evaluate counting aggregates, given per check and column, and keep those above 0."""
     rows = (
-        (literal(check), literal(name), f"count_if({condition})", "count(*)")
-        for check, conditions in checks.items()
-        for name, condition in conditions.items()
+        (literal(check), literal(name), count, "count(*)")
+        for check, counts in checks.items()
+        for name, count in counts.items()
     )
     schema = "check_name STRING, column_name STRING, n_rows BIGINT, table_rows BIGINT"
-    found = summary_rows(df, schema, rows).where("n_rows > 0")
-    return with_columns(found, pct=percentage("n_rows", "table_rows")).drop("table_rows")
+    return summary_rows(df, schema, rows).where("n_rows > 0")
+
+
+def _counted(conditions: Mapping[str, str]) -> dict[str, str]:
+    return {name: f"count_if({condition})" for name, condition in conditions.items()}
 
 
 def check_missing(df: DataFrame, threshold_pct: float = HIGH_MISSING_PCT) -> DataFrame:
@@ -61,18 +60,18 @@ def check_missing(df: DataFrame, threshold_pct: float = HIGH_MISSING_PCT) -> Dat
     Gives column_name, missing_count, missing_pct and is_high, which compares the rounded
     percentage with the threshold.
     """
-    report = _count_findings(df, missing=missing_conditions(df)).selectExpr(
+    report = _count_findings(df, missing=_counted(missing_conditions(df))).selectExpr(
         "column_name",
         "n_rows AS missing_count",
-        "pct AS missing_pct",
-        f"pct >= {literal(threshold_pct)} AS is_high",
+        f"{_PCT} AS missing_pct",
+        f"{_PCT} >= {literal(threshold_pct)} AS is_high",
     )
     return report.orderBy(F.desc("missing_pct"), "column_name")
 
 
 def check_categories(df: DataFrame, rules: Rules) -> DataFrame:
     """The columns with values outside their allowed list: column_name, invalid_count."""
-    found = _count_findings(df, invalid_category=invalid_conditions(df, rules))
+    found = _count_findings(df, invalid_category=_counted(invalid_conditions(df, rules)))
     return found.selectExpr("column_name", "n_rows AS invalid_count")
 
 
@@ -80,8 +79,13 @@ def check_outliers(
     df: DataFrame, columns: Iterable[str] | None = None, multiplier: float = IQR_MULTIPLIER
 ) -> DataFrame:
     """The columns with outliers: column_name, outlier_count. All numeric columns by default."""
-    found = _count_findings(df, outlier=_outlier_conditions(df, columns, multiplier))
-    return found.selectExpr("column_name", "n_rows AS outlier_count")
+    return _count_outliers(df, fit_fences(df, columns, multiplier))
+
+
+def _count_outliers(df: DataFrame, fences: Mapping[str, Fences]) -> DataFrame:
+    report = fence_report(df, {name: f for name, f in fences.items() if f.has_spread})
+    counts = report.selectExpr("column_name", "n_below + n_above AS outlier_count")
+    return counts.where("outlier_count > 0")
 
 
 def quality_findings(
@@ -90,13 +94,21 @@ def quality_findings(
     threshold_pct: float = HIGH_MISSING_PCT,
     multiplier: float = IQR_MULTIPLIER,
 ) -> DataFrame:
-    """All three checks: check_name, column_name, n_rows, pct and is_warning."""
-    found = _count_findings(
+    """All three checks: check_name, column_name, n_rows, pct and is_warning.
+
+    Fitting the fences has counted the numbers already, so each column is read just once more.
+    """
+    fences, table_rows = together(
+        df.sparkSession, lambda: fit_fences(df, multiplier=multiplier), df.count
+    )
+    missing_numbers = {name: literal(table_rows - f.n_values) for name, f in fences.items()}
+    counts = _count_findings(
         df,
-        missing=missing_conditions(df),
-        invalid_category=invalid_conditions(df, rules),
-        outlier=_outlier_conditions(df, None, multiplier),
+        missing=_counted(missing_conditions(df)) | missing_numbers,
+        invalid_category=_counted(invalid_conditions(df, rules)),
     )
+    outliers = _count_outliers(df, fences).selectExpr("'outlier'", "*", literal(table_rows))
+    found = with_columns(counts.union(outliers), pct=_PCT).drop("table_rows")
     too_empty = f"check_name = 'missing' AND pct >= {literal(threshold_pct)}"
     return with_columns(found, is_warning=f"check_name = 'invalid_category' OR {too_empty}")
 

@@ -79,14 +79,15 @@ class Lookup:
 
 
 def frequent_keys(df: DataFrame, column: str, min_share: float) -> DataFrame:
-    """The non-null values that fill at least ``min_share`` of a column: key_value, n_rows, n_values.
+    """The keys that make up at least ``min_share`` of n_values: key_value, n_rows, n_values.
 
     A fixed-size summary per task proposes the candidates and a second scan counts only those,
     so the distinct values are never shuffled.
     """
     values = df.selectExpr(f"{quoted(column)} AS key_value").where("key_value IS NOT NULL")
     candidates = values.freqItems(["key_value"], min_share / 2).first()[0]
-    pooled = with_columns(values, key_value=f"IF({is_in('key_value', candidates)}, key_value, NULL)")
+    is_candidate = is_in("key_value", candidates)
+    pooled = with_columns(values, key_value=f"IF({is_candidate}, key_value, NULL)")
     counts = aggregate(pooled, ["key_value"], n_rows="count(*)")
     total = aggregate(counts, [], n_values="sum(n_rows)", found="collect_list(struct(*))")
     return total.selectExpr("inline(found)", "n_values").where(

@@ -3,12 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from loanloom import recipe
-from loanloom.functions.columns import data_columns, number_of, numeric_columns, present
+from loanloom.functions.columns import data_columns, numeric_columns, present
 from loanloom.functions.sql import is_in, literal, quoted
 from loanloom.operators.cleaning import Caps
 from loanloom.operators.dedup import count_duplicates
-from loanloom.operators.frames import stack_reports, summary_rows, union_all
-from loanloom.operators.outliers import fit_fences
+from loanloom.operators.frames import (
+    melt_numbers,
+    per_column,
+    stack_reports,
+    summary_rows,
+    union_all,
+    with_null_row,
+)
+from loanloom.operators.outliers import fit_fences, outlier_bounds
 from loanloom.plans.cleaning import (
     clean_applications,
     clean_table,
@@ -84,25 +91,16 @@ def cleaning_change_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _distribution(df: DataFrame, columns: list[str]) -> DataFrame:
-    fences = fit_fences(df, columns)
-
-    def figures(name: str) -> list[str]:
-        value = number_of(df, name)
-        is_outlier = fences[name].is_outlier(value) if name in fences else "FALSE"
-        return [
-            literal(name),
-            f"count({value})",
-            f"count_if({value} = 0)",
-            f"avg({value})",
-            f"stddev_samp({value})",
-            f"count_if({is_outlier})",
-        ]
-
-    schema = (
-        "column_name STRING, n_values BIGINT, n_zero BIGINT,"
-        " mean_value DOUBLE, std_dev DOUBLE, n_outliers BIGINT"
+    low, high = outlier_bounds(fit_fences(df, columns), columns)
+    return per_column(
+        melt_numbers(with_null_row(df), columns),
+        columns,
+        n_values="count(value)",
+        n_zero="count_if(value = 0)",
+        mean_value="avg(value)",
+        std_dev="stddev_samp(value)",
+        n_outliers=f"count_if(value < {low} OR value > {high})",
     )
-    return summary_rows(df, schema, map(figures, columns))
 
 
 def cleaning_effect_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -69,7 +69,8 @@ def capped(table: str, train: str = "application_train") -> str:
 
 
 def zero_filled(table: str) -> str:
-    return f"""(SELECT IF(typeof(COLUMNS(*)) IN ('BIGINT', 'DOUBLE') AND alias(COLUMNS(*)) <> 'target',
+    return f"""(SELECT IF(typeof(COLUMNS(*)) IN ('BIGINT', 'DOUBLE')
+                              AND alias(COLUMNS(*)) <> 'target',
                           coalesce(COLUMNS(*), try(cast_to_type('0', COLUMNS(*)))), COLUMNS(*))
                 FROM {table})"""
 

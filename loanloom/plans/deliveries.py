@@ -1,4 +1,4 @@
-"""Jobs over CSV deliveries whose headers differ from file to file and whose records may be broken."""
+"""Jobs over CSV deliveries whose headers differ between files and whose records may be broken."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -61,7 +61,7 @@ def _is_listed(columns_by_table) -> str:
 
 
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All delivered training applications as one typed table; bad records and fields never stop it."""
+    """All delivered training applications as one typed table; no bad record or field stops it."""
     records = _read_records(spark, data_dir, TRAIN)
     return typed_rows(parse_records(records, file_headers(records)), APPLICATION_TYPES)
 

@@ -1,6 +1,7 @@
 """The results of the jobs over CSV deliveries as DuckDB SQL."""
 
 from loanloom.plans import common_sql as sql
+from loanloom.plans.deliveries import APPLICATION_TYPES
 
 _FIELD = r'("([^"]|"")*"|[^",\r\n]*)'
 
@@ -37,7 +38,8 @@ def text_field(name: str) -> str:
 
 def _is_number(text: str) -> str:
     pattern = r" *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *"
-    return f"(regexp_full_match({text}, '{pattern}') AND isfinite(TRY_CAST({text} AS DOUBLE)) IS TRUE)"
+    is_finite = f"isfinite(TRY_CAST({text} AS DOUBLE)) IS TRUE"
+    return f"(regexp_full_match({text}, '{pattern}') AND {is_finite})"
 
 
 def _double_field(name: str) -> str:
@@ -51,18 +53,15 @@ def bigint_field(name: str) -> str:
 
 
 _WHOLE = ("sk_id_curr", "target", "days_employed")
-_SCANNED = {name: text_field(f"'{name}'") for name in (
-    "sk_id_curr", "target", "name_contract_type", "code_gender", "name_type_suite",
-    "days_employed", "officer_note", *sql.AMOUNTS,
-)}
+_SCANNED = {name: text_field(f"'{name}'") for name in APPLICATION_TYPES}
 _NUMBERS = {c: bigint_field(c) for c in _WHOLE} | {c: _double_field(c) for c in sql.AMOUNTS}
+_BAD_NUMBERS = [f"({_SCANNED[c]} IS NOT NULL AND {c} IS NULL)::BIGINT" for c in _NUMBERS]
 
 _APPLICATIONS = f"""{PARSED},
     applications AS (
         SELECT table_name, list_contains(names, 'sk_id_curr') AS has_key, record_id, file_id,
                {', '.join(f'{value} AS {c}' for c, value in (_SCANNED | _NUMBERS).items())},
-               {' + '.join(f'({_SCANNED[c]} IS NOT NULL AND {c} IS NULL)::BIGINT' for c in _NUMBERS)}
-                   AS n_bad_numbers
+               {' + '.join(_BAD_NUMBERS)} AS n_bad_numbers
         FROM records WHERE outcome = 'readable')"""
 
 CSV_SCAN = f"""{_APPLICATIONS}

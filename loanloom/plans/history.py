@@ -172,13 +172,11 @@ def credit_status_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
         WHEN credit_active = 'Closed' AND latest_status <> 'C' THEN 'closed_but_running'
         WHEN credit_active = 'Active' AND latest_status = 'C' THEN 'active_but_closed'
     END"""
+    credits = kept_credits(tables[BUREAU]).join(summarise_credits(known), CREDIT)
     return (
-        kept_credits(tables[BUREAU])
-        .join(summarise_credits(known), CREDIT)
-        .selectExpr(
-            CREDIT, APPLICANT, "last_month AS latest_month", "latest_status", f"{conflict} AS conflict"
-        )
+        with_columns(credits, conflict=conflict)
         .where("conflict IS NOT NULL")
+        .selectExpr(CREDIT, APPLICANT, "last_month AS latest_month", "latest_status", "conflict")
     )
 
 

@@ -166,7 +166,7 @@ def bureau_refresh_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def status_table(spark: SparkSession, folder: str) -> StoredTable:
-    """The stored statuses in ``folder``, one row per credit and month and one partition per month."""
+    """The stored statuses in ``folder``, one row per credit and month, partitioned by month."""
     return StoredTable(spark, child(folder, TARGET), by_period(MONTH))
 
 
@@ -181,7 +181,9 @@ def merge_status_updates(
     upsert_latest(table, reports, [CREDIT, MONTH], recency, position)
 
 
-def balance_month_merge(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def balance_month_merge(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Merge new and corrected statuses into the stored history, rewriting only touched months.
 
     Returns the rows per month and status, and how many of them the feed has inserted or changed.

@@ -56,7 +56,8 @@ APPLICATION_QUARANTINE = f"""
 
 LOAD_BATCH_LEDGER = "FROM " + sql.union(
     f"""SELECT '{name}' AS table_name, batch_no, count(*) OVER () AS n_batches,
-               count(*) AS batch_rows, (sum(count(*)) OVER (ORDER BY batch_no))::BIGINT AS rows_so_far,
+               count(*) AS batch_rows,
+               (sum(count(*)) OVER (ORDER BY batch_no))::BIGINT AS rows_so_far,
                (sum(count(*)) OVER ())::BIGINT AS total_rows, min(row_id) AS first_row_id,
                max(row_id) AS last_row_id
         FROM (SELECT row_id, (row_number() OVER (ORDER BY row_id) - 1) // 10000 + 1 AS batch_no

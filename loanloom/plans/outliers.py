@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from loanloom import recipe
-from loanloom.functions.columns import ROW_ID, number_of, numeric_columns
-from loanloom.functions.sql import literal
+from loanloom.functions.columns import ROW_ID, numeric_columns
 from loanloom.operators import outliers
-from loanloom.operators.frames import stack_reports, summary_rows
+from loanloom.operators.frames import stack_reports
 from loanloom.operators.quality import check_outliers
 from loanloom.operators.quantiles import approximate_quantiles
 from loanloom.plans.cleaning import describe_caps
@@ -19,9 +18,10 @@ def _amounts(df: DataFrame) -> list[str]:
 
 
 def iqr_fences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exact quartiles and fences of every numeric column, with the values beyond each fence."""
+    """Exact quartiles and fences of each numeric column with a spread, and the values beyond."""
     tables = read_tables(spark, data_dir, keep_nan=True)
-    return stack_reports(tables, lambda _, df: outliers.fence_report(df))
+    report = stack_reports(tables, lambda _, df: outliers.fence_report(df, outliers.fit_fences(df)))
+    return report.where("q3 > q1")
 
 
 def iqr_outlier_counts(
@@ -34,11 +34,13 @@ def iqr_outlier_counts(
 
 def outlier_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The single amounts that lie beyond their fences, for someone to review."""
-    found = stack_reports(
-        read_tables(spark, data_dir, [TRAIN, TEST, BUREAU], keep_nan=True),
-        lambda _, df: outliers.outlier_values(df, _amounts(df), keep=[ROW_ID, APPLICANT]),
-    )
-    return found.selectExpr(
+
+    def report(_: str, df: DataFrame) -> DataFrame:
+        fences = outliers.fit_fences(df, _amounts(df))
+        return outliers.outlier_values(df, fences, keep=[ROW_ID, APPLICANT])
+
+    tables = read_tables(spark, data_dir, [TRAIN, TEST, BUREAU], keep_nan=True)
+    return stack_reports(tables, report).selectExpr(
         "table_name", ROW_ID, "column_name", APPLICANT, "value AS amount", "side", "fence"
     )
 
@@ -53,15 +55,10 @@ def approx_iqr_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outlier check with sketched quartiles: two scans, however large the table."""
 
     def report(_: str, df: DataFrame) -> DataFrame:
-        rows = (
-            [
-                *map(literal, (name, f.n_values, f.q1, f.q3)),
-                f"count_if({f.is_outlier(number_of(df, name))})",
-            ]
-            for name, f in outliers.fit_fences(df, method=approximate_quantiles).items()
+        fences = outliers.fit_fences(df, method=approximate_quantiles)
+        return outliers.fence_report(df, fences).selectExpr(
+            "column_name", "n_values", "q1", "q3", "n_below + n_above AS n_outliers"
         )
-        schema = "column_name STRING, n_values BIGINT, q1 DOUBLE, q3 DOUBLE, n_outliers BIGINT"
-        return summary_rows(df, schema, rows)
 
     return stack_reports(read_tables(spark, data_dir, keep_nan=True), report)
 

@@ -1,12 +1,14 @@
 """Quality reports on the raw source tables. They describe the data and never change it."""
 
+from collections import defaultdict
+
 from pyspark.sql import DataFrame, SparkSession
 
 from loanloom import recipe
 from loanloom.functions.columns import ROW_ID
-from loanloom.functions.sql import labels_where
+from loanloom.functions.sql import is_in, labels_where
 from loanloom.operators import profile, quality
-from loanloom.operators.frames import aggregate, stack_reports
+from loanloom.operators.frames import aggregate, stack_reports, with_columns
 from loanloom.operators.outliers import IQR_MULTIPLIER
 from loanloom.operators.quality import HIGH_MISSING_PCT
 from loanloom.recipe import APPLICANT, LABEL, TRAIN
@@ -54,10 +56,17 @@ def top_missing(spark: SparkSession, data_dir: str, n_columns: int = 10) -> Data
 def missing_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which training columns go missing together, and how often each pattern defaults."""
     train = read_table(spark, data_dir, TRAIN, keep_nan=True)
-    names = labels_where(quality.missing_conditions(train, exclude=[APPLICANT, LABEL]))
+    missing = quality.missing_conditions(train, exclude=[APPLICANT, LABEL])
+    # Rows are grouped by one bit per column; only the patterns are spelled out.
+    words, is_set = defaultdict(list), {}
+    for position, (name, condition) in enumerate(missing.items()):
+        word, bit = divmod(position, 63)
+        words[f"word_{word}"].append(f"IF({condition}, {1 << bit}L, 0L)")
+        is_set[name] = f"getbit(word_{word}, {bit}) = 1"
     patterns = aggregate(
-        train.selectExpr(f"{names} AS names", LABEL),
-        ["names"],
+        with_columns(train, **{word: " | ".join(bits) for word, bits in words.items()}),
+        list(words),
+        names=labels_where(is_set),
         n_rows="count(*)",
         n_labelled=f"count_if({recipe.IS_LABELLED})",
         n_defaults=f"count_if({LABEL} = 1)",
@@ -99,4 +108,7 @@ def approx_distinct_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def preview(spark: SparkSession, data_dir: str, table: str = TRAIN, n_rows: int = 2) -> DataFrame:
     """The first rows of a table in file order, however it is stored."""
-    return read_table(spark, data_dir, table).orderBy(ROW_ID).limit(n_rows)
+    df = read_table(spark, data_dir, table)
+    # Finding the ids first reads one column, and lets the wide scan skip nearly all row groups.
+    first_ids = [row_id for (row_id,) in df.select(ROW_ID).orderBy(ROW_ID).take(n_rows)]
+    return df.where(is_in(ROW_ID, first_ids)).orderBy(ROW_ID).limit(n_rows)

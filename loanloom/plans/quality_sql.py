@@ -23,7 +23,8 @@ def findings(cell_rows: str) -> str:
         SELECT table_name, check_name, column_name, n_rows,
                round_even(n_rows / table_rows * 100 * 100, 0) / 100 AS pct,
                check_name = 'invalid_category' OR check_name = 'missing' AND pct >= 50 AS is_warning
-        FROM (UNPIVOT counts ON missing, invalid_category, outlier INTO NAME check_name VALUE n_rows)
+        FROM (UNPIVOT counts ON missing, invalid_category, outlier
+              INTO NAME check_name VALUE n_rows)
         WHERE n_rows > 0"""
 
 

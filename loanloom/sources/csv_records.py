@@ -77,4 +77,5 @@ def typed_rows(parsed: DataFrame, types: ColumnTypes) -> DataFrame:
 
 def rejects(parsed: DataFrame, condition: str = IS_BROKEN) -> DataFrame:
     """The records to quarantine, with their text and the ``reason``."""
-    return parsed.where(condition).selectExpr(*FILE, "record_id", "record_text", "outcome AS reason")
+    rejected = parsed.where(condition)
+    return rejected.selectExpr(*FILE, "record_id", "record_text", "outcome AS reason")

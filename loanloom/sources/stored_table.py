@@ -89,7 +89,7 @@ class StoredTable:
         self.replace([], rows, position)
 
     def replace(self, partitions: Iterable[int], rows: DataFrame, position: int | None) -> None:
-        """Empty some partitions and add rows in one step, unless the table has passed ``position``."""
+        """Empty some partitions and add rows in one step, unless ``position`` has been passed."""
         if self.has_passed(position):
             return
         write = uuid.uuid4().hex

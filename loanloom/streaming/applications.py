@@ -24,7 +24,10 @@ _MESSAGE = ("event_id", "received_at", APPLICANT)
 
 
 def _append_each_once(
-    stream: DataFrame, folder: str, pace: Pace, enrich: Callable[[DataFrame], DataFrame] | None = None
+    stream: DataFrame,
+    folder: str,
+    pace: Pace,
+    enrich: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     table = message_table(stream.sparkSession, child(folder, TARGET))
 
@@ -49,7 +52,7 @@ def stream_clean_applications(
 def stream_default_scores(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Score new applications with the model saved in ``work_dir``, trained first if there is none."""
+    """Score new applications with the model in ``work_dir``, trained first if there is none."""
     folder = work_folder(spark, work_dir, "score-stream")
     model = Scorecard.load(spark, child(folder, MODEL)) or train_and_save(
         read_table(spark, data_dir, TRAIN, keep_nan=True), MAIN_FEATURES, folder

@@ -19,19 +19,19 @@ CHANGES = "changes"
 APPLICATIONS = "applications"
 
 
-def _revise(table: StoredTable, verdicts: DataFrame, key: str, holds: str, batch: int) -> None:
+def _revise(table: StoredTable, examined: DataFrame, key: str, holds: str, batch: int) -> None:
     """Store the re-examined rows for which ``holds`` is true, and withdraw the others."""
-    rows, touched = verdicts.where(holds).drop(holds), []
+    rows, touched = examined.where(holds).drop(holds), []
     if table.exists:
-        verdicts = materialize(verdicts)
-        touched = table.partitions_of(verdicts)
-        unaffected = table.read(touched).join(verdicts, key, "left_anti")
-        rows = verdicts.where(holds).drop(holds).unionByName(unaffected)
+        examined = materialize(examined)
+        touched = table.partitions_of(examined)
+        unaffected = table.read(touched).join(examined, key, "left_anti")
+        rows = examined.where(holds).drop(holds).unionByName(unaffected)
     table.replace(touched, rows, batch)
 
 
 def _reexamine_alerts(history: StoredTable) -> DataFrame:
-    """Judge each credit's changes from its earliest new one on; the one before is the context."""
+    """Check each credit's changes from its earliest new one on; the one before is the context."""
     new = history.read_last_increment()
     since = Lookup(aggregate(new, [CREDIT], since="min(changed_at)"), [CREDIT])
     nearby = history.read(history.partitions_of(since.table))
@@ -116,7 +116,9 @@ def _with_day(df: DataFrame, timestamp: str, *shifts: int) -> DataFrame:
     return df.selectExpr("*", f"explode(array({days})) AS day")
 
 
-def _rows_on_days(table: StoredTable, timestamp: str, message_id: str, days: DataFrame) -> DataFrame:
+def _rows_on_days(
+    table: StoredTable, timestamp: str, message_id: str, days: DataFrame
+) -> DataFrame:
     """The stored rows of some pairs of applicant and day, reading only those days."""
     wanted = Lookup(days.select(APPLICANT, "day").distinct(), [APPLICANT, "day"])
     midnights = wanted.table.selectExpr(f"timestamp_micros(day * {MICROS_PER_DAY}) AS {timestamp}")
@@ -179,8 +181,8 @@ def stream_changes_after_application(
             counted = changes_within_a_day(*_affected(applications, changes))
         else:
             counted = changes_within_a_day(applications.read(), changes.read())
-        verdicts = with_columns(counted, is_match="n_changes > 0")
-        _revise(matches, verdicts, "event_id", "is_match", batch)
+        examined = with_columns(counted, is_match="n_changes > 0")
+        _revise(matches, examined, "event_id", "is_match", batch)
 
     run_stream(union_all([submitted, changed]), apply, folder, pace)
     return matches.read()

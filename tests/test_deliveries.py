@@ -8,7 +8,7 @@ from tests.helpers import assert_matches_sql, assert_rows, write_tables
 
 FILES = {
     ("application_train", 2): [
-        '﻿"AMT_CREDIT",SK_ID_CURR,sk_id_curr,Extra',
+        '\ufeff"AMT_CREDIT",SK_ID_CURR,sk_id_curr,Extra',
         "10,1,99,true",
         " 2.5e1 ,2.0",
         "ten,2.5,,FALSE",
@@ -34,7 +34,8 @@ def delivered(tiny_dir, tmp_path):
         for i, (table, file, text) in enumerate(lines)
     ]
     rules = [{"rule_id": 1, "table_name": "bureau_balance", "column_name": "status"}]
-    return write_tables(tmp_path / "data", tiny_dir, csv_records=records[::-1], category_rules=rules)
+    records.reverse()
+    return write_tables(tmp_path / "data", tiny_dir, csv_records=records, category_rules=rules)
 
 
 def test_scan_matches_fields_to_columns_by_name(spark, delivered):
@@ -78,14 +79,14 @@ def test_intake_keeps_every_record_once_however_often_it_runs(spark, delivered,
 
 
 def test_refresh_prefers_the_earlier_file_and_quarantines_the_rest(spark, delivered, tmp_path):
-    warehouse = new_warehouse(spark)
+    warehouse, work = new_warehouse(spark), str(tmp_path / "work")
     for _ in range(2):
-        loaded = deliveries.csv_delivery_refresh(spark, delivered, warehouse, str(tmp_path / "work"))
+        loaded = deliveries.csv_delivery_refresh(spark, delivered, warehouse, work)
     assert_rows(
         loaded.select("record_id", "sk_id_curr", "target", "amt_credit"),
         [(8, 1, None, 0.0), (2, 2, None, 24.85), (3, 0, None, 0.0), (15, 1, None, 24.85)],
     )
-    rejected = spark.read.parquet(str(tmp_path / "work" / "rejected_records.parquet"))
+    rejected = spark.read.parquet(f"{work}/rejected_records.parquet")
     assert_rows(
         rejected.groupBy("file_id", "reason").count(),
         [

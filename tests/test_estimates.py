@@ -46,7 +46,8 @@ def hot_keys_by_counting(data_dir):
     found = set()
     for table in ("bureau", "bureau_balance", "bureau_changes", "balance_updates"):
         ids = column_values(data_dir, table, "sk_id_curr" if table == "bureau" else "sk_id_bureau")
-        found |= {(table, key, n, len(ids)) for key, n in Counter(ids).items() if 100 * n >= len(ids)}
+        counts = Counter(ids)
+        found |= {(table, key, n, len(ids)) for key, n in counts.items() if 100 * n >= len(ids)}
     return found
 
 

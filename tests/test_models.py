@@ -72,10 +72,11 @@ def test_streamed_scores_are_those_of_the_optimal_model(spark, data_dir):
 
 @pytest.mark.parametrize("labels", [[], [0, 0, 0, None, 2]], ids=["no rows", "one label"])
 def test_without_both_labels_there_is_no_model(spark, tiny_dir, tmp_path, labels):
+    train = [{"row_id": i, "sk_id_curr": i, "target": label} for i, label in enumerate(labels)]
     folder = write_tables(
         tmp_path,
         tiny_dir,
-        application_train=[{"row_id": i, "sk_id_curr": i, "target": t} for i, t in enumerate(labels)],
+        application_train=train,
         application_test=[{"row_id": 1}],
         application_feed=rows_of(tiny_dir, recipe.APPLICATION_FEED)[:1],
         bureau=[],
@@ -145,7 +146,8 @@ def test_out_of_fold_scores_hold_up_and_ignore_their_own_labels(spark, sample_di
     for row in spark.read.parquet(f"{tmp_path}/fold_metrics.parquet").collect():
         fold = scores[scores.fold == row.fold]
         assert row.auc == pytest.approx(auc(fold.target, fold.probability))
-        assert row.log_loss == pytest.approx(-np.log(abs(1 - fold.target - fold.probability)).mean())
+        of_outcome = abs(1 - fold.target - fold.probability)
+        assert row.log_loss == pytest.approx(-np.log(of_outcome).mean())
 
     first = scores[scores.fold == 0].set_index("sk_id_curr").probability
     train = [

@@ -1,3 +1,5 @@
+import re
+
 import pytest
 
 from loanloom.operators import quality
@@ -7,7 +9,7 @@ from loanloom.operators.outliers import fit_fences
 from loanloom.operators.profile import exact_profile
 from loanloom.plans.refresh import read_sources
 from loanloom.recipe import BALANCE, BUREAU, CATEGORY_RULES, PRIMARY_KEYS, TRAIN
-from tests.helpers import assert_rows, plan_of
+from tests.helpers import assert_rows, plan_of, settings
 
 
 @pytest.fixture
@@ -65,9 +67,13 @@ def test_no_outliers_without_a_spread(spark):
     assert_rows(quality.check_outliers(df), [])
 
 
-def test_all_checks_are_counted_in_one_scan(spark, tiny_dir):
+def test_the_checks_are_counted_without_reading_any_column_twice(spark, tiny_dir):
     train = spark.read.parquet(f"{tiny_dir}/{TRAIN}.parquet")
-    assert plan_of(quality.quality_findings(train, CATEGORY_RULES[TRAIN])).count("FileScan") == 1
+    with settings(spark, {"spark.sql.debug.maxToStringFields": "100"}):
+        plan = plan_of(quality.quality_findings(train, CATEGORY_RULES[TRAIN]))
+    scans = re.findall(r"FileScan parquet \[(.*?)\]", plan)
+    columns = re.findall(r"(\w+)#", ",".join(scans))
+    assert len(scans) == 2 and len(columns) == len(set(columns))
 
 
 def test_keys(example):

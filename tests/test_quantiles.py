@@ -29,10 +29,12 @@ def hard_columns(n):
 def test_quantiles_are_exact_however_many_scans_they_take(spark, monkeypatch, zoom_buckets):
     monkeypatch.setattr(quantiles, "ZOOM_BUCKETS", zoom_buckets)
     columns = hard_columns(20_000)
-    found = quantiles.exact_quantiles(spark.createDataFrame(pa.table(columns)), columns, PROBABILITIES)
+    df = spark.createDataFrame(pa.table(columns))
+    found = quantiles.exact_quantiles(df, columns, PROBABILITIES)
     for name, values in columns.items():
         assert found[name].n_values == len(values)
-        np.testing.assert_allclose(found[name].values, np.quantile(values, PROBABILITIES), rtol=1e-14)
+        expected = np.quantile(values, PROBABILITIES)
+        np.testing.assert_allclose(found[name].values, expected, rtol=1e-14)
 
 
 @settings(max_examples=15, deadline=None, database=None, derandomize=True)

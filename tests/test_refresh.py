@@ -105,7 +105,8 @@ def test_a_resumed_run_repeats_only_the_unfinished_load(spark, source_dir, stagi
         refresh.full_refresh(spark, source_dir, staging, warehouse)
     staged = set(Path(staging).rglob("*.parquet"))
     warehouse.calls.clear()
-    assert_rows(refresh.full_refresh(spark, source_dir, staging, warehouse, resume=True), ROW_COUNTS)
+    counts = refresh.full_refresh(spark, source_dir, staging, warehouse, resume=True)
+    assert_rows(counts, ROW_COUNTS)
     assert warehouse.calls == [f"load {BALANCE}"]
     assert set(Path(staging).rglob("*.parquet")) == staged
 
@@ -152,7 +153,8 @@ def test_overlapping_runs_and_readers_never_mix_releases(spark, source_dir, tmp_
     folder, noon = str(tmp_path / "releases"), datetime(2025, 9, 1, 12, tzinfo=timezone.utc)
 
     def publish(source, minutes):
-        return releases.publish_refresh(spark, str(source), folder, noon + timedelta(minutes=minutes))
+        scheduled_at = noon + timedelta(minutes=minutes)
+        return releases.publish_refresh(spark, str(source), folder, scheduled_at)
 
     def sizes(tables):
         return [df.count() for df in tables.values()]
@@ -161,7 +163,9 @@ def test_overlapping_runs_and_readers_never_mix_releases(spark, source_dir, tmp_
         releases.current_release(spark, folder)
     publish(source_dir, 0)
     reader = releases.current_release(spark, folder).tables(spark)
-    older, newer = together(spark, lambda: publish(source_dir, 20), lambda: publish(newer_source, 30))
+    older, newer = together(
+        spark, lambda: publish(source_dir, 20), lambda: publish(newer_source, 30)
+    )
     publish(source_dir, 10)
     assert publish(source_dir, 30) == newer == releases.current_release(spark, folder)
     assert sizes(newer.tables(spark)) == [1, 1, 1, 1]

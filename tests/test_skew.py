@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from loanloom.operators import ordered
+from loanloom.operators.batching import batch_ledger, number_batches
 from loanloom.operators.components import connected_components
 from loanloom.operators.skew import Lookup, hot_rows_condition
 from tests.helpers import assert_rows, plan_of, settings
@@ -78,6 +79,20 @@ def test_a_lookup_is_broadcast_by_its_size_in_memory(spark, skewed):
         assert not is_broadcast(10_000)
 
 
+@pytest.mark.parametrize("batch_size", [1, 7, 64, 500, 5000])
+def test_batches_of_dense_sparse_and_extreme_row_ids(spark, at_scale, batch_size):
+    ids = sorted({*range(-200, 200), *range(0, 10**15, 10**13), -(2**63), 2**63 - 1})
+    df = spark.createDataFrame(zip(reversed(ids)), "row_id LONG")
+    numbered = [(row_id, i // batch_size + 1) for i, row_id in enumerate(ids)]
+    assert_rows(number_batches(df, batch_size), numbered)
+    batches = [ids[start : start + batch_size] for start in range(0, len(ids), batch_size)]
+    ledger = [
+        (i + 1, len(batches), len(b), i * batch_size + len(b), len(ids), b[0], b[-1])
+        for i, b in enumerate(batches)
+    ]
+    assert_rows(batch_ledger(df, batch_size), ledger)
+
+
 def components_by_flooding(links):
     label = {node: node for link in links for node in link}
     while any(label[a] != label[b] for a, b in links):

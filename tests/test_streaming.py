@@ -75,7 +75,8 @@ def test_scores_do_not_depend_on_how_messages_arrive(spark, run_roughly, rough_d
 
 
 def test_the_cap_monitor_counts_each_message_once(run_roughly, rough_dir):
-    caps = {row["column_name"]: row["cap"] for row in run_sql(rough_dir, FIT_QUANTILE_CAPS).to_pylist()}
+    fitted = run_sql(rough_dir, FIT_QUANTILE_CAPS).to_pylist()
+    caps = {row["column_name"]: row["cap"] for row in fitted}
     days = defaultdict(list)
     for message in run_sql(rough_dir, "SELECT DISTINCT * FROM application_feed").to_pylist():
         for name, value in ((name, message[name]) for name in caps):
@@ -93,8 +94,9 @@ def test_the_cap_monitor_counts_each_message_once(run_roughly, rough_dir):
 def deliver(data: Path, like_dir: str, delivery: str, **feeds: list[dict]) -> None:
     write_tables(data / delivery, like_dir, **feeds)
     for feed in feeds:
-        (data / f"{feed}.parquet").mkdir(exist_ok=True)
-        shutil.copy(data / delivery / f"{feed}.parquet", data / f"{feed}.parquet/{delivery}.parquet")
+        inbox = data / f"{feed}.parquet"
+        inbox.mkdir(exist_ok=True)
+        shutil.copy(data / delivery / inbox.name, inbox / f"{delivery}.parquet")
 
 
 def test_the_cap_monitor_is_accurate_on_a_busy_day_without_caps(spark, tiny_dir, tmp_path):
@@ -128,8 +130,9 @@ def test_a_late_change_withdraws_one_alert_and_raises_another(spark, tiny_dir, t
 def test_the_day_after_submission_includes_its_start_but_not_its_end(spark, tiny_dir, tmp_path):
     start, tick = datetime(1969, 12, 31, 23, tzinfo=timezone.utc), timedelta(microseconds=1)
     end = start + timedelta(hours=24)
+    update = {"change_type": "U", "sk_id_curr": 1}
     changes = [
-        {"change_id": i, "changed_at": at, "change_type": "U", "sk_id_curr": 1, "days_overdue": i - 1}
+        update | {"change_id": i, "changed_at": at, "days_overdue": i - 1}
         for i, at in enumerate([start - tick, start, end - tick, end])
     ]
     application = {"event_id": 1, "submitted_at": start, "sk_id_curr": 1}
@@ -144,7 +147,8 @@ def test_the_day_after_submission_includes_its_start_but_not_its_end(spark, tiny
 def test_each_csv_file_is_ingested_once_by_its_own_header(spark, tiny_dir, tmp_path):
     def after(delivery, file_id, *lines):
         file = {"file_id": file_id, "table_name": recipe.BALANCE}
-        records = [file | {"record_id": 10 * file_id + i, "record_text": t} for i, t in enumerate(lines)]
+        numbered = enumerate(lines, start=10 * file_id)
+        records = [file | {"record_id": i, "record_text": text} for i, text in numbered]
         deliver(tmp_path, tiny_dir, delivery, csv_records=records)
         return statuses.stream_csv_ingest(spark, str(tmp_path), str(tmp_path / "work"))
 
