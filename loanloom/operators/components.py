@@ -13,8 +13,8 @@ from loanloom.operators.frames import aggregate
 from loanloom.operators.skew import Lookup
 from loanloom.sources.scratch import materialize
 
-# 8 MB of links.
-LINKS_PER_TASK = 500_000
+# Under 2 MB of links.
+LINKS_PER_TASK = 100_000
 
 
 def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:

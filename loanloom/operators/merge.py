@@ -1,37 +1,28 @@
 """Merging increments into a stored table. Each merge reads only the partitions that it touches."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 
+from loanloom.functions.sql import literal
 from loanloom.operators.dedup import keep_first
 from loanloom.sources.stored_table import StoredTable
 
 
-def insert_new(table: StoredTable, rows: DataFrame, keys: Sequence[str], position: int) -> None:
-    """Append those of ``rows``, one per key, whose key the table does not hold yet.
+def insert_new(table: StoredTable, rows: DataFrame, key: str, position: int) -> None:
+    """Append those of ``rows``, one per integer ``key``, whose key the table does not hold yet.
 
     Rows with equal keys must belong in the same partition.
     """
-    if table.has_passed(position):
-        return
-    if table.exists:
-        held = table.read(table.partitions_of(rows))
-        rows = rows.join(held, list(keys), "left_anti").select(rows.columns)
+    if table.exists and not table.has_passed(position):
+        # Ids tend to rise, so their range lets the scan skip nearly all older row groups.
+        lowest, highest = map(literal, rows.selectExpr(f"min({key})", f"max({key})").first())
+        held = table.read(table.partitions_of(rows)).where(f"{key} BETWEEN {lowest} AND {highest}")
+        rows = rows.join(held, key, "left_anti").select(rows.columns)
     table.append(rows, position)
 
 
-def merge_into(
-    table: StoredTable, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], position: int
-) -> None:
-    """Rewrite the touched partitions as ``combine`` of their stored rows and the new ones."""
-    if table.has_passed(position):
-        return
-    touched = table.partitions_of(rows) if table.exists else []
-    both = table.read(touched).unionByName(rows) if table.exists else rows
-    table.replace(touched, combine(both), position)
-
-
 def upsert_latest(
     table: StoredTable, rows: DataFrame, keys: Sequence[str], recency: Sequence[str], position: int
 ) -> None:
@@ -40,7 +31,7 @@ def upsert_latest(
     The result is the same however the rows are ordered, repeated or cut into increments.
     """
     newest_first = ", ".join(f"{name} DESC NULLS LAST" for name in recency)
-    merge_into(table, rows, lambda both: keep_first(both, keys, newest_first), position)
+    table.merge(rows, keys, partial(keep_first, order_by=newest_first), position)
 
 
 def arrival_increments(

@@ -58,7 +58,7 @@ def application_incremental_load(
     table.append(cleaned(with_columns(identified_applicants(test), event_id="bigint(NULL)")))
     for position, messages in arrival_increments(feed, table.position, n_increments):
         firsts = keep_first(messages.dropna(subset=APPLICANT), [APPLICANT], "received_at, event_id")
-        insert_new(table, cleaned(firsts), [APPLICANT], position)
+        insert_new(table, cleaned(firsts), APPLICANT, position)
     return table.read()
 
 
@@ -99,7 +99,7 @@ def _set_aside(
     quarantine: StoredTable, messages: DataFrame, is_valid: str, message_id: str, position: int
 ) -> None:
     invalid = messages.where(f"({is_valid}) IS NOT TRUE").distinct()
-    insert_new(quarantine, invalid, [message_id], position)
+    insert_new(quarantine, invalid, message_id, position)
 
 
 def bureau_version_history(

@@ -3,6 +3,7 @@
 import re
 from collections.abc import Callable, Hashable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from functools import partial
 from typing import Any, TypeVar
 
@@ -14,17 +15,22 @@ Result = TypeVar("Result")
 
 MAX_CONCURRENT_JOBS = 8
 
+# None of these is needed for correct results.
+_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The JVM never compiles a longer method, and wide tables can generate one.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # A refresh alone generates more classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+}
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start a session without the web page; ``spark-submit`` supplies whatever is left out."""
-    builder = (
-        SparkSession.builder.appName("loanloom")
-        .config("spark.ui.enabled", "false")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .config(map=dict(settings or {}))
-    )
+    builder = SparkSession.builder.appName("loanloom").config(map=_SETTINGS | dict(settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
 
 
@@ -42,7 +48,8 @@ def together(spark: SparkSession, *tasks: Callable[[], Any]) -> list[Any]:
     tasks have ended, so nothing is still writing when the caller retries.
     """
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(task)) for task in tasks]
+        inheriting = map(inheritable_thread_target(spark), tasks)
+        futures = [pool.submit(copy_context().run, task) for task in inheriting]
     return [future.result() for future in futures]
 
 

@@ -42,13 +42,19 @@ def require_paths(spark: SparkSession, paths: list[str], what: str) -> None:
         raise FileNotFoundError(f"Missing {what}: {', '.join(absent)}")
 
 
-def make_transient_folder(spark: SparkSession, parent: str, prefix: str) -> str:
-    """Create a folder with a new, unique name that is removed when the application ends."""
-    path = child(parent, f"{prefix}-{uuid.uuid4().hex}")
-    file_system, location = _locate(spark, path)
-    file_system.mkdirs(location)
-    file_system.deleteOnExit(location)
-    return path
+class TransientFolder:
+    """A folder made here under a new, unique name, and removed when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.path = child(parent, f"interim-{uuid.uuid4().hex}")
+        self._file_system, self._location = _locate(spark, self.path)
+        self._file_system.mkdirs(self._location)
+        self._file_system.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        """Remove the folder now."""
+        self._file_system.delete(self._location, True)
+        self._file_system.cancelDeleteOnExit(self._location)
 
 
 class DocumentLog:

@@ -2,13 +2,17 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanloom.sources.files import child, make_transient_folder
+from loanloom.sources.files import TransientFolder, child
 
 _SETTING = "spark.checkpoint.dir"
+_made_in_scope: ContextVar[list[TransientFolder]] = ContextVar("made_in_scope")
 
 
 @cache
@@ -36,9 +40,23 @@ def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into shared storage and continue from there.
 
     Unlike a cache this cuts the lineage and survives the loss of executors. The files last until
-    the application ends.
+    the enclosing :func:`interim_scope` ends, or else the application.
     """
     spark = df.sparkSession
-    path = make_transient_folder(spark, _shared_folder(spark), "interim")
-    df.write.mode("append").parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    folder = TransientFolder(spark, _shared_folder(spark))
+    _made_in_scope.get([]).append(folder)
+    df.write.mode("append").parquet(folder.path)
+    return spark.read.schema(df.schema).parquet(folder.path)
+
+
+@contextmanager
+def interim_scope() -> Iterator[None]:
+    """Remove at its end what :func:`materialize` wrote inside, so that streams leave no trail."""
+    token = _made_in_scope.set([])
+    try:
+        yield
+    finally:
+        made = _made_in_scope.get()
+        _made_in_scope.reset(token)
+        for folder in made:
+            folder.remove()

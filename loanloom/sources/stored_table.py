@@ -7,7 +7,7 @@ removed, which keeps earlier versions readable. A table has one writer at a time
 """
 
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -17,6 +17,12 @@ from loanloom.functions.times import MICROS_PER_DAY, period_number
 from loanloom.operators.frames import empty_table, with_columns
 from loanloom.sources.files import DocumentLog, child, list_names
 
+# (rows, keys) -> one row per key
+Reducer = Callable[[DataFrame, Sequence[str]], DataFrame]
+
+# A partition that has been appended to this often is rewritten, to keep its files few.
+MAX_WRITES = 64
+
 _PART = "part"
 # Calendar partitions wrap around after this many, which bounds the manifest for any input.
 _CALENDAR_PARTITIONS = 4096
@@ -85,27 +91,56 @@ class StoredTable:
         return self._read(self._manifest | {"files": files}, None)
 
     def append(self, rows: DataFrame, position: int | None = None) -> None:
-        """Add rows, unless the table has passed ``position``."""
-        self.replace([], rows, position)
+        """Add rows, unless ``position`` has been passed."""
+        if self.has_passed(position):
+            return
+        crowded = [p for p, writes in self._manifest["files"].items() if len(writes) >= MAX_WRITES]
+        if crowded:
+            self._commit(crowded, self._rebalanced(self.read(crowded)), self.position)
+        self._commit([], self._rebalanced(rows), position)
 
-    def replace(self, partitions: Iterable[int], rows: DataFrame, position: int | None) -> None:
+    def replace(self, partitions: Iterable[int], rows: DataFrame, position: int) -> None:
         """Empty some partitions and add rows in one step, unless ``position`` has been passed."""
+        if not self.has_passed(position):
+            self._commit(partitions, self._rebalanced(rows), position)
+
+    def merge(self, rows: DataFrame, keys: Sequence[str], reduce: Reducer, position: int) -> None:
+        """Fold rows into the partitions that they touch, unless ``position`` has been passed.
+
+        ``reduce`` leaves one row per key. It runs on the new rows first, so no key is hot when they
+        meet the stored ones in a single shuffle, which also lays out the new files in key order.
+        """
         if self.has_passed(position):
             return
+        if not self.exists:
+            self.append(reduce(rows, keys), position)
+            return
+        touched = self.partitions_of(rows)
+        both = self._placed(self.read(touched).unionByName(reduce(rows, keys)))
+        merged = reduce(both.repartitionByRange(_PART, *keys), [_PART, *keys])
+        self._commit(touched, merged, position)
+
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        return with_columns(rows, **{_PART: self._manifest["partitioning"]})
+
+    def _rebalanced(self, rows: DataFrame) -> DataFrame:
+        """Gives a small partition one file, and splits a hot one over many tasks."""
+        return self._placed(rows).hint("rebalance", _PART)
+
+    def _commit(self, emptied: Iterable, placed: DataFrame, position: int | None) -> None:
         write = uuid.uuid4().hex
         folder = child(self._path, "data", write)
-        # Rebalancing merges the files of small partitions and splits those of hot ones.
-        placed = with_columns(rows, **{_PART: self._manifest["partitioning"]})
-        placed.hint("rebalance", _PART).write.partitionBy(_PART).parquet(folder)
+        placed.write.partitionBy(_PART).parquet(folder)
 
-        emptied = set(map(str, partitions))
-        files = {p: writes for p, writes in self._manifest["files"].items() if p not in emptied}
+        files = dict(self._manifest["files"])
+        for part in emptied:
+            files.pop(str(part), None)
         for name in list_names(self._spark, folder, f"{_PART}=*"):
             part = name.partition("=")[2]
             files[part] = [*files.get(part, []), write]
         manifest = self._manifest | {
             "version": self._manifest.get("version", -1) + 1,
-            "schema": rows.schema.jsonValue(),
+            "schema": placed.drop(_PART).schema.jsonValue(),
             "position": position,
             "files": files,
             "last_write": write,

@@ -33,7 +33,7 @@ def _append_each_once(
 
     def apply(messages: DataFrame, batch: int) -> None:
         distinct = messages.distinct()
-        insert_new(table, enrich(distinct) if enrich else distinct, ["event_id"], batch)
+        insert_new(table, enrich(distinct) if enrich else distinct, "event_id", batch)
 
     run_stream(stream, apply, folder, pace)
     return table.read()

@@ -21,13 +21,13 @@ APPLICATIONS = "applications"
 
 def _revise(table: StoredTable, examined: DataFrame, key: str, holds: str, batch: int) -> None:
     """Store the re-examined rows for which ``holds`` is true, and withdraw the others."""
-    rows, touched = examined.where(holds).drop(holds), []
-    if table.exists:
-        examined = materialize(examined)
-        touched = table.partitions_of(examined)
-        unaffected = table.read(touched).join(examined, key, "left_anti")
-        rows = examined.where(holds).drop(holds).unionByName(unaffected)
-    table.replace(touched, rows, batch)
+    if not table.exists:
+        table.append(examined.where(holds).drop(holds), batch)
+        return
+    examined = materialize(examined)
+    touched = table.partitions_of(examined)
+    unaffected = table.read(touched).join(examined, key, "left_anti")
+    table.replace(touched, examined.where(holds).drop(holds).unionByName(unaffected), batch)
 
 
 def _reexamine_alerts(history: StoredTable) -> DataFrame:
@@ -58,7 +58,7 @@ def stream_overdue_alerts(
     """Keep a table of the changes with which a credit fell overdue."""
     folder = work_folder(spark, work_dir, "alert-stream")
     history = StoredTable(spark, child(folder, CHANGES), by_hash(spark, [CREDIT]))
-    alerts = StoredTable(spark, child(folder, TARGET), by_hash(spark, [CREDIT]))
+    alerts = StoredTable(spark, child(folder, TARGET), by_day("changed_at"))
 
     def apply(changes: DataFrame, batch: int) -> None:
         append_once(history, changes, "change_id", batch)

@@ -20,6 +20,7 @@ from loanloom.operators.frames import empty_table, nan_to_null
 from loanloom.operators.merge import insert_new
 from loanloom.sources.csv_records import RECORD_SCHEMA
 from loanloom.sources.files import child, require_paths
+from loanloom.sources.scratch import interim_scope
 from loanloom.sources.stored_table import StoredTable, by_day
 from loanloom.sources.tables import table_path
 
@@ -79,6 +80,7 @@ def run_stream(
 
     If nothing has arrived, ``apply`` gets one empty increment, so that its tables exist.
     """
+    apply = interim_scope()(apply)
     writer = stream.writeStream.foreachBatch(apply)
     writer = writer.option("checkpointLocation", child(folder, "checkpoint"))
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
@@ -99,4 +101,4 @@ def message_table(spark: SparkSession, path: str) -> StoredTable:
 
 def append_once(table: StoredTable, messages: DataFrame, message_id: str, batch: int) -> None:
     """Append the messages that the table does not hold yet; copies are equal in all columns."""
-    insert_new(table, messages.distinct(), [message_id], batch)
+    insert_new(table, messages.distinct(), message_id, batch)

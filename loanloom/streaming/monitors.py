@@ -4,7 +4,7 @@ Both reports consist of figures that add up. An increment summarises only its ne
 adds them to the stored figures of their days, however long ago those were.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,7 +12,6 @@ from loanloom import recipe
 from loanloom.functions.sql import literal
 from loanloom.functions.times import MICROS_PER_MINUTE, period_start, utc_date
 from loanloom.operators.frames import aggregate, by_slot, melt_numbers, with_columns
-from loanloom.operators.merge import merge_into
 from loanloom.operators.quality import HIGH_MISSING_PCT, invalid_conditions, missing_conditions
 from loanloom.plans.cleaning import stored_caps
 from loanloom.sources.files import child
@@ -35,20 +34,33 @@ WINDOW_MINUTES = 10
 # A KLL sketch of this size is off by less than 0.1% of the ranks and takes about 100 kB.
 _SKETCH_SIZE = 4096
 
-Step = Callable[[DataFrame], DataFrame]
 
-
-def _accumulate(
-    feed: DataFrame, report: StoredTable, summarise: Step, add_up: Step, folder: str, pace: Pace
-) -> DataFrame:
+def _on_new_messages(
+    feed: DataFrame, apply: Callable[[DataFrame, int], None], folder: str, pace: Pace
+) -> None:
+    """Run the stream, handing ``apply`` only the messages that it has not been given before."""
     seen = message_table(feed.sparkSession, child(folder, MESSAGES))
 
-    def apply(messages: DataFrame, batch: int) -> None:
+    def apply_to_new(messages: DataFrame, batch: int) -> None:
         append_once(seen, messages, "event_id", batch)
-        merge_into(report, summarise(seen.read_last_increment()), add_up, batch)
+        apply(seen.read_last_increment(), batch)
+
+    run_stream(feed.where("submitted_at IS NOT NULL"), apply_to_new, folder, pace)
+
 
-    run_stream(feed.where("submitted_at IS NOT NULL"), apply, folder, pace)
-    return report.read()
+def _add_counts(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    sums = {name: f"sum({name})" for name in ("n_events", "n_missing", "n_invalid")}
+    return aggregate(counts, keys, **sums)
+
+
+def _add_sketches(days: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return aggregate(
+        days,
+        keys,
+        n_values="sum(n_values)",
+        n_above_cap="sum(n_above_cap)",
+        sketch=f"kll_merge_agg_double(sketch, {_SKETCH_SIZE})",
+    )
 
 
 def stream_quality_windows(
@@ -59,8 +71,9 @@ def stream_quality_windows(
     feed = read_feed(spark, data_dir, recipe.APPLICATION_FEED, pace)
     missing = missing_conditions(feed, exclude=["event_id", "received_at", "submitted_at"])
     invalid = invalid_conditions(feed, read_category_rules(spark, data_dir)[recipe.TEST])
+    report = StoredTable(spark, child(folder, REPORT), by_day("window_start"))
 
-    def summarise(messages: DataFrame) -> DataFrame:
+    def update(messages: DataFrame, batch: int) -> None:
         checks = ", ".join(
             f"""struct({literal(name)} AS column_name, count(*) AS n_events,
                        count_if({is_missing}) AS n_missing,
@@ -71,16 +84,12 @@ def stream_quality_windows(
         windows = aggregate(
             with_columns(messages, window_start=start), ["window_start"], checks=f"array({checks})"
         )
-        return windows.selectExpr("window_start", "inline(checks)")
+        counts = windows.selectExpr("window_start", "inline(checks)")
+        report.merge(counts, ["window_start", "column_name"], _add_counts, batch)
 
-    def add_up(counts: DataFrame) -> DataFrame:
-        sums = {name: f"sum({name})" for name in ("n_events", "n_missing", "n_invalid")}
-        return aggregate(counts, ["window_start", "column_name"], **sums)
-
-    report = StoredTable(spark, child(folder, REPORT), by_day("window_start"))
-    counts = _accumulate(feed, report, summarise, add_up, folder, pace)
+    _on_new_messages(feed, update, folder, pace)
     return with_columns(
-        counts.where("n_missing > 0 OR n_invalid > 0"),
+        report.read().where("n_missing > 0 OR n_invalid > 0"),
         is_warning=f"n_invalid > 0 OR 100 * n_missing >= {HIGH_MISSING_PCT} * n_events",
     )
 
@@ -95,32 +104,23 @@ def stream_cap_monitor(
         "event_id", "received_at", "submitted_at", *recipe.CAPPED_AMOUNTS
     )
     group = ["submitted_on", "column_name", "cap"]
+    report = StoredTable(spark, child(folder, REPORT), by_period("unix_date(submitted_on)"))
 
-    def summarise(messages: DataFrame) -> DataFrame:
+    def update(messages: DataFrame, batch: int) -> None:
         values = with_columns(
             melt_numbers(messages, recipe.CAPPED_AMOUNTS, keep=["submitted_at"]),
             submitted_on=utc_date("submitted_at"),
             cap=by_slot([caps.get(name) for name in recipe.CAPPED_AMOUNTS], "DOUBLE"),
         )
-        return aggregate(
+        days = aggregate(
             values.where("value IS NOT NULL"),
             group,
             n_values="count(*)",
             n_above_cap="count_if(value > cap)",
             sketch=f"kll_sketch_agg_double(value, {_SKETCH_SIZE})",
         )
+        report.merge(days, group, _add_sketches, batch)
 
-    def add_up(days: DataFrame) -> DataFrame:
-        return aggregate(
-            days,
-            group,
-            n_values="sum(n_values)",
-            n_above_cap="sum(n_above_cap)",
-            sketch=f"kll_merge_agg_double(sketch, {_SKETCH_SIZE})",
-        )
-
-    report = StoredTable(spark, child(folder, REPORT), by_period("unix_date(submitted_on)"))
-    return with_columns(
-        _accumulate(feed, report, summarise, add_up, folder, pace),
-        approx_p99=f"kll_sketch_get_quantile_double(sketch, {literal(recipe.CAP_QUANTILE)})",
-    ).drop("sketch")
+    _on_new_messages(feed, update, folder, pace)
+    estimate = f"kll_sketch_get_quantile_double(sketch, {literal(recipe.CAP_QUANTILE)})"
+    return with_columns(report.read(), approx_p99=estimate).drop("sketch")

@@ -4,8 +4,10 @@ from types import SimpleNamespace
 import pytest
 
 from loanloom.operators.merge import upsert_latest
-from loanloom.sources.files import DocumentLog
-from loanloom.sources.scratch import materialize, work_folder
+from loanloom.session import together
+from loanloom.sources import stored_table
+from loanloom.sources.files import DocumentLog, exists
+from loanloom.sources.scratch import interim_scope, materialize, work_folder
 from loanloom.sources.stored_table import StoredTable
 from tests.helpers import assert_rows
 
@@ -57,6 +59,25 @@ def test_untouched_partitions_keep_their_files(spark, rows, tmp_path):
     assert_rows(table.read(), [(1, 5), (2, 5), (3, 1), (5, 2)])
 
 
+def test_many_appends_leave_few_files(spark, rows, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored_table, "MAX_WRITES", 2)
+    table = StoredTable(spark, str(tmp_path))
+    for position in range(4):
+        table.append(rows((position, 1)), position)
+    assert len(table.read().inputFiles()) == 2
+    assert_rows(table.read(), [(key, 1) for key in range(4)])
+    assert_rows(table.read_last_increment(), [(3, 1)])
+
+
+def test_a_scope_removes_only_the_interim_results_made_in_it(spark):
+    earlier = materialize(spark.range(3))
+    with interim_scope():
+        (inside,) = together(spark, lambda: materialize(spark.range(3)))
+        assert exists(spark, inside.inputFiles()[0])
+    assert not exists(spark, inside.inputFiles()[0])
+    assert earlier.count() == 3
+
+
 def test_interim_results_go_to_the_shared_folder(spark):
     shared = Path(spark.conf.get("spark.checkpoint.dir")).as_uri()
     assert all(file.startswith(shared) for file in materialize(spark.range(3)).inputFiles())
