@@ -12,7 +12,13 @@ from loanloom.functions.sql import labels_where, name_list, quoted
 from loanloom.operators.dedup import keep_first
 from loanloom.operators.frames import aggregate, union_all, with_columns
 from loanloom.operators.merge import arrival_increments, insert_new, upsert_latest
-from loanloom.operators.ordered import following, ordered_groups, previous, running_sum
+from loanloom.operators.ordered import (
+    OrderedGroups,
+    following,
+    ordered_groups,
+    previous,
+    running_sum,
+)
 from loanloom.plans.applicants import identified_applicants
 from loanloom.plans.cleaning import clean_application_values, coerce_status, stored_caps
 from loanloom.plans.history import kept_credits, kept_months
@@ -102,6 +108,22 @@ def _set_aside(
     insert_new(quarantine, invalid, message_id, position)
 
 
+def state_changes(bureau: DataFrame, changes: DataFrame, state: str) -> OrderedGroups:
+    """Per credit and in event order, the events that alter the SQL expression ``state``.
+
+    Each has changed_at, which is null for the export, ``state`` and ``state_before``. A credit that
+    does not exist has a null state.
+    """
+    event = (CREDIT, *_CHANGE_ORDER, f"IF(change_type = 'D', NULL, {state}) AS state")
+    exported = _as_changes(bureau).selectExpr(*event)
+    events = exported.union(_valid_changes(changes).selectExpr(*event).distinct())
+    return (
+        ordered_groups(materialize(events), [CREDIT], _CHANGE_ORDER)
+        .add(state_before=previous("state"))
+        .where("NOT state <=> state_before")
+    )
+
+
 def bureau_version_history(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
@@ -111,15 +133,8 @@ def bureau_version_history(
     changes, and replaces the last one. A repeated message alters nothing and opens no version.
     """
     bureau, feed = read_tables(spark, data_dir, [BUREAU, recipe.BUREAU_CHANGES]).values()
-    events = union_all([_as_changes(bureau), _valid_changes(feed)]).selectExpr(
-        CREDIT,
-        *_CHANGE_ORDER,
-        f"IF(change_type = 'D', NULL, struct({name_list(TRACKED_COLUMNS)})) AS state",
-    )
     versions = (
-        ordered_groups(materialize(events.distinct()), [CREDIT], _CHANGE_ORDER)
-        .add(state_before=previous("state"))
-        .where("NOT state <=> state_before")
+        state_changes(bureau, feed, f"struct({name_list(TRACKED_COLUMNS)})")
         .add(version_no=running_sum("int(state IS NOT NULL)"), valid_to=following("changed_at"))
         .rows()
         .where("state IS NOT NULL")

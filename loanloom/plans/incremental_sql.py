@@ -12,7 +12,7 @@ APPLICATION_INCREMENTAL_LOAD = f"""
            c.amt_income_total, c.amt_credit, c.amt_annuity
     FROM {sql.clean_values('firsts')} c JOIN firsts USING (sk_id_curr)"""
 
-_EVENTS = f"""
+EVENTS = f"""
     WITH old AS (SELECT * EXCLUDE row_id FROM {sql.CREDITS}),
     events AS (
         SELECT *, 'I' AS change_type FROM old
@@ -21,7 +21,7 @@ _EVENTS = f"""
         WHERE sk_id_bureau IS NOT NULL AND changed_at IS NOT NULL
               AND change_type IN ('I', 'U', 'D'))"""
 
-BUREAU_UPSERT = f"""{_EVENTS}
+BUREAU_UPSERT = f"""{EVENTS}
     SELECT * EXCLUDE (change_type, received_at, changed_at) FROM events
     QUALIFY change_type <> 'D' AND row_number() OVER (
         PARTITION BY sk_id_bureau ORDER BY changed_at DESC NULLS LAST, change_id DESC) = 1"""
@@ -30,7 +30,7 @@ _SNAPSHOT_CELLS = sql.cells_of(
     {side: f"(SELECT sk_id_bureau AS row_id, * FROM {side})" for side in ("old", "new")}
 )
 
-BUREAU_REFRESH_DIFF = f"""{_EVENTS},
+BUREAU_REFRESH_DIFF = f"""{EVENTS},
     new AS (SELECT * EXCLUDE change_id FROM ({BUREAU_UPSERT})),
     differing AS (
         SELECT row_id AS sk_id_bureau, IF(count(*) = 2, column_name, NULL) AS name,
@@ -42,7 +42,7 @@ BUREAU_REFRESH_DIFF = f"""{_EVENTS},
            nullif(count(name), 0) AS n_changed
     FROM differing GROUP BY ALL"""
 
-BUREAU_VERSION_HISTORY = f"""{_EVENTS},
+BUREAU_VERSION_HISTORY = f"""{EVENTS},
     effective AS (
         SELECT *, IF(change_type = 'D', NULL, row(credit_active, days_overdue, amt_debt)) AS state
         FROM events
