@@ -22,6 +22,8 @@ Features = Mapping[str, str]
 
 # Fitting minimises the mean log loss plus this times the sum of the squared weights.
 L2_PENALTY = 0.005
+# Every iteration is a scan. This leaves the weights right to about three places.
+_TOLERANCE = 1e-4
 
 
 @dataclass(frozen=True)
@@ -88,7 +90,7 @@ def fit_scorecard(
     if LABEL not in scales or not scales[LABEL].varies:
         return Scorecard(caps, [], None)
     # Spark's penalty is regParam / 2 times the sum of the squared weights.
-    learner = LogisticRegression(labelCol=LABEL, regParam=2 * penalty, family="binomial")
+    learner = LogisticRegression(labelCol=LABEL, regParam=2 * penalty, tol=_TOLERANCE)
     model = learner.fit(training.select(LABEL, standardised_vector(columns, scales)))
     terms = [
         Term(feature, text, scales[name], float(weight))

@@ -53,21 +53,24 @@ def _duplicate_totals(per_key: DataFrame, **more: str) -> DataFrame:
     )
 
 
-def mark_repeats(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Append ``is_repeat``: whether an earlier row has the same null-free key.
+def repeated_keys(df: DataFrame, keys: Sequence[str]) -> Lookup:
+    """The null-free keys that occur more than once, each with its first row id.
 
-    Only the keys that do repeat are joined back, so the wide rows are seldom shuffled.
+    They are usually few enough to broadcast, so that the wide rows need no shuffle.
     """
     per_key = aggregate(df.dropna(subset=keys), keys, _rows="count(*)", _first=f"min({ROW_ID})")
-    marked = Lookup(per_key.where("_rows > 1").drop("_rows"), keys).attach(df, spread_by=ROW_ID)
+    return Lookup(per_key.where("_rows > 1"), keys)
+
+
+def mark_repeats(df: DataFrame, repeated: Lookup) -> DataFrame:
+    """Append ``is_repeat``: whether the row has one of the repeated keys and is not its first."""
+    marked = repeated.attach(df, spread_by=ROW_ID)
     return with_columns(marked, is_repeat=f"coalesce({ROW_ID} > _first, FALSE)").drop("_first")
 
 
 def conflicting_duplicates(df: DataFrame, key: str) -> DataFrame:
     """The non-null keys whose rows are not all equal, with the columns in which they differ."""
-    per_key = aggregate(df.dropna(subset=[key]), [key], _rows="count(*)")
-    repeated_keys = Lookup(per_key.where("_rows > 1").drop("_rows"), [key])
-    repeated = repeated_keys.attach(nan_to_null(df), spread_by=ROW_ID, how="left_semi")
+    repeated = repeated_keys(df, [key]).attach(nan_to_null(df), spread_by=ROW_ID, how="left_semi")
     versions = aggregate(repeated, data_columns(df), _rows="count(*)", _first=f"min({ROW_ID})")
 
     # Adding 0 turns -0.0 into 0.0, so that equal numbers have equal text.

@@ -19,14 +19,15 @@ _DEFAULT_HOT_GROUP_ROWS = 100_000
 _MAX_HOT_GROUPS = 1000
 
 
-def hot_rows_condition(df: DataFrame, keys: Sequence[str]) -> str | None:
+def hot_rows_condition(df: DataFrame, keys: Sequence[str], n_rows: str = "1") -> str | None:
     """A condition on ``keys`` that holds for the rows of oversized groups; None if there are none.
 
     Groups are told apart by a hash of their key, which covers null keys and keys of any type.
+    ``n_rows`` is how many rows each row of ``df`` stands for.
     """
     threshold = int(df.sparkSession.conf.get(HOT_GROUP_ROWS_SETTING, str(_DEFAULT_HOT_GROUP_ROWS)))
     fingerprint = f"xxhash64({name_list(keys)})" if keys else "0L"
-    sizes = aggregate(df.selectExpr(f"{fingerprint} AS grp"), ["grp"], n="count(*)")
+    sizes = aggregate(df.selectExpr(f"{fingerprint} AS grp", f"{n_rows} AS n"), ["grp"], n="sum(n)")
     hot = sizes.where(f"n > {threshold}").orderBy(F.desc("n")).take(_MAX_HOT_GROUPS)
     return is_in(fingerprint, [row.grp for row in hot]) if hot else None
 
@@ -45,12 +46,14 @@ class Lookup:
     """A table with one row per key, stored once and ready to be joined to skewed rows.
 
     It is broadcast if its measured size is within the session's broadcast threshold. Beyond that
-    the join shuffles, with the rows of hot keys salted over all shuffle partitions.
+    the join shuffles, with the rows of hot keys salted over all shuffle partitions. A table that
+    has counted each key's rows in a column ``_rows`` spares the scan that finds the hot keys.
     """
 
     def __init__(self, table: DataFrame, keys: Sequence[str]):
         self.keys = list(keys)
-        self.table = materialize(table)
+        self._stored = materialize(table)
+        self.table = self._stored.drop("_rows")
         limit = byte_setting(table.sparkSession, "spark.sql.autoBroadcastJoinThreshold")
         self._is_small = _size_in_bytes(self.table) <= limit
 
@@ -65,7 +68,10 @@ class Lookup:
 
     def _shuffle_join(self, rows: DataFrame, spread_by: str, how: str) -> DataFrame:
         table = self.table.hint("merge")
-        is_hot = hot_rows_condition(rows, self.keys)
+        if "_rows" in self._stored.columns:
+            is_hot = hot_rows_condition(self._stored, self.keys, "_rows")
+        else:
+            is_hot = hot_rows_condition(rows, self.keys)
         if is_hot is None:
             return rows.join(table, self.keys, how)
         n_salts = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -11,6 +11,7 @@ from loanloom.operators.frames import aggregate, stack_reports, union_all, with_
 from loanloom.operators.keys import check_foreign_key, check_primary_key
 from loanloom.operators.skew import Lookup, frequent_keys
 from loanloom.recipe import APPLICANT, BUREAU, CREDIT, LABEL, PRIMARY_KEYS, TEST, TRAIN
+from loanloom.sources.scratch import materialize
 from loanloom.sources.tables import read_tables
 
 _WATCHED_IDS = {
@@ -101,16 +102,16 @@ def linked_applicant_groups(spark: SparkSession, data_dir: str) -> DataFrame:
         in_test=f"any(seen_in = '{TEST}')",
     ).where("is_holder")
     linked = connected_components(_holder_links(tables[BUREAU])).toDF(APPLICANT, "group_id")
+    members = materialize(holders.join(linked, APPLICANT, "left"))
     groups = aggregate(
-        holders.join(linked, APPLICANT),
+        members.where("group_id IS NOT NULL"),
         ["group_id"],
         n_members="count(*)",
         spans="any(in_train) AND any(in_test)",
     )
-    members = with_columns(
-        holders.join(linked, APPLICANT, "left"), group_id=f"coalesce(group_id, {APPLICANT})"
-    )
-    return Lookup(groups, ["group_id"]).attach(members, spread_by=APPLICANT).selectExpr(
+    members = with_columns(members, group_id=f"coalesce(group_id, {APPLICANT})")
+    grouped = Lookup(groups, ["group_id"]).attach(members, spread_by=APPLICANT)
+    return grouped.selectExpr(
         APPLICANT,
         "group_id",
         "coalesce(n_members, 1) AS group_size",

@@ -23,7 +23,11 @@ IS_BROKEN = "outcome IN ('bad_quoting', 'too_long')"
 def file_headers(records: DataFrame) -> Lookup:
     """One row per file: header_id, and the column ``names`` in header order."""
     firsts = aggregate(
-        records, FILE, header_id="min(record_id)", header="min_by(record_text, record_id)"
+        records,
+        FILE,
+        header_id="min(record_id)",
+        header="min_by(record_text, record_id)",
+        _rows="count(*)",
     )
     return Lookup(with_columns(firsts, names=csv_text.column_names("header")).drop("header"), FILE)
 

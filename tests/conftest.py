@@ -3,10 +3,9 @@ from pathlib import Path
 
 import pytest
 
-from loanloom.operators.skew import HOT_GROUP_ROWS_SETTING
 from loanloom.session import build_session
 from tests import datasets
-from tests.helpers import settings
+from tests.helpers import LARGE_DATA_PATHS, settings
 
 # The quick compiler alone suits thousands of short jobs.
 QUICK_JIT = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
@@ -35,14 +34,7 @@ def spark(tmp_path_factory):
 
 @pytest.fixture
 def at_scale(spark):
-    """Make small tables take the paths of large ones: hot groups, many tasks, no broadcasts."""
-    large_data_paths = {
-        HOT_GROUP_ROWS_SETTING: "20",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.shuffle.partitions": "5",
-    }
-    with settings(spark, large_data_paths):
+    with settings(spark, LARGE_DATA_PATHS):
         yield
 
 

@@ -8,8 +8,17 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from loanloom.operators.skew import HOT_GROUP_ROWS_SETTING
 from tests.datasets import TABLES
 
+# Make small tables take the paths of large ones: hot groups, many tasks, no broadcasts.
+LARGE_DATA_PATHS = {
+    HOT_GROUP_ROWS_SETTING: "20",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.shuffle.partitions": "5",
+}
+
 
 @contextmanager
 def settings(spark, values):
