@@ -30,7 +30,7 @@ def train_and_save(train: DataFrame, features: Features, folder: str) -> Scoreca
 
 def default_model_fit(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Fit and save a readable logistic model; lists the weight of each standardised feature."""
-    train = read_table(spark, data_dir, TRAIN, keep_nan=True)
+    train = read_table(spark, data_dir, TRAIN)
     model = train_and_save(train, MAIN_FEATURES, work_folder(spark, work_dir, "model"))
     rows = [(t.feature, t.scale.mean, t.scale.std_dev, t.weight) for t in model.terms]
     if model.intercept is not None:
@@ -40,7 +40,7 @@ def default_model_fit(spark: SparkSession, data_dir: str, work_dir: str | None =
 
 
 def _fit_and_score(spark: SparkSession, data_dir: str, folder: str) -> tuple[Scorecard, DataFrame]:
-    tables = read_tables(spark, data_dir, recipe.APPLICATION_TABLES, keep_nan=True)
+    tables = read_tables(spark, data_dir, recipe.APPLICATION_TABLES)
     model = train_and_save(tables[TRAIN], APPLICATION_FEATURES, folder)
     return model, model.score(stack_reports(tables, lambda _, df: first_applications(df)))
 

@@ -5,7 +5,6 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from loanloom.functions.sql import literal
 from loanloom.operators.dedup import keep_first
 from loanloom.sources.stored_table import StoredTable
 
@@ -16,10 +15,7 @@ def insert_new(table: StoredTable, rows: DataFrame, key: str, position: int) ->
     Rows with equal keys must belong in the same partition.
     """
     if table.exists and not table.has_passed(position):
-        # Ids tend to rise, so their range lets the scan skip nearly all older row groups.
-        lowest, highest = map(literal, rows.selectExpr(f"min({key})", f"max({key})").first())
-        held = table.read(table.partitions_of(rows)).where(f"{key} BETWEEN {lowest} AND {highest}")
-        rows = rows.join(held, key, "left_anti").select(rows.columns)
+        rows = rows.join(table.read_near(rows, key), key, "left_anti").select(rows.columns)
     table.append(rows, position)
 
 

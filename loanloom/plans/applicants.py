@@ -81,7 +81,7 @@ def applicant_credit_profile(
 
 def default_rate_by_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The default rate by the worst arrears on earlier credits, ever and in the last year."""
-    tables = read_tables(spark, data_dir, [TRAIN, BUREAU, BALANCE], keep_nan=True)
+    tables = read_tables(spark, data_dir, [TRAIN, BUREAU, BALANCE])
     applicants = identified_applicants(tables[TRAIN]).where(recipe.IS_LABELLED)
     lookbacks = with_credit_record(
         applicants.select(APPLICANT, LABEL), tables[BUREAU], tables[BALANCE]

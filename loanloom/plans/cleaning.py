@@ -52,7 +52,7 @@ def load_caps(spark: SparkSession, folder: str) -> Caps:
 def stored_caps(spark: SparkSession, data_dir: str, folder: str) -> Caps:
     """The caps in ``folder``, fitted and stored first if this is the first run."""
     if not is_written(spark, folder, CAPS_TABLE):
-        store_caps(read_table(spark, data_dir, TRAIN, keep_nan=True), folder)
+        store_caps(read_table(spark, data_dir, TRAIN), folder)
     return load_caps(spark, folder)
 
 
@@ -118,7 +118,11 @@ def warn_of_duplicates(table: str, n_dropped: int) -> None:
         logger.warning("%s: dropped %d rows that repeat an earlier applicant", table, n_dropped)
 
 
-def _clean_and_warn(name: str, applications: DataFrame, train: DataFrame) -> DataFrame:
+def fit_and_clean(name: str, applications: DataFrame, train: DataFrame) -> tuple[DataFrame, Caps]:
+    """Clean an application table with caps fitted on ``train``, and warn of the rows dropped.
+
+    The caps are handed on with the result, for cleaning further tables alike.
+    """
     require(applications, [APPLICANT])
     caps, duplicates = together(
         train.sparkSession,
@@ -126,28 +130,33 @@ def _clean_and_warn(name: str, applications: DataFrame, train: DataFrame) -> Dat
         lambda: count_duplicates(applications, [APPLICANT]).first(),
     )
     warn_of_duplicates(name, duplicates.n_dropped)
-    return clean_applications(applications, caps)
+    return clean_applications(applications, caps), caps
 
 
-def clean_application_train(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_application_train(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """The labelled applications, cleaned and with one row per applicant.
 
-    To hand the caps on to other tables, use :func:`fit_amount_caps` or :func:`store_caps` with
-    :func:`clean_applications`.
+    Given a ``work_dir``, the caps are left there for the jobs that clean later applications.
     """
-    train = read_table(spark, data_dir, TRAIN, keep_nan=True)
-    return _clean_and_warn(TRAIN, train, train)
+    train = read_table(spark, data_dir, TRAIN)
+    cleaned, caps = fit_and_clean(TRAIN, train, train)
+    if work_dir:
+        write_table(describe_caps(train, caps), work_dir, CAPS_TABLE)
+    return cleaned
 
 
 def clean_application_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unlabelled applications, cleaned with the training caps so that they set no bound."""
-    tables = read_tables(spark, data_dir, recipe.APPLICATION_TABLES, keep_nan=True)
-    return _clean_and_warn(TEST, tables[TEST], tables[TRAIN])
+    train, test = read_tables(spark, data_dir, [TRAIN, TEST]).values()
+    cleaned, _ = fit_and_clean(TEST, test, train)
+    return cleaned
 
 
 def clean_bureau(spark: SparkSession, data_dir: str) -> DataFrame:
     """The credit records with every missing value set to zero, in text columns too."""
-    return rules.fill_all(read_table(spark, data_dir, BUREAU, keep_nan=True))
+    return rules.fill_all(read_table(spark, data_dir, BUREAU))
 
 
 def clean_bureau_balance(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -44,7 +44,7 @@ def table_shape(spark: SparkSession, data_dir: str) -> DataFrame:
             f"{literal(len(data_columns(clean_table(name, raw, caps={}))))} AS clean_cols",
         )
 
-    return stack_reports(read_tables(spark, data_dir, keep_nan=True), shape)
+    return stack_reports(read_tables(spark, data_dir), shape)
 
 
 def _change(column: str, rule: str, condition: str, removed: str = "NULL") -> list[str]:
@@ -105,7 +105,7 @@ def _distribution(df: DataFrame, columns: list[str]) -> DataFrame:
 
 def cleaning_effect_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each numeric training column before and after cleaning: zeros, mean, spread and outliers."""
-    train = read_table(spark, data_dir, TRAIN, keep_nan=True)
+    train = read_table(spark, data_dir, TRAIN)
     columns = numeric_columns(train, exclude=[APPLICANT, LABEL])
     cleaned = clean_applications(train, fit_amount_caps(train)).selectExpr(*map(quoted, columns))
     stages = {"raw": train, "clean": materialize(cleaned)}

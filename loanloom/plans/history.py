@@ -166,7 +166,7 @@ def status_projection(spark: SparkSession, data_dir: str, months_ahead: int = 24
 
 def credit_status_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Credits whose state in the credit table contradicts their latest known monthly status."""
-    tables = read_tables(spark, data_dir, [BUREAU, BALANCE], keep_nan=True)
+    tables = read_tables(spark, data_dir, [BUREAU, BALANCE])
     known = kept_months(tables[BALANCE]).where(f"status <> '{UNKNOWN_STATUS}'")
     conflict = """CASE
         WHEN credit_active = 'Closed' AND latest_status <> 'C' THEN 'closed_but_running'
@@ -182,7 +182,7 @@ def credit_status_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vintage_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """By product and age of credit, the share of credits that have already been in arrears."""
-    tables = read_tables(spark, data_dir, [BUREAU, BALANCE], keep_nan=True)
+    tables = read_tables(spark, data_dir, [BUREAU, BALANCE])
     so_far = f"OVER ({_BY_MONTH} ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"
     aged = kept_months(tables[BALANCE]).selectExpr(
         CREDIT,

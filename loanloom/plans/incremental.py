@@ -1,7 +1,7 @@
 """Keeping stored tables up to date from the feeds, instead of reloading everything.
 
 Each job keeps its tables in ``work_dir``. Run again with the same folder, it takes in only the
-messages that have arrived since.
+messages whose received_at is later than any that it has loaded.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -50,7 +50,7 @@ def application_incremental_load(
     application wins, so stored rows are never rewritten.
     """
     folder = work_folder(spark, work_dir, "applications")
-    test, feed = read_tables(spark, data_dir, [TEST, recipe.APPLICATION_FEED], True).values()
+    test, feed = read_tables(spark, data_dir, [TEST, recipe.APPLICATION_FEED]).values()
     caps = stored_caps(spark, data_dir, folder)
     table = StoredTable(spark, child(folder, TARGET), by_hash(spark, [APPLICANT]))
 

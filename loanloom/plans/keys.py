@@ -24,25 +24,25 @@ _WATCHED_IDS = {
 
 def duplicate_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per source table, the rows that keep-first would remove and how many are plain repeats."""
-    tables = read_tables(spark, data_dir, keep_nan=True)
+    tables = read_tables(spark, data_dir)
     return stack_reports(tables, lambda name, df: count_exact_repeats(df, PRIMARY_KEYS[name]))
 
 
 def duplicate_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeated keys whose rows disagree, where keeping the first row discards information."""
-    tables = read_tables(spark, data_dir, [TRAIN, TEST, BUREAU], keep_nan=True)
+    tables = read_tables(spark, data_dir, [TRAIN, TEST, BUREAU])
     return stack_reports(tables, lambda name, df: conflicting_duplicates(df, *PRIMARY_KEYS[name]))
 
 
 def primary_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the primary key of each source table is unique and never null."""
-    tables = read_tables(spark, data_dir, keep_nan=True)
+    tables = read_tables(spark, data_dir)
     return stack_reports(tables, lambda name, df: check_primary_key(df, PRIMARY_KEYS[name]))
 
 
 def foreign_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count credits without a training application and monthly statuses without a credit."""
-    tables = read_tables(spark, data_dir, [TRAIN, BUREAU, recipe.BALANCE], keep_nan=True)
+    tables = read_tables(spark, data_dir, [TRAIN, BUREAU, recipe.BALANCE])
     return union_all(
         check_foreign_key(tables[child], tables[parent], [key]).selectExpr(
             f"{literal(child)} AS child_table", f"{literal(parent)} AS parent_table", "*"
@@ -54,7 +54,7 @@ def foreign_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_hot_keys(spark: SparkSession, data_dir: str, min_share: float = 0.01) -> DataFrame:
     """Catch-all ids that hold an implausible share of the credit tables or their feeds."""
     found = stack_reports(
-        read_tables(spark, data_dir, list(_WATCHED_IDS), keep_nan=True),
+        read_tables(spark, data_dir, list(_WATCHED_IDS)),
         lambda name, df: frequent_keys(df, _WATCHED_IDS[name], min_share),
     )
     return found.withColumnRenamed("n_rows", "approx_rows")
@@ -62,7 +62,7 @@ def approx_hot_keys(spark: SparkSession, data_dir: str, min_share: float = 0.01)
 
 def train_test_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Applicants in both application tables, whom deduplicating each table cannot catch."""
-    tables = read_tables(spark, data_dir, recipe.APPLICATION_TABLES, keep_nan=True)
+    tables = read_tables(spark, data_dir, recipe.APPLICATION_TABLES)
     first_row = f"min({ROW_ID})"
     train = aggregate(
         tables[TRAIN],
@@ -90,7 +90,7 @@ def linked_applicant_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A group that does leaks information from the training table into the test table.
     """
-    tables = read_tables(spark, data_dir, [TRAIN, TEST, BUREAU], keep_nan=True)
+    tables = read_tables(spark, data_dir, [TRAIN, TEST, BUREAU])
     sightings = union_all(
         df.selectExpr(APPLICANT, f"{literal(name)} AS seen_in") for name, df in tables.items()
     )

@@ -19,7 +19,7 @@ def _amounts(df: DataFrame) -> list[str]:
 
 def iqr_fences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact quartiles and fences of each numeric column with a spread, and the values beyond."""
-    tables = read_tables(spark, data_dir, keep_nan=True)
+    tables = read_tables(spark, data_dir)
     report = stack_reports(tables, lambda _, df: outliers.fence_report(df, outliers.fit_fences(df)))
     return report.where("q3 > q1")
 
@@ -28,7 +28,7 @@ def iqr_outlier_counts(
     spark: SparkSession, data_dir: str, multiplier: float = outliers.IQR_MULTIPLIER
 ) -> DataFrame:
     """The number of outliers in each numeric column that has any."""
-    tables = read_tables(spark, data_dir, keep_nan=True)
+    tables = read_tables(spark, data_dir)
     return stack_reports(tables, lambda _, df: check_outliers(df, multiplier=multiplier))
 
 
@@ -39,7 +39,7 @@ def outlier_rows(spark: SparkSession, data_dir: str) -> DataFrame:
         fences = outliers.fit_fences(df, _amounts(df))
         return outliers.outlier_values(df, fences, keep=[ROW_ID, APPLICANT])
 
-    tables = read_tables(spark, data_dir, [TRAIN, TEST, BUREAU], keep_nan=True)
+    tables = read_tables(spark, data_dir, [TRAIN, TEST, BUREAU])
     return stack_reports(tables, report).selectExpr(
         "table_name", ROW_ID, "column_name", APPLICANT, "value AS amount", "side", "fence"
     )
@@ -47,7 +47,7 @@ def outlier_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def iterative_outlier_fences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Amount fences that extreme values no longer widen: refitted until nothing lies beyond."""
-    tables = read_tables(spark, data_dir, [TRAIN, BUREAU], keep_nan=True)
+    tables = read_tables(spark, data_dir, [TRAIN, BUREAU])
     return stack_reports(tables, lambda _, df: outliers.peel_outliers(df, _amounts(df)))
 
 
@@ -60,7 +60,7 @@ def approx_iqr_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
             "column_name", "n_values", "q1", "q3", "n_below + n_above AS n_outliers"
         )
 
-    return stack_reports(read_tables(spark, data_dir, keep_nan=True), report)
+    return stack_reports(read_tables(spark, data_dir), report)
 
 
 def approx_quantile_caps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,4 +71,4 @@ def approx_quantile_caps(spark: SparkSession, data_dir: str) -> DataFrame:
         caps = describe_caps(df, {name: q.values[0] for name, q in found.items()})
         return caps.select("column_name", "n_values", "cap", "n_above")
 
-    return stack_reports(read_tables(spark, data_dir, [TRAIN, BUREAU], keep_nan=True), report)
+    return stack_reports(read_tables(spark, data_dir, [TRAIN, BUREAU]), report)

@@ -47,7 +47,7 @@ def credit_record_at_submission(spark: SparkSession, data_dir: str) -> DataFrame
     Unlike today's record this holds nothing that happened later, so it is safe to train on. A
     change at that very moment counts. Applications without an id or a time are left out.
     """
-    tables = read_tables(spark, data_dir, [BUREAU, BUREAU_CHANGES, APPLICATION_FEED], keep_nan=True)
+    tables = read_tables(spark, data_dir, [BUREAU, BUREAU_CHANGES, APPLICATION_FEED])
     bureau, changes, feed = tables.values()
     submissions = feed.selectExpr("event_id", APPLICANT, "submitted_at AS moment").dropna()
     movements = _movements(bureau, changes, APPLICANT, "changed_at").dropna(subset=APPLICANT)
@@ -61,6 +61,6 @@ def daily_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The row without a day holds the figures of the export.
     """
-    bureau, changes = read_tables(spark, data_dir, [BUREAU, BUREAU_CHANGES], keep_nan=True).values()
+    bureau, changes = read_tables(spark, data_dir, [BUREAU, BUREAU_CHANGES]).values()
     movements = _movements(bureau, changes, "credit_type", utc_date("changed_at"))
     return _running_totals(movements, "credit_type", ["moment"]).withColumnRenamed("moment", "day")

@@ -24,7 +24,7 @@ def dq_suite(
     """The missing-value, category and outlier checks on all four tables, as one report."""
     rules = read_category_rules(spark, data_dir)
     return stack_reports(
-        read_tables(spark, data_dir, keep_nan=True),
+        read_tables(spark, data_dir),
         lambda name, df: quality.quality_findings(df, rules[name], threshold_pct, multiplier),
     )
 
@@ -33,7 +33,7 @@ def missing_report(
     spark: SparkSession, data_dir: str, threshold_pct: float = HIGH_MISSING_PCT
 ) -> DataFrame:
     """How many values are missing in each source column that lacks any."""
-    tables = read_tables(spark, data_dir, keep_nan=True)
+    tables = read_tables(spark, data_dir)
     return stack_reports(tables, lambda _, df: quality.check_missing(df, threshold_pct))
 
 
@@ -55,7 +55,7 @@ def top_missing(spark: SparkSession, data_dir: str, n_columns: int = 10) -> Data
 
 def missing_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which training columns go missing together, and how often each pattern defaults."""
-    train = read_table(spark, data_dir, TRAIN, keep_nan=True)
+    train = read_table(spark, data_dir, TRAIN)
     missing = quality.missing_conditions(train, exclude=[APPLICANT, LABEL])
     # Rows are grouped by one bit per column; only the patterns are spelled out.
     words, is_set = defaultdict(list), {}
@@ -83,26 +83,26 @@ def missing_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
 def invalid_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many values break the allowed list of each category column."""
     rules = read_category_rules(spark, data_dir)
-    tables = read_tables(spark, data_dir, keep_nan=True)
+    tables = read_tables(spark, data_dir)
     return stack_reports(tables, lambda name, df: quality.check_categories(df, rules[name]))
 
 
 def invalid_category_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every value that breaks an allowed list, with its frequency and its first row."""
     rules = read_category_rules(spark, data_dir)
-    tables = read_tables(spark, data_dir, keep_nan=True)
+    tables = read_tables(spark, data_dir)
     return stack_reports(tables, lambda name, df: quality.invalid_values(df, rules[name]))
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """An exact profile of every source column."""
-    tables = read_tables(spark, data_dir, keep_nan=True)
+    tables = read_tables(spark, data_dir)
     return stack_reports(tables, lambda _, df: profile.exact_profile(df))
 
 
 def approx_distinct_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct values per source column, to spot constant columns and broken keys."""
-    tables = read_tables(spark, data_dir, keep_nan=True)
+    tables = read_tables(spark, data_dir)
     return stack_reports(tables, lambda _, df: profile.approximate_cardinality(df))
 
 

@@ -27,7 +27,7 @@ class Release:
     zone: str
 
     def tables(self, spark: SparkSession) -> dict[str, DataFrame]:
-        staged = read_tables(spark, self.zone, keep_nan=True)
+        staged = read_tables(spark, self.zone)
         return {table: df.drop(ROW_ID) for table, df in staged.items()}
 
 

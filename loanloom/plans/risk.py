@@ -44,12 +44,12 @@ def default_rates(labelled: DataFrame, keys: Sequence[str], /, **more: str) -> D
 
 
 def _labelled_applicants(spark: SparkSession, data_dir: str) -> DataFrame:
-    train = read_table(spark, data_dir, TRAIN, keep_nan=True)
+    train = read_table(spark, data_dir, TRAIN)
     return fill_gender(first_applications(train).where(IS_LABELLED))
 
 
 def _cleaned_train(spark: SparkSession, data_dir: str) -> DataFrame:
-    train = read_table(spark, data_dir, TRAIN, keep_nan=True)
+    train = read_table(spark, data_dir, TRAIN)
     return clean_applications(train, fit_amount_caps(train))
 
 
@@ -130,7 +130,7 @@ def train_test_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ``psi`` is the population stability index over the training deciles, or over the categories.
     """
-    tables = read_tables(spark, data_dir, recipe.APPLICATION_TABLES, keep_nan=True)
+    tables = read_tables(spark, data_dir, recipe.APPLICATION_TABLES)
     train, test = tables[TRAIN], tables[TEST]
     numbers = numeric_columns(train, exclude=[APPLICANT, LABEL])
     cuts, n_train, n_test = together(

@@ -12,9 +12,9 @@ from collections.abc import Callable, Iterable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from loanloom.functions.sql import name_list, quoted
+from loanloom.functions.sql import literal, name_list, quoted
 from loanloom.functions.times import MICROS_PER_DAY, period_number
-from loanloom.operators.frames import empty_table, with_columns
+from loanloom.operators.frames import aggregate, empty_table, with_columns
 from loanloom.sources.files import DocumentLog, child, list_names
 
 # (rows, keys) -> one row per key
@@ -80,6 +80,17 @@ class StoredTable:
         """All rows, or those of some partitions."""
         return self._read(self._manifest, partitions)
 
+    def read_near(self, rows: DataFrame, key: str) -> DataFrame:
+        """The stored rows in the partitions of ``rows`` and within their range of an integer key.
+
+        Ids tend to rise, so the range lets the scan skip nearly all older row groups.
+        """
+        spans = aggregate(self._placed(rows), [_PART], lo=f"min({key})", hi=f"max({key})").collect()
+        lowest = min((span.lo for span in spans), default=0)
+        highest = max((span.hi for span in spans), default=0)
+        touched = self.read(span[_PART] for span in spans)
+        return touched.where(f"{key} BETWEEN {literal(lowest)} AND {literal(highest)}")
+
     def read_version(self, version: int) -> DataFrame:
         """All rows as they were after an earlier commit, counted from 0."""
         return self._read(self._versions.get(version), None)

@@ -55,7 +55,7 @@ def stream_default_scores(
     """Score new applications with the model in ``work_dir``, trained first if there is none."""
     folder = work_folder(spark, work_dir, "score-stream")
     model = Scorecard.load(spark, child(folder, MODEL)) or train_and_save(
-        read_table(spark, data_dir, TRAIN, keep_nan=True), MAIN_FEATURES, folder
+        read_table(spark, data_dir, TRAIN), MAIN_FEATURES, folder
     )
     scores = model.score(read_feed(spark, data_dir, APPLICATION_FEED, pace))
     stored = _append_each_once(scores.selectExpr(*_MESSAGE, "probability"), folder, pace)
