@@ -10,6 +10,8 @@ MAIN_FEATURES = {name: name for name in recipe.MAIN_RISK_COLUMNS}
 # A name's part before any colon is the column that the feature describes.
 APPLICATION_FEATURES = {
     **MAIN_FEATURES,
+    # One stray value would flatten the scale of all the others.
+    **{score: f"least(1, greatest(0, {score}))" for score in recipe.EXTERNAL_SCORES},
     # Cleaning has turned a missing score into 0, which would read as the worst possible score.
     **{f"{score}:missing": f"int({score} = 0)" for score in recipe.EXTERNAL_SCORES},
     "days_employed:unemployed": "flag_unemployed",

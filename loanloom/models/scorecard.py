@@ -22,8 +22,6 @@ Features = Mapping[str, str]
 
 # Fitting minimises the mean log loss plus this times the sum of the squared weights.
 L2_PENALTY = 0.005
-# Every iteration is a scan. This leaves the weights right to about three places.
-_TOLERANCE = 1e-4
 
 
 @dataclass(frozen=True)
@@ -79,9 +77,16 @@ def standardised_vector(features: Features, scales: Mapping[str, Scale]) -> Colu
 
 
 def fit_scorecard(
-    applicants: DataFrame, caps: Caps, features: Features, penalty: float = L2_PENALTY
+    applicants: DataFrame,
+    caps: Caps,
+    features: Features,
+    penalty: float = L2_PENALTY,
+    tolerance: float = 1e-6,
 ) -> Scorecard:
-    """Fit on the labelled rows of a table of uncleaned applications, one per applicant."""
+    """Fit on the labelled rows of a table of uncleaned applications, one per applicant.
+
+    Every iteration is a scan, so a looser ``tolerance`` pays where the exact weights do not matter.
+    """
     cleaned = clean_application_values(applicants.where(IS_LABELLED), caps)
     inputs = {f"x{i}": f"double({text})" for i, text in enumerate(features.values())}
     training = materialize(with_columns(cleaned, **inputs).selectExpr(LABEL, *inputs))
@@ -90,7 +95,7 @@ def fit_scorecard(
     if LABEL not in scales or not scales[LABEL].varies:
         return Scorecard(caps, [], None)
     # Spark's penalty is regParam / 2 times the sum of the squared weights.
-    learner = LogisticRegression(labelCol=LABEL, regParam=2 * penalty, tol=_TOLERANCE)
+    learner = LogisticRegression(labelCol=LABEL, regParam=2 * penalty, tol=tolerance)
     model = learner.fit(training.select(LABEL, standardised_vector(columns, scales)))
     terms = [
         Term(feature, text, scales[name], float(weight))

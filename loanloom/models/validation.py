@@ -60,7 +60,8 @@ def default_model_validation(
 
     def score_fold(fold: int) -> DataFrame:
         others = applicants.where(f"fold <> {fold}")
-        model = fit_scorecard(others, fit_amount_caps(others), CREDIT_RECORD_FEATURES)
+        caps = fit_amount_caps(others)
+        model = fit_scorecard(others, caps, CREDIT_RECORD_FEATURES, tolerance=1e-4)
         scored = model.score(applicants.where(f"fold = {fold}"))
         return scored.selectExpr(APPLICANT, LABEL, "fold", "probability")
 

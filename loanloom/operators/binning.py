@@ -12,10 +12,6 @@ DecileCuts = Mapping[str, list[float]]
 _N_CUTS = 9
 
 
-def _cut_positions(n_values: int) -> list[int]:
-    return [(tenths * n_values - 1) // 10 for tenths in range(1, _N_CUTS + 1)]
-
-
 def decile_cuts(df: DataFrame, columns: Sequence[str]) -> DecileCuts:
     """Nine cuts per column; a number lies above the k-th if k tenths of the values are below it.
 
@@ -23,8 +19,10 @@ def decile_cuts(df: DataFrame, columns: Sequence[str]) -> DecileCuts:
     number exceeds.
     """
     cuts = {name: [float("inf")] * _N_CUTS for name in columns}
-    for name, found in order_statistics(df, columns, _cut_positions).items():
-        cuts[name] = [found.at[position] for position in _cut_positions(found.n_values)]
+    tenths = range(1, _N_CUTS + 1)
+    for name, found in order_statistics(df, columns, [k / 10 for k in tenths]).items():
+        # The last value of the k-th tenth is always one of the two next to that decile.
+        cuts[name] = [found.at[(k * found.n_values - 1) // 10] for k in tenths]
     return cuts
 
 

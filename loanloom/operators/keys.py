@@ -24,15 +24,15 @@ def check_primary_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def check_foreign_key(child: DataFrame, parent: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row that counts the child rows whose non-null reference is in no parent row.
+    """One row that counts the child rows whose non-null key is in no parent row.
 
     Both sides are reduced to one row per key before they meet, so hot keys cost nothing extra.
     """
-    references = aggregate(child, keys, _rows="count(*)")
+    children = aggregate(child, keys, _rows="count(*)")
     parents = with_columns(parent.selectExpr(*map(quoted, keys)).distinct(), _found="TRUE")
     is_orphan = f"_found IS NULL AND NOT {any_null(keys)}"
     return aggregate(
-        references.join(parents, list(keys), "left"),
+        children.join(parents, list(keys), "left"),
         [],
         child_rows="coalesce(sum(_rows), 0)",
         null_key_rows=f"coalesce(sum(_rows) FILTER (WHERE {any_null(keys)}), 0)",

@@ -2,8 +2,8 @@
 
 Spark's ``percentile`` gathers every distinct value of a column in one task. Here the executors
 build a histogram instead, and each further scan zooms in on the buckets that hold a wanted
-position. Only bucket counts are collected, and their number does not depend on the row count.
-Two scans settle millions of rows and three or four settle trillions, for all columns at once.
+position. Only those buckets are collected: at most two rows per column and quantile. Two scans
+typically settle millions of rows and three settle billions, for all columns at once.
 """
 
 import math
@@ -11,12 +11,11 @@ from collections import defaultdict
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 
-import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from loanloom.functions.columns import present
 from loanloom.functions.sql import literal
-from loanloom.operators.frames import aggregate, by_slot, melt_numbers
+from loanloom.operators.frames import aggregate, by_slot, melt_numbers, with_columns
 
 # The first scan cuts every doubling of magnitude into 64 buckets. Doubles span 2,100 doublings,
 # which bounds the histogram; the offset keeps the signs apart, and zero gets the null bucket.
@@ -44,7 +43,7 @@ class Quantiles:
 
 @dataclass(frozen=True)
 class _Range:
-    """The values of a column from ``low`` to ``high``, among which lie the wanted positions."""
+    """A column's values from ``low`` to ``high``; ``wanted`` counts from the first of them."""
 
     column: str
     low: float
@@ -54,46 +53,20 @@ class _Range:
     wanted: list[int]
 
 
-@dataclass(frozen=True)
-class _Histogram:
-    """Non-empty buckets in ascending order, each with its lowest and highest value."""
-
-    lows: np.ndarray
-    highs: np.ndarray
-    counts: np.ndarray
-
-    def locate(
-        self, column: str, first_position: int, wanted: Iterable[int]
-    ) -> tuple[dict[int, float], list[_Range]]:
-        """The values that the bucket edges give away, and the buckets that need another scan."""
-        ends = first_position + np.cumsum(self.counts)
-        starts = ends - self.counts
-        found, pending = {}, defaultdict(list)
-        for position in wanted:
-            i = int(np.searchsorted(ends, position, side="right"))
-            if position == starts[i] or self.lows[i] == self.highs[i]:
-                found[position] = float(self.lows[i])
-            elif position == ends[i] - 1:
-                found[position] = float(self.highs[i])
-            else:
-                pending[i].append(position)
-        return found, [
-            _Range(column, self.lows[i], self.highs[i], starts[i], self.counts[i], positions)
-            for i, positions in pending.items()
-        ]
-
-
-def _histograms(values: DataFrame, group: str, bucket: str) -> dict[int, _Histogram]:
-    bucketed = values.selectExpr(f"{group} AS grp", f"{bucket} AS bucket", "value")
-    counted = aggregate(bucketed, ["grp", "bucket"], lo="min(value)", hi="max(value)", n="count(*)")
-    table = counted.toArrow().sort_by([("grp", "ascending"), ("lo", "ascending")])
-    groups, starts = np.unique(table["grp"].to_numpy(), return_index=True)
-    parts = (np.split(table[name].to_numpy(), starts[1:]) for name in ("lo", "hi", "n"))
-    return {int(number): _Histogram(*arrays) for number, *arrays in zip(groups, *parts)}
+def _wanted_buckets(values: DataFrame, group: str, bucket: str, wanted: str) -> list[Row]:
+    """Build a histogram per group, and fetch the buckets that hold one of the wanted positions."""
+    bucketed = values.selectExpr(f"{group} AS slot", f"{bucket} AS bucket", "value")
+    histogram = with_columns(
+        aggregate(bucketed, ["slot", "bucket"], low="min(value)", high="max(value)", n="count(*)"),
+        before="sum(n) OVER (PARTITION BY slot ORDER BY low) - n",
+        total="sum(n) OVER (PARTITION BY slot)",
+    )
+    offsets = f"filter(transform({wanted}, p -> p - before), p -> p >= 0 AND p < n)"
+    return with_columns(histogram, offsets=offsets).where("size(offsets) > 0").collect()
 
 
-def _zoom(df: DataFrame, ranges: list[_Range]) -> dict[int, _Histogram]:
-    """Histograms of equal-width buckets inside the ranges; a small range is counted by value."""
+def _zoom(df: DataFrame, ranges: list[_Range]) -> list[Row]:
+    """Cut the ranges into buckets of equal width; a small range is counted value by value."""
     n_buckets = max(_MIN_BUCKETS_PER_RANGE, ZOOM_BUCKETS // len(ranges))
     by_column = defaultdict(list)
     for number, span in enumerate(ranges):
@@ -107,33 +80,44 @@ def _zoom(df: DataFrame, ranges: list[_Range]) -> dict[int, _Histogram]:
         .selectExpr("value", f"inline({own_ranges})")
         .where("value >= low AND value <= high")
     )
-    return _histograms(inside, "number", "IF(width = 0, value, floor((value - low) / width))")
+    bucket = "IF(width = 0, value, floor((value - low) / width))"
+    wanted = by_slot([span.wanted for span in ranges], "ARRAY<BIGINT>")
+    return _wanted_buckets(inside, "number", bucket, wanted)
 
 
 def order_statistics(
-    df: DataFrame, columns: Iterable[str], positions: Callable[[int], Iterable[int]]
+    df: DataFrame, columns: Iterable[str], probabilities: Sequence[float]
 ) -> dict[str, OrderStatistics]:
-    """The sorted values of each column at ``positions(n_values)``, ignoring null and NaN.
+    """Each column's sorted values at the :func:`neighbours` of some quantiles.
 
-    Absent columns and columns without values are left out. ``df`` is scanned more than once.
+    Null and NaN are ignored; absent or empty columns are left out. ``df`` is scanned repeatedly.
     """
     columns = present(df, columns)
-    if not columns:
-        return {}
-    values = melt_numbers(df, columns).where("value IS NOT NULL")
     result, ranges = {}, []
-    for slot, histogram in _histograms(values, "slot", _COARSE_BUCKET).items():
-        n_values = int(histogram.counts.sum())
-        found, narrower = histogram.locate(columns[slot], 0, set(positions(n_values)))
-        result[columns[slot]] = OrderStatistics(n_values, found)
-        ranges += narrower
+
+    def settle(column: str, first_position: int, bucket: Row) -> None:
+        """Note the values that the bucket's edges give away, and queue it if others are wanted."""
+        inner = []
+        for offset in bucket.offsets:
+            if offset in (0, bucket.n - 1) or bucket.low == bucket.high:
+                result[column].at[first_position + offset] = bucket.high if offset else bucket.low
+            else:
+                inner.append(offset)
+        if inner:
+            ranges.append(_Range(column, bucket.low, bucket.high, first_position, bucket.n, inner))
+
+    values = melt_numbers(df, columns).where("value IS NOT NULL")
+    places = [f"{literal(float(probability))} * (total - 1)" for probability in probabilities]
+    wanted = ", ".join(f"floor({place}), ceil({place})" for place in places)
+    coarse = _wanted_buckets(values, "slot", _COARSE_BUCKET, f"array({wanted})")
+    for bucket in sorted(coarse, key=lambda row: row.slot):
+        result.setdefault(columns[bucket.slot], OrderStatistics(bucket.total))
+        settle(columns[bucket.slot], bucket.before, bucket)
     while ranges:
         scanned, ranges = ranges, []
-        for number, histogram in _zoom(df, scanned).items():
-            span = scanned[number]
-            found, narrower = histogram.locate(span.column, span.first_position, span.wanted)
-            result[span.column].at.update(found)
-            ranges += narrower
+        for bucket in _zoom(df, scanned):
+            span = scanned[bucket.slot]
+            settle(span.column, span.first_position + bucket.before, bucket)
     return result
 
 
@@ -154,7 +138,7 @@ def exact_quantiles(
     df: DataFrame, columns: Iterable[str], probabilities: Sequence[float]
 ) -> dict[str, Quantiles]:
     """Exact, linearly interpolated quantiles of each column that has a value."""
-    statistics = order_statistics(df, columns, lambda n: neighbours(probabilities, n))
+    statistics = order_statistics(df, columns, probabilities)
     return {
         name: Quantiles(s.n_values, tuple(interpolate(s.at, p, s.n_values) for p in probabilities))
         for name, s in statistics.items()

@@ -95,6 +95,7 @@ def frequent_keys(df: DataFrame, column: str, min_share: float) -> DataFrame:
     is_candidate = is_in("key_value", candidates)
     pooled = with_columns(values, key_value=f"IF({is_candidate}, key_value, NULL)")
     counts = aggregate(pooled, ["key_value"], n_rows="count(*)")
+    # At most 2 / min_share candidates, and one row for all other keys.
     total = aggregate(counts, [], n_values="sum(n_rows)", found="collect_list(struct(*))")
     return total.selectExpr("inline(found)", "n_values").where(
         f"key_value IS NOT NULL AND n_rows >= {min_share} * n_values"

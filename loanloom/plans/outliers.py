@@ -33,7 +33,7 @@ def iqr_outlier_counts(
 
 
 def outlier_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The single amounts that lie beyond their fences, for someone to review."""
+    """The single amounts that lie beyond their fences, for someone to look into."""
 
     def report(_: str, df: DataFrame) -> DataFrame:
         fences = outliers.fit_fences(df, _amounts(df))

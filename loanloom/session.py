@@ -23,6 +23,8 @@ _SETTINGS = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # A refresh alone generates more classes than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "1000",
+    # A million monthly statuses take 3 MB, which by default is too small a file to be split.
+    "spark.sql.files.openCostInBytes": "512k",
 }
 
 

@@ -108,6 +108,15 @@ def test_scores_are_calibrated_and_beat_the_best_bought_score(spark, sample_dir)
     assert auc(labelled.target, labelled.probability) > auc(labelled.target, -labelled.ext_score_2)
 
 
+def test_one_absurd_bought_score_does_not_spoil_the_model(spark, sample_dir, tmp_path):
+    train = rows_of(sample_dir, recipe.TRAIN)
+    train[0] |= dict.fromkeys(recipe.EXTERNAL_SCORES, 1e9)
+    folder = write_tables(tmp_path, sample_dir, application_train=train, application_test=[])
+    scores = scoring.default_scores(spark, folder).where(recipe.IS_LABELLED).toPandas()
+    both = with_bought_score(scores, folder)
+    assert auc(both.target, both.probability) > auc(both.target, -both.ext_score_2) + 0.03
+
+
 def test_ids_and_unlabelled_rows_never_move_a_score(spark, tiny_dir, tmp_path):
     train = rows_of(tiny_dir, recipe.TRAIN)
     twins = [row | {"sk_id_curr": -row["row_id"]} for row in train]

@@ -42,10 +42,16 @@ def test_quantiles_are_exact_however_many_scans_they_take(spark, monkeypatch, zo
 def test_order_statistics_sort_any_doubles(spark, values):
     df = spark.createDataFrame(pa.table({"x": pa.array(values, pa.float64())}))
     expected = sorted(value for value in values if value is not None and value == value)
-    found = quantiles.order_statistics(df, ["x"], range)
+    found = quantiles.order_statistics(df, ["x"], np.linspace(0, 1, 41))
     assert (found["x"].at if found else {}) == dict(enumerate(expected))
 
 
+@settings(database=None)
+@given(st.integers(1, 10**14), st.integers(1, 9))
+def test_the_last_value_of_a_tenth_lies_next_to_its_decile(n_values, k):
+    assert (k * n_values - 1) // 10 in quantiles.neighbours([k / 10], n_values)
+
+
 def peel(values):
     remaining, n_steps = np.array(values), 0
     while True:
