@@ -17,7 +17,6 @@ from loanloom.plans import refresh
 from loanloom.plans.loads import audit_and_load
 from loanloom.plans.releases import publish_refresh
 from loanloom.session import build_session
-from loanloom.sources.files import child
 from loanloom.sources.jdbc import JdbcWarehouse, PacedJdbcWarehouse
 from loanloom.sources.scratch import work_folder
 from loanloom.sources.warehouse import CatalogWarehouse, Warehouse
@@ -39,7 +38,7 @@ def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
     properties = json.loads(args.jdbc_properties.read_text()) if args.jdbc_properties else {}
     if args.pause is None:
         return JdbcWarehouse(spark, args.jdbc_url, properties, args.batch_size)
-    folder = child(work_folder(spark, getattr(args, "staging", None), "staging"), "paced")
+    folder = work_folder(spark, getattr(args, "staging", None), "paced-load")
     return PacedJdbcWarehouse(spark, args.jdbc_url, folder, properties, args.batch_size, args.pause)
 
 

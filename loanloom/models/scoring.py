@@ -20,9 +20,9 @@ MODEL = "model"
 SCORES_TABLE = "default_scores"
 
 
-def train_and_save(train: DataFrame, features: Features, folder: str) -> Scorecard:
+def train_and_save(train: DataFrame, features: Features, model_dir: str) -> Scorecard:
     """Fit caps and model on the raw training table, save them, and return them as reloaded."""
-    spark, model_dir = train.sparkSession, child(folder, MODEL)
+    spark = train.sparkSession
     model = fit_scorecard(first_applications(train), fit_amount_caps(train), features)
     model.save(spark, model_dir)
     return Scorecard.load(spark, model_dir)
@@ -31,7 +31,7 @@ def train_and_save(train: DataFrame, features: Features, folder: str) -> Scoreca
 def default_model_fit(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Fit and save a readable logistic model; lists the weight of each standardised feature."""
     train = read_table(spark, data_dir, TRAIN)
-    model = train_and_save(train, MAIN_FEATURES, work_folder(spark, work_dir, "model"))
+    model = train_and_save(train, MAIN_FEATURES, work_folder(spark, work_dir, MODEL))
     rows = [(t.feature, t.scale.mean, t.scale.std_dev, t.weight) for t in model.terms]
     if model.intercept is not None:
         rows.append(("intercept", None, None, model.intercept))
@@ -41,7 +41,7 @@ def default_model_fit(spark: SparkSession, data_dir: str, work_dir: str | None =
 
 def _fit_and_score(spark: SparkSession, data_dir: str, folder: str) -> tuple[Scorecard, DataFrame]:
     tables = read_tables(spark, data_dir, recipe.APPLICATION_TABLES)
-    model = train_and_save(tables[TRAIN], APPLICATION_FEATURES, folder)
+    model = train_and_save(tables[TRAIN], APPLICATION_FEATURES, child(folder, MODEL))
     return model, model.score(stack_reports(tables, lambda _, df: first_applications(df)))
 
 

@@ -27,6 +27,7 @@ from loanloom.sources.scratch import materialize, work_folder
 
 BEST_MODEL = "best_model"
 
+_FOLDER = "model-search"
 _REPORT_SCHEMA = (
     "family STRING, settings STRING, n_folds BIGINT,"
     " mean_auc DOUBLE, mean_log_loss DOUBLE, is_best BOOLEAN"
@@ -65,8 +66,9 @@ def _predict(model: PipelineModel, vectors: DataFrame) -> DataFrame:
     return scored.drop("features", "rawPrediction", "prediction")
 
 
-def score_with_best(applicants: DataFrame, folder: str) -> DataFrame:
+def score_with_best(applicants: DataFrame, work_dir: str) -> DataFrame:
     """Add ``probability`` to applicants with their credit record, by the model a search kept."""
+    folder = child(work_dir, _FOLDER)
     model = PipelineModel.load(child(folder, BEST_MODEL))
     return _predict(model, _vectors(applicants, load_caps(applicants.sparkSession, folder)))
 
@@ -115,7 +117,7 @@ def default_model_search(
     ).collect()
     best = min(results, key=lambda row: (row.log_loss, row.candidate))
 
-    folder = work_folder(spark, work_dir, "model-search")
+    folder = work_folder(spark, work_dir, _FOLDER)
     store_caps(applicants, folder)
     winner = candidates[best.candidate].fit(_vectors(applicants, load_caps(spark, folder)))
     winner.write().overwrite().save(child(folder, BEST_MODEL))

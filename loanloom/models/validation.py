@@ -55,7 +55,7 @@ def default_model_validation(
 
     The ranking quality and log loss of each fold are logged and stored next to the scores.
     """
-    folder = work_folder(spark, work_dir, "validation")
+    folder = work_folder(spark, work_dir, "cross-validation")
     applicants = applicants_in_folds(spark, data_dir, n_folds)
 
     def score_fold(fold: int) -> DataFrame:

@@ -49,8 +49,9 @@ def load_caps(spark: SparkSession, folder: str) -> Caps:
     return {row.column_name: row.cap for row in stored.collect()}
 
 
-def stored_caps(spark: SparkSession, data_dir: str, folder: str) -> Caps:
-    """The caps in ``folder``, fitted and stored first if this is the first run."""
+def stored_caps(spark: SparkSession, data_dir: str, work_dir: str | None) -> Caps:
+    """The caps that the jobs in ``work_dir`` share, fitted and stored first if there are none."""
+    folder = work_folder(spark, work_dir, "caps")
     if not is_written(spark, folder, CAPS_TABLE):
         store_caps(read_table(spark, data_dir, TRAIN), folder)
     return load_caps(spark, folder)
@@ -143,7 +144,7 @@ def clean_application_train(
     train = read_table(spark, data_dir, TRAIN)
     cleaned, caps = fit_and_clean(TRAIN, train, train)
     if work_dir:
-        write_table(describe_caps(train, caps), work_dir, CAPS_TABLE)
+        write_table(describe_caps(train, caps), work_folder(spark, work_dir, "caps"), CAPS_TABLE)
     return cleaned
 
 

@@ -6,7 +6,6 @@ from loanloom import recipe
 from loanloom.operators import cleaning as rules
 from loanloom.plans import cleaning
 from loanloom.recipe import BALANCE_UPDATES, LABEL, TEST, TRAIN
-from loanloom.sources.scratch import work_folder
 from loanloom.sources.tables import read_table
 
 
@@ -33,7 +32,7 @@ def cap_at_quantile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def apply_fitted_caps(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """The test table with its amounts capped by the stored training caps."""
-    caps = cleaning.stored_caps(spark, data_dir, work_folder(spark, work_dir, "caps"))
+    caps = cleaning.stored_caps(spark, data_dir, work_dir)
     return rules.apply_caps(read_table(spark, data_dir, TEST), caps)
 
 

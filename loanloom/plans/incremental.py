@@ -51,7 +51,7 @@ def application_incremental_load(
     """
     folder = work_folder(spark, work_dir, "applications")
     test, feed = read_tables(spark, data_dir, [TEST, recipe.APPLICATION_FEED]).values()
-    caps = stored_caps(spark, data_dir, folder)
+    caps = stored_caps(spark, data_dir, work_dir)
     table = StoredTable(spark, child(folder, TARGET), by_hash(spark, [APPLICANT]))
 
     def cleaned(applications: DataFrame) -> DataFrame:

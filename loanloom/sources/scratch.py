@@ -30,9 +30,12 @@ def _shared_folder(spark: SparkSession) -> str:
 
 
 def work_folder(spark: SparkSession, work_dir: str | None, purpose: str) -> str:
-    """Where a job keeps its output: ``work_dir`` if given, else a new shared folder."""
+    """Where a job keeps its output: ``<work_dir>/<purpose>``, or else a new shared folder.
+
+    Jobs can therefore share a ``work_dir``, and with it their caps and model, without colliding.
+    """
     if work_dir:
-        return str(work_dir)
+        return child(work_dir, purpose)
     return child(_shared_folder(spark), f"{purpose}-{uuid.uuid4().hex}")
 
 

@@ -44,7 +44,7 @@ def stream_clean_applications(
 ) -> DataFrame:
     """Clean new applications with the training caps, which are kept across restarts."""
     folder = work_folder(spark, work_dir, "clean-stream")
-    caps = stored_caps(spark, data_dir, folder)
+    caps = stored_caps(spark, data_dir, work_dir)
     feed = read_feed(spark, data_dir, APPLICATION_FEED, pace)
     return _append_each_once(clean_application_values(feed, caps), folder, pace)
 
@@ -54,8 +54,9 @@ def stream_default_scores(
 ) -> DataFrame:
     """Score new applications with the model in ``work_dir``, trained first if there is none."""
     folder = work_folder(spark, work_dir, "score-stream")
-    model = Scorecard.load(spark, child(folder, MODEL)) or train_and_save(
-        read_table(spark, data_dir, TRAIN), MAIN_FEATURES, folder
+    model_dir = work_folder(spark, work_dir, MODEL)
+    model = Scorecard.load(spark, model_dir) or train_and_save(
+        read_table(spark, data_dir, TRAIN), MAIN_FEATURES, model_dir
     )
     scores = model.score(read_feed(spark, data_dir, APPLICATION_FEED, pace))
     stored = _append_each_once(scores.selectExpr(*_MESSAGE, "probability"), folder, pace)

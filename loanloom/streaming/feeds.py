@@ -7,7 +7,8 @@ reads only the partitions that it touches.
 
 Spark replays the last increment after a stop, and a stored table ignores an increment that it
 already holds. A job that is run again with the same ``work_dir`` therefore goes on where it was,
-without losing or doubling a row.
+without losing or doubling a row. Its checkpoint and its tables belong together: to start afresh,
+take a new ``work_dir``.
 """
 
 from collections.abc import Callable

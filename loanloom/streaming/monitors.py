@@ -99,7 +99,7 @@ def stream_cap_monitor(
 ) -> DataFrame:
     """Per day and amount, the values above the stored cap and a sketched 99th percentile."""
     folder = work_folder(spark, work_dir, "cap-stream")
-    caps = stored_caps(spark, data_dir, folder)
+    caps = stored_caps(spark, data_dir, work_dir)
     feed = read_feed(spark, data_dir, recipe.APPLICATION_FEED, pace).selectExpr(
         "event_id", "received_at", "submitted_at", *recipe.CAPPED_AMOUNTS
     )

@@ -87,7 +87,7 @@ def test_dropped_duplicates_are_reported(spark, tiny_dir, caplog):
 
 def test_stored_caps_are_not_fitted_again(spark, tiny_dir, sample_dir, tmp_path):
     cleaning.clean_application_train(spark, tiny_dir, str(tmp_path))
-    first = cleaning.load_caps(spark, str(tmp_path))
+    first = cleaning.load_caps(spark, f"{tmp_path}/caps")
     assert len(first) == 3
     assert cleaning.stored_caps(spark, sample_dir, str(tmp_path)) == first
 

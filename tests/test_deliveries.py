@@ -69,7 +69,7 @@ def test_odd_headers_and_records(spark, delivered, job, query):
 def test_intake_keeps_every_record_once_however_often_it_runs(spark, delivered, tmp_path):
     for _ in range(2):
         deliveries.csv_intake(spark, delivered, str(tmp_path / "work"))
-    stored = spark.read.parquet(str(tmp_path / "work" / deliveries.INTAKE_RECORDS))
+    stored = spark.read.parquet(str(tmp_path / "work" / "intake" / deliveries.INTAKE_RECORDS))
     assert stored.count() == sum(map(len, FILES.values()))
     assert stored.where("record_id = 2").first().fields == [" 2.5e1 ", "2.0", None, None]
     assert_rows(
@@ -86,7 +86,7 @@ def test_refresh_prefers_the_earlier_file_and_quarantines_the_rest(spark, delive
         loaded.select("record_id", "sk_id_curr", "target", "amt_credit"),
         [(8, 1, None, 0.0), (2, 2, None, 24.85), (3, 0, None, 0.0), (15, 1, None, 24.85)],
     )
-    rejected = spark.read.parquet(f"{work}/rejected_records.parquet")
+    rejected = spark.read.parquet(f"{work}/deliveries/rejected_records.parquet")
     assert_rows(
         rejected.groupBy("file_id", "reason").count(),
         [

@@ -59,7 +59,7 @@ def changed_credits(tiny_dir, tmp_path):
 def test_a_late_older_update_does_not_revive_a_deleted_credit(spark, changed_credits, tmp_path):
     merged = incremental.bureau_upsert(spark, changed_credits, str(tmp_path), n_increments=4)
     assert_rows(merged.select("sk_id_bureau", "days_overdue", "change_id"), [(2, 0, 4), (3, 30, 6)])
-    quarantine = StoredTable(spark, str(Path(tmp_path, incremental.QUARANTINE)))
+    quarantine = StoredTable(spark, str(Path(tmp_path, "credits", incremental.QUARANTINE)))
     assert_rows(quarantine.read().select("change_id"), [(7,), (8,)])
 
 

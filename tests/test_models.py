@@ -152,7 +152,7 @@ def test_out_of_fold_scores_hold_up_and_ignore_their_own_labels(spark, sample_di
     assert scores.probability.mean() == pytest.approx(scores.target.mean(), abs=0.01)
     both = with_bought_score(scores, sample_dir)
     assert auc(both.target, both.probability) > auc(both.target, -both.ext_score_2)
-    for row in spark.read.parquet(f"{tmp_path}/fold_metrics.parquet").collect():
+    for row in spark.read.parquet(f"{tmp_path}/cross-validation/fold_metrics.parquet").collect():
         fold = scores[scores.fold == row.fold]
         assert row.auc == pytest.approx(auc(fold.target, fold.probability))
         of_outcome = abs(1 - fold.target - fold.probability)

@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 
 from loanloom import recipe
 from loanloom.plans.cleaning_sql import FIT_QUANTILE_CAPS
+from loanloom.plans.incremental import application_incremental_load
 from loanloom.sources.files import DocumentLog
 from loanloom.sources.stored_table import StoredTable
 from loanloom.streaming import applications, credit_changes, monitors, statuses
@@ -157,10 +158,16 @@ def test_each_csv_file_is_ingested_once_by_its_own_header(spark, tiny_dir, tmp_p
     after("a", 2, *reordered)
     after("b", 1, "sk_id_bureau,months_balance,status", "7,0.5,c")
     assert_rows(after("a-again", 2, *reordered), [(21, 2, None, -3, "1"), (11, 1, 7, None, "X")])
-    quarantine = StoredTable(spark, str(tmp_path / "work" / "quarantine")).read()
+    quarantine = StoredTable(spark, str(tmp_path / "work/csv-stream/quarantine")).read()
     assert_rows(quarantine.select("record_id", "reason"), [(22, "bad_quoting")])
 
 
+def test_jobs_can_share_a_work_folder(spark, tiny_dir, tmp_path):
+    application_incremental_load(spark, tiny_dir, str(tmp_path))
+    for job, query in STREAMS[:2]:
+        assert_matches_sql(job(spark, tiny_dir, str(tmp_path)), tiny_dir, query)
+
+
 def test_a_stream_can_start_before_anything_has_arrived(spark, tiny_dir, tmp_path):
     inbox, work = tmp_path / "balance_updates.parquet", str(tmp_path / "work")
     inbox.mkdir()
