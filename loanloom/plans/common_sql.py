@@ -17,10 +17,12 @@ MISSING_TOKENS = """('', 'NA', 'N/A', 'n/a', 'NULL', 'null', 'NaN', 'nan', '-NaN
 
 
 def union(queries) -> str:
+    """The rows of all the queries, matched by column name."""
     return "(" + " UNION ALL BY NAME ".join(f"({query})" for query in queries) + ")"
 
 
 def without_nan(table: str) -> str:
+    """The table with NaN as null."""
     return f"""(SELECT IF(typeof(COLUMNS(*)) = 'DOUBLE' AND COLUMNS(*)::VARCHAR LIKE '%nan',
                           NULL, COLUMNS(*)) FROM {table})"""
 
@@ -31,6 +33,7 @@ def through_csv(table: str) -> str:
 
 
 def first_rows(table: str, keys: str) -> str:
+    """The row with the lowest row_id of each key."""
     return f"(FROM {table} QUALIFY row_number() OVER (PARTITION BY {keys} ORDER BY row_id) = 1)"
 
 
@@ -48,6 +51,7 @@ def cells(table: str) -> str:
 
 
 def cells_of(tables: dict[str, str]) -> str:
+    """The :func:`cells` of several tables, under their table_name."""
     return union(f"SELECT '{name}' AS table_name, * FROM {cells(t)}" for name, t in tables.items())
 
 
@@ -60,15 +64,18 @@ def quantile(value: str, probability: float) -> str:
 
 
 def cap(column: str, train: str = "application_train") -> str:
+    """The training table's 99th percentile of a column."""
     return f"(SELECT {quantile(column, 0.99)} FROM {train} WHERE NOT isnan({column}))"
 
 
 def capped(table: str, train: str = "application_train") -> str:
+    """The table with its amounts lowered to the training caps."""
     amounts = (f"IF({c} > {cap(c, train)}, {cap(c, train)}, {c}) AS {c}" for c in AMOUNTS)
     return f"(SELECT * REPLACE ({', '.join(amounts)}) FROM {without_nan(table)})"
 
 
 def zero_filled(table: str) -> str:
+    """The table with missing numbers as 0, the label excepted."""
     return f"""(SELECT IF(typeof(COLUMNS(*)) IN ('BIGINT', 'DOUBLE')
                               AND alias(COLUMNS(*)) <> 'target',
                           coalesce(COLUMNS(*), try(cast_to_type('0', COLUMNS(*)))), COLUMNS(*))
@@ -76,10 +83,12 @@ def zero_filled(table: str) -> str:
 
 
 def all_filled(table: str) -> str:
+    """The table with every missing value as zero."""
     return f"(SELECT coalesce(COLUMNS(*), '0') FROM {without_nan(table)})"
 
 
 def clean_values(table: str, train: str = "application_train") -> str:
+    """The applications after all row-wise cleaning rules."""
     return zero_filled(f"""(
         SELECT * REPLACE (coalesce(code_gender, 'XNA') AS code_gender,
                           IF(days_employed = 365243, 0, days_employed) AS days_employed),
@@ -98,6 +107,7 @@ def clean_tables(source=str) -> dict[str, str]:
 
 
 def column_totals(tables: dict[str, str]) -> str:
+    """Control totals per table and column."""
     return f"""(
         SELECT table_name, column_name, replace(data_type, 'varchar', 'string') AS data_type,
                count(*) AS n_rows, count(*) FILTER (is_null) AS n_null,
@@ -108,6 +118,7 @@ def column_totals(tables: dict[str, str]) -> str:
 
 
 def fences(cell_rows: str) -> str:
+    """Quartiles and outlier fences per table and column of some cells."""
     return f"""(
         SELECT table_name, column_name, count(*) AS n_values,
                {quantile('number', 0.25)} AS q1, {quantile('number', 0.75)} AS q3,

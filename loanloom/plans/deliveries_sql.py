@@ -32,6 +32,7 @@ PARSED = f"""
 
 
 def text_field(name: str) -> str:
+    """A record's field under the column that the SQL expression ``name`` gives."""
     field = f"fields[list_position(names, {name})]"
     return f"IF({field} IN {sql.MISSING_TOKENS}, NULL, {field})"
 
@@ -48,6 +49,7 @@ def _double_field(name: str) -> str:
 
 
 def bigint_field(name: str) -> str:
+    """A record's field under this column, if it is a whole number."""
     text = text_field(f"'{name}'")
     return f"IF({_double_field(name)} % 1 = 0, TRY_CAST({text} AS BIGINT), NULL)"
 

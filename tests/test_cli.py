@@ -28,6 +28,18 @@ def test_refresh_into_a_relational_database(spark, source_dir, tmp_path, capsys)
     assert JdbcWarehouse(spark, url, login).count("bureau_balance") == 6
 
 
+def test_publish_export_and_audit(spark, source_dir, tmp_path, capsys):
+    at = ["--scheduled-at", "2025-09-01T12:00:00Z"]
+    main(["publish", "--source", source_dir, "--releases", f"{tmp_path}/releases", *at])
+    main(["export", "--data", capsys.readouterr().out.strip(), "--target", f"{tmp_path}/csv"])
+    warehouse = ["--database", "audited", "--location", f"{tmp_path}/warehouse"]
+    main(["audit", "--source", f"{tmp_path}/csv", *warehouse])
+    assert "duplicate_keys" in capsys.readouterr().out
+    assert spark.read.parquet(f"{tmp_path}/warehouse/application_train").count() == 4
+    key = spark.sql("SHOW TBLPROPERTIES audited.application_train (primary_key)").first()
+    assert key.value == "sk_id_curr"
+
+
 def test_every_job_is_listed_with_its_purpose(capsys):
     main(["jobs"])
     listed = dict(line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines())

@@ -1,7 +1,9 @@
 """Streams fed in random order, with repeated messages, stops, and crashes between two commits."""
 
 import shutil
+import time
 from collections import defaultdict
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
 
@@ -168,6 +170,26 @@ def test_jobs_can_share_a_work_folder(spark, tiny_dir, tmp_path):
         assert_matches_sql(job(spark, tiny_dir, str(tmp_path)), tiny_dir, query)
 
 
+def test_a_running_stream_picks_up_new_files_until_it_is_stopped(spark, rough_dir, tmp_path):
+    inbox = tmp_path / "balance_updates.parquet"
+    inbox.mkdir()
+    job, pace = statuses.stream_balance_upsert, Pace(every="100 milliseconds")
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(job, spark, str(tmp_path), pace=pace)
+        while not spark.streams.active and not running.done():
+            time.sleep(0.05)
+        (query,) = spark.streams.active
+        try:
+            for part in Path(rough_dir, inbox.name).iterdir():
+                (inbox / part.name).hardlink_to(part)
+                query.processAllAvailable()
+            # The wait can end on a listing that was taken just before the last file appeared.
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    assert_matches_sql(running.result(), rough_dir, expected.STREAM_BALANCE_UPSERT)
+
+
 def test_a_stream_can_start_before_anything_has_arrived(spark, tiny_dir, tmp_path):
     inbox, work = tmp_path / "balance_updates.parquet", str(tmp_path / "work")
     inbox.mkdir()
