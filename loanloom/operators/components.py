@@ -1,42 +1,49 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020).
 
-In each step every node merges into the neighbour with the lowest hash, which shrinks the graph
-by a constant share even along a single long chain. Once the remaining links have been counted
-and fit in one task, that task finishes them.
+In each step every node merges into the neighbour that ranks first, until no link is left. A
+ranking serves two steps, which is what a star of any size needs. The first ranking is by id and
+settles most graphs. The later ones are random, so that even a single long chain shrinks by a
+constant share.
 """
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 
 from loanloom.operators.frames import aggregate
 from loanloom.operators.skew import Lookup
 from loanloom.sources.scratch import materialize
 
-# Under 2 MB of links.
-LINKS_PER_TASK = 100_000
+_STEPS_PER_RANKING = 2
 
 
-def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
+def connected_components(links: DataFrame) -> DataFrame:
     """``node`` and ``component``, its lowest connected node, for a table of pairs of bigint ids.
 
     Nodes that are linked only to themselves are left out.
     """
     links = _distinct_links(links.toDF("a", "b"))
     merges = []
-    for step in count():
-        if links.count() <= links_per_task:
-            break
-        merges.append(Lookup(_lowest_neighbours(links, seed=step), ["node"]))
-        links = _distinct_links(_move_end(_move_end(links, merges[-1]), merges[-1]))
-
-    labels = _finish_in_one_task(links)
+    while not links.isEmpty():
+        merge = Lookup(_first_neighbours(links, len(merges) // _STEPS_PER_RANKING), ["node"])
+        merges.append(merge.table.toDF("node", "component"))
+        links = _distinct_links(_move_end(_move_end(links, merge), merge))
     if not merges:
-        return materialize(labels)
-    for merge in reversed(merges):
-        labels = _relabel(merge.table.toDF("node", "component"), labels)
+        return links.toDF("node", "component")
+
+    labels = merges[-1]
+    for merge in reversed(merges[:-1]):
+        labels = rename_components(merge, labels)
     labels = materialize(labels)
-    return materialize(_relabel(labels, aggregate(labels, ["component"], lowest="min(node)")))
+    if len(merges) <= _STEPS_PER_RANKING:
+        return labels
+    lowest = aggregate(labels, ["component"], lowest="min(node)", _rows="count(*)")
+    return materialize(rename_components(labels, lowest))
+
+
+def rename_components(labels: DataFrame, new_names: DataFrame) -> DataFrame:
+    """Rename the components in ``labels`` by a table that begins with old name and new name."""
+    new_names = new_names.toDF("component", "renamed", *new_names.columns[2:])
+    renamed = Lookup(new_names, ["component"]).attach(labels, spread_by="node")
+    return renamed.selectExpr("node", "coalesce(renamed, component) AS component")
 
 
 def _distinct_links(links: DataFrame) -> DataFrame:
@@ -44,43 +51,16 @@ def _distinct_links(links: DataFrame) -> DataFrame:
     return materialize(proper.distinct())
 
 
-def _lowest_neighbours(links: DataFrame, seed: int) -> DataFrame:
-    lower_end = f"IF(xxhash64({seed}, a) <= xxhash64({seed}, b), a, b)"
-    offers = links.selectExpr("explode(array(a, b)) AS node", f"{lower_end} AS offer")
-    return aggregate(offers, ["node"], target=f"min_by(offer, xxhash64({seed}, offer))")
+def _first_neighbours(links: DataFrame, ranking: int) -> DataFrame:
+    def rank(node: str) -> str:
+        return f"xxhash64({ranking}, {node})" if ranking else node
+
+    first_end = f"IF({rank('a')} <= {rank('b')}, a, b)"
+    offers = links.selectExpr("explode(array(a, b)) AS node", f"{first_end} AS offer")
+    return aggregate(offers, ["node"], target=f"min_by(offer, {rank('offer')})", _rows="count(*)")
 
 
 def _move_end(links: DataFrame, merge: Lookup) -> DataFrame:
     """Replace the first end of each link by the node it merges into, and turn the link around."""
     moved = merge.attach(links.toDF("node", "other"), spread_by="other", how="inner")
-    return moved.selectExpr("other AS a", "target AS b").distinct()
-
-
-def _relabel(labels: DataFrame, new_names: DataFrame) -> DataFrame:
-    """Rename the components in ``labels`` by a table of (old name, new name)."""
-    renamed = Lookup(new_names.toDF("component", "renamed"), ["component"]).attach(labels, "node")
-    return renamed.selectExpr("node", "coalesce(renamed, component) AS component")
-
-
-def _finish_in_one_task(links: DataFrame) -> DataFrame:
-    # Defined here so that it travels with the task and executors need not have this package.
-    def label_nodes(batches):
-        import pyarrow as pa
-
-        parent = {}
-
-        def root(node):
-            while parent.setdefault(node, node) != node:
-                parent[node] = parent[parent[node]]
-                node = parent[node]
-            return node
-
-        for batch in batches:
-            for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
-                lower, higher = sorted((root(a), root(b)))
-                parent[higher] = lower
-        nodes = list(parent)
-        columns = [pa.array(nodes, pa.int64()), pa.array(map(root, nodes), pa.int64())]
-        yield pa.record_batch(columns, names=["node", "component"])
-
-    return links.coalesce(1).mapInArrow(label_nodes, "node BIGINT, component BIGINT")
+    return moved.selectExpr("other AS a", "target AS b")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from loanloom.functions.sql import name_list, quoted
 from loanloom.operators.frames import aggregate, with_columns
-from loanloom.operators.skew import hot_rows_condition
+from loanloom.operators.skew import hot_row_marker
 from loanloom.sources.scratch import materialize
 
 _BLOCK = "_block"
@@ -148,10 +148,19 @@ def ordered_groups(df: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     Without keys the whole table is one group. ``df`` is read more than once, so store it first
     if it is costly to compute.
     """
-    is_hot = hot_rows_condition(df, keys)
-    if is_hot is None:
+    mark = hot_row_marker(df, keys)
+    if mark is None:
         return OrderedGroups(keys, order, df, None)
-    ranges = df.where(is_hot).repartitionByRange(*map(quoted, [*keys, *order]))
+    ordinary, hot = (mark(df).where(side).drop("_hot") for side in ("NOT _hot", "_hot"))
+    return OrderedGroups(keys, order, ordinary, _range_blocks(hot, [*keys, *order]))
+
+
+def ordered_table(df: DataFrame, order: Sequence[str]) -> OrderedGroups:
+    """A table that is known to be large as one group, cut into blocks without counting it."""
+    return OrderedGroups([], order, df.limit(0), _range_blocks(df, order))
+
+
+def _range_blocks(df: DataFrame, order: Sequence[str]) -> DataFrame:
+    ranges = df.repartitionByRange(*map(quoted, order))
     # Range bounds are sampled, so the block numbers must be stored before they are used twice.
-    blocks = materialize(ranges.withColumn(_BLOCK, F.spark_partition_id()))
-    return OrderedGroups(keys, order, df.where(f"NOT {is_hot}"), blocks)
+    return materialize(ranges.withColumn(_BLOCK, F.spark_partition_id()))

@@ -1,6 +1,6 @@
 """Finding hot keys, and joining rows to a lookup table without sending a hot key to one task."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,32 +14,56 @@ from loanloom.sources.scratch import materialize
 # A group with more rows than this is spread over several tasks.
 HOT_GROUP_ROWS_SETTING = "spark.loanloom.hotGroupRows"
 _DEFAULT_HOT_GROUP_ROWS = 100_000
-# Any group beyond the largest thousand holds under a thousandth of the rows, and is simply
-# processed whole. Results never depend on which groups count as hot.
-_MAX_HOT_GROUPS = 1000
+# Up to this many hot groups are listed in the plan; more are kept in a table and joined.
+_LISTED_HOT_GROUPS = 1000
 
+Marker = Callable[[DataFrame], DataFrame]
 
-def hot_rows_condition(df: DataFrame, keys: Sequence[str], n_rows: str = "1") -> str | None:
-    """A condition on ``keys`` that holds for the rows of oversized groups; None if there are none.
 
-    Groups are told apart by a hash of their key, which covers null keys and keys of any type.
-    ``n_rows`` is how many rows each row of ``df`` stands for.
+def _hot_group_rows(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get(HOT_GROUP_ROWS_SETTING, str(_DEFAULT_HOT_GROUP_ROWS)))
+
+
+def _salt_count(df: DataFrame) -> int:
+    return 4 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def hot_row_marker(df: DataFrame, keys: Sequence[str], n_rows: str = "1") -> Marker | None:
+    """A function that appends ``_hot``: whether a row's group is oversized in ``df``.
+
+    It is None if no group is. Groups are told apart by a hash of their key, which covers null
+    keys and keys of any type. ``n_rows`` is how many rows each row of ``df`` stands for.
     """
-    threshold = int(df.sparkSession.conf.get(HOT_GROUP_ROWS_SETTING, str(_DEFAULT_HOT_GROUP_ROWS)))
     fingerprint = f"xxhash64({name_list(keys)})" if keys else "0L"
     sizes = aggregate(df.selectExpr(f"{fingerprint} AS grp", f"{n_rows} AS n"), ["grp"], n="sum(n)")
-    hot = sizes.where(f"n > {threshold}").orderBy(F.desc("n")).take(_MAX_HOT_GROUPS)
-    return is_in(fingerprint, [row.grp for row in hot]) if hot else None
+    hot = sizes.where(f"n > {_hot_group_rows(df)}").select("grp")
+    listed = [row.grp for row in hot.orderBy("grp").take(_LISTED_HOT_GROUPS + 1)]
+    if not listed:
+        return None
+    if len(listed) <= _LISTED_HOT_GROUPS:
+        return lambda rows: with_columns(rows, _hot=is_in(fingerprint, listed))
+
+    n_salts = _salt_count(df)
+    salted = materialize(hot).selectExpr(
+        "grp AS _group", f"explode(sequence(0, {n_salts - 1})) AS _salt", "TRUE AS _hot"
+    )
+
+    def mark(rows: DataFrame) -> DataFrame:
+        spread = with_columns(rows, _group=fingerprint, _salt=f"spark_partition_id() % {n_salts}")
+        joined = spread.join(salted.hint("merge"), ["_group", "_salt"], "left")
+        return joined.drop("_group", "_salt").fillna(False, ["_hot"])
+
+    return mark
 
 
-def _size_in_bytes(df: DataFrame) -> int:
-    """The uncompressed size of the rows; a Parquet file's size can be a hundredth of it."""
+def _row_bytes(df: DataFrame) -> str:
+    """The uncompressed size of a row; in a Parquet file it can take a hundredth of that."""
     widths = [f"{8 * (len(df.columns) + 1)}L"]
     for column in df.schema:
         kind = column.dataType
         if isinstance(kind, (StringType, BinaryType)) or not isinstance(kind, AtomicType):
             widths.append(f"coalesce(octet_length(CAST({quoted(column.name)} AS STRING)), 0)")
-    return df.selectExpr(f"coalesce(sum({' + '.join(widths)}), 0)").first()[0]
+    return " + ".join(widths)
 
 
 class Lookup:
@@ -55,7 +79,12 @@ class Lookup:
         self._stored = materialize(table)
         self.table = self._stored.drop("_rows")
         limit = byte_setting(table.sparkSession, "spark.sql.autoBroadcastJoinThreshold")
-        self._is_small = _size_in_bytes(self.table) <= limit
+        n_bytes, self._most_rows = self._stored.selectExpr(
+            f"coalesce(sum({_row_bytes(self.table)}), 0)",
+            "max(_rows)" if "_rows" in table.columns else "NULL",
+        ).first()
+        self.is_empty = n_bytes == 0
+        self._is_small = n_bytes <= limit
 
     def attach(self, rows: DataFrame, spread_by: str, how: str = "left") -> DataFrame:
         """Join the lookup to ``rows``; the column ``spread_by`` must vary within a hot key."""
@@ -66,21 +95,25 @@ class Lookup:
         added = [name for name in joined.columns if name not in rows.columns]
         return joined.selectExpr(*map(quoted, rows.columns + added))
 
+    def _hot_row_marker(self, rows: DataFrame) -> Marker | None:
+        if self._most_rows is None:
+            return hot_row_marker(rows, self.keys)
+        if self._most_rows > _hot_group_rows(rows):
+            return hot_row_marker(self._stored, self.keys, "_rows")
+        return None
+
     def _shuffle_join(self, rows: DataFrame, spread_by: str, how: str) -> DataFrame:
-        table = self.table.hint("merge")
-        if "_rows" in self._stored.columns:
-            is_hot = hot_rows_condition(self._stored, self.keys, "_rows")
-        else:
-            is_hot = hot_rows_condition(rows, self.keys)
-        if is_hot is None:
-            return rows.join(table, self.keys, how)
-        n_salts = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        own_salt = f"IF({is_hot}, pmod(hash({quoted(spread_by)}), {n_salts}), 0)"
-        every_salt = f"explode(sequence(0, IF({is_hot}, {n_salts - 1}, 0)))"
+        mark = self._hot_row_marker(rows)
+        if mark is None:
+            return rows.join(self.table.hint("merge"), self.keys, how)
+        n_salts = _salt_count(rows)
+        own_salt = f"IF(_hot, pmod(hash({quoted(spread_by)}), {n_salts}), 0)"
+        every_salt = f"explode(sequence(0, IF(_hot, {n_salts - 1}, 0)))"
+        table = with_columns(mark(self.table), _salt=every_salt).drop("_hot")
         return (
-            with_columns(rows, _salt=own_salt)
-            .join(with_columns(table, _salt=every_salt), [*self.keys, "_salt"], how)
-            .drop("_salt")
+            with_columns(mark(rows), _salt=own_salt)
+            .join(table.hint("merge"), [*self.keys, "_salt"], how)
+            .drop("_hot", "_salt")
         )
 
 
