@@ -87,21 +87,20 @@ class LanguageModel:
             f"kept {texts.schema['kept'].dataType.simpleString()}, n_words BIGINT, "
             "frequent_sum DOUBLE, rare ARRAY<BINARY>, n_subwords BIGINT, score DOUBLE"
         )
-        kernel = partial(_score_texts, self.lexicon, self.network)
+        whole = self.n_tokens + (self.n_distinct + 1) / 2
+        kernel = partial(_score_texts, self.lexicon, self.network, whole)
         scored = map_texts(texts, kernel, schema, _SLICE_BYTES)
         scored = materialize(with_columns(scored, row="monotonically_increasing_id()"))
         rare = self.rare_words.attach(scored.selectExpr("row", "explode(rare) AS word"), "row")
-        rare_sums = aggregate(
-            rare, ["row"], rare_sum="sum(log10(coalesce(n, 0) + 0.5D))", n_new="count_if(n IS NULL)"
-        )
-        end = f"log10({self.n_texts + 0.5}D)"
-        whole = f"log10({self.n_tokens + (self.n_distinct + 1) / 2}D)"
+        rare_sum = f"sum(log10((coalesce(n, 0) + 0.5D) / {whole}D))"
+        rare_sums = aggregate(rare, ["row"], rare_sum=rare_sum, n_new="count_if(n IS NULL)")
+        end = f"log10({self.n_texts + 0.5}D / {whole}D)"
         return scored.join(rare_sums, "row", "left").selectExpr(
             "kept.*",
             "n_words + 1 AS n_tokens",
             f"n_words + {min(self.n_texts, 1)} - coalesce(n_new, 0) AS n_known",
             f"{self.n_tokens}L AS train_tokens",
-            f"frequent_sum + coalesce(rare_sum, 0) + {end} - n_tokens * {whole} AS base_score",
+            f"frequent_sum + coalesce(rare_sum, 0) + {end} AS base_score",
             "score",
             "n_subwords",
         )
@@ -202,10 +201,10 @@ def _train(texts: DataFrame, lexicon: _Lexicon, network: AttentionModel) -> None
     network.squares[rows] += grown
 
 
-def _score_texts(lexicon: _Lexicon, network: AttentionModel, batch: pa.RecordBatch):
+def _score_texts(lexicon: _Lexicon, network: AttentionModel, whole: float, batch: pa.RecordBatch):
     words, n_words = split_words(batch["text"])
     places, text = lexicon.look_up(words), owners(n_words)
-    logs = np.append(np.log10(lexicon.counts + 0.5), 0)
+    logs = np.append(np.log10((lexicon.counts + 0.5) / whole), 0)
     rare_offsets = offsets_of(np.bincount(text[places < 0], minlength=len(batch)))
     tokens, sizes = lexicon.encode(words, places, n_words)
     return (

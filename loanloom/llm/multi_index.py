@@ -77,7 +77,7 @@ class MultiIndex:
     """Hash tables on substrings of the codes, each with about as many keys as there are codes."""
 
     def __init__(self, codes: np.ndarray):
-        n_tables = math.ceil(CODE_BITS / max(math.log2(len(codes)), 4))
+        n_tables = math.ceil(CODE_BITS / math.log2(max(len(codes), 16)))
         bounds = [CODE_BITS * table // n_tables for table in range(n_tables + 1)]
         self._codes = codes
         self._tables = [_SubstringTable(codes, low, high) for low, high in pairwise(bounds)]

@@ -98,7 +98,7 @@ def _search_shard(coder: BinaryCoder, k: int, deviations: float, rows: pa.Record
     ids, vectors, codes = _columns(rows.filter(pc.invert(rows["asks"])), len(coder.mean))
     index, lengths = MultiIndex(codes), norms(vectors)
     query_ids, queries, query_codes = _columns(rows.filter(rows["asks"]), len(coder.mean))
-    answers = []
+    answers = [(ids[:0], ids[:0], lengths[:0])]
     for own_id, query, length, code in zip(query_ids, queries, norms(queries), query_codes):
         best, scores, last_ring = np.zeros(0, np.int64), np.zeros(0), CODE_BITS
         for radius, ring in enumerate(index.rings(int(code))):

@@ -62,9 +62,10 @@ class TokenCounter:
         Of paths with equal scores, the one whose last piece is longest wins. A character outside
         the vocabulary counts its UTF-8 bytes or, without byte fallback, one for each run of them.
         """
-        return text_function(self._count, "BIGINT", text)
+        return text_function(self.count_texts, "BIGINT", text)
 
-    def _count(self, texts: pa.Array) -> list[int]:
+    def count_texts(self, texts: pa.Array) -> list[int]:
+        """What :meth:`count` does inside a task."""
         return [self._count_text(self._normalize(text)) for text in texts.to_pylist()]
 
     @cached_property
@@ -73,9 +74,9 @@ class TokenCounter:
 
     @cached_property
     def _count_text(self) -> Callable[[str], int]:
-        if any(_SPACE in piece.lstrip(_SPACE) for piece in self.scores):
+        if _SPACE not in self.scores or any(_SPACE in p.lstrip(_SPACE) for p in self.scores):
             return self._viterbi
-        # No piece spans two words, so every path passes the start of each word.
+        # No token spans two words, so every path passes the start of each word.
         count_word = lru_cache(_CACHED_WORDS)(self._viterbi)
         return lambda text: sum(map(count_word, _WORDS.findall(text)))
 

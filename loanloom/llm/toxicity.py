@@ -55,8 +55,8 @@ class ToxicityModel:
         has_weight[self.features >> shift] = True
         likely = np.flatnonzero(has_weight[features >> shift])
         present, places = find(self.features, features[likely])
-        sums = np.bincount(rows[likely[present]], self.weights[places], len(texts))
-        return _sigmoid(self.bias + sums)
+        row, place = np.divmod(np.unique(rows[likely[present]] << 32 | places), 1 << 32)
+        return _sigmoid(self.bias + np.bincount(row, self.weights[place], len(texts)))
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:

@@ -27,7 +27,7 @@ def matrix(embeddings: pa.Array, length: int) -> np.ndarray:
 
     Each is scaled by a power of two, which changes no cosine but keeps squares from overflowing.
     """
-    rows = embeddings.flatten().to_numpy().astype(np.float64).reshape(-1, length)
+    rows = np.asarray(embeddings.flatten(), np.float64).reshape(-1, length)
     return np.ldexp(rows, -np.frexp(np.abs(rows).max(axis=1, keepdims=True))[1])
 
 
