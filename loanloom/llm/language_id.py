@@ -13,7 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 
-from loanloom.llm.arrays import RangeHasher, find, offsets_of, owners, ranges
+from loanloom.llm.arrays import RangeHasher, find, offsets_of, ranges
 from loanloom.llm.batches import byte_view, map_texts, text_function
 from loanloom.llm.rows import releasing_shuffles
 from loanloom.llm.words import count_words, letters_only, split_words
