@@ -8,6 +8,8 @@ BALANCE = "bureau_balance"
 APPLICATION_TABLES = (TRAIN, TEST)
 # In load order: parents before children.
 SOURCE_TABLES = (TRAIN, TEST, BUREAU, BALANCE)
+# The same tables in a second, complete export.
+LATER_EXPORT = {table: f"later_{table}" for table in SOURCE_TABLES}
 
 APPLICATION_FEED = "application_feed"
 BUREAU_CHANGES = "bureau_changes"

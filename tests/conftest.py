@@ -23,6 +23,7 @@ def spark(tmp_path_factory):
             "spark.sql.artifact.isolation.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(folder / "shared"),
+            "spark.local.dir": str(folder / "local"),
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
             # Far from UTC and off the hour: no result may depend on the session's zone.
             "spark.sql.session.timeZone": "Asia/Kathmandu",
@@ -38,14 +39,20 @@ def at_scale(spark):
         yield
 
 
+def _samples(scale: str) -> str:
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", returncode=4)
+    return str(Path(os.environ["TEST_DATA_DIR"], scale))
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return _samples("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def tiny_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return _samples("sf0.001")
 
 
 @pytest.fixture(scope="session")

@@ -10,6 +10,7 @@ from loanloom import recipe
 
 FEEDS = (recipe.APPLICATION_FEED, recipe.BUREAU_CHANGES, recipe.BALANCE_UPDATES)
 TABLES = (*recipe.SOURCE_TABLES, *FEEDS, recipe.CSV_RECORDS, recipe.RULES)
+TABLES += tuple(recipe.LATER_EXPORT.values())
 
 _HOT_IDS = {recipe.APPLICANT: 100001, recipe.CREDIT: 50000001}
 _ODD_VALUES = {

@@ -1,6 +1,7 @@
 """Comparing Spark results with DuckDB and with expected rows."""
 
 import math
+import shutil
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -95,6 +96,20 @@ def write_tables(folder, like_dir: str, **tables: list[dict]) -> str:
     return str(folder)
 
 
+def numbered(names: str, rows: list[tuple]) -> list[dict]:
+    """Rows for :func:`write_tables` under space-separated column names, with row ids from 0."""
+    return [dict(zip(names.split(), row), row_id=i) for i, row in enumerate(rows)]
+
+
+def deliver(data: Path, like_dir: str, delivery: str, **feeds: list[dict]) -> None:
+    """Let one more file of messages arrive in each of the feeds."""
+    write_tables(data / delivery, like_dir, **feeds)
+    for feed in feeds:
+        inbox = data / f"{feed}.parquet"
+        inbox.mkdir(exist_ok=True)
+        shutil.copy(data / delivery / inbox.name, inbox / f"{delivery}.parquet")
+
+
 def column_values(data_dir: str, table: str, column: str) -> list:
     """A column's values in ascending order, without null and NaN."""
     values = pq.read_table(f"{data_dir}/{table}.parquet", columns=[column])[column].to_pylist()

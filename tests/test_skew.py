@@ -5,11 +5,12 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from loanloom.operators import ordered
+from loanloom.operators import ordered, skew
 from loanloom.operators.batching import batch_ledger, number_batches
 from loanloom.operators.components import connected_components
-from loanloom.operators.skew import Lookup, hot_rows_condition
-from tests.helpers import assert_rows, plan_of, settings
+from loanloom.operators.skew import Lookup, hot_row_marker
+from loanloom.plans.keys import linked_applicant_groups
+from tests.helpers import assert_rows, numbered, plan_of, settings, write_tables
 
 
 @pytest.fixture
@@ -28,14 +29,20 @@ def largest_share(df):
     return max(sizes) / sum(sizes)
 
 
-def test_only_oversized_groups_are_hot(skewed, at_scale):
-    hot = skewed.where(hot_rows_condition(skewed, ["key"]))
-    assert_rows(hot.select("key").distinct(), [(1,), (None,)])
-    assert hot_rows_condition(skewed, ["row_id"]) is None
+@pytest.fixture(params=["listed", "in a table"])
+def hot_groups(request, at_scale, monkeypatch):
+    if request.param == "in a table":
+        monkeypatch.setattr(skew, "_LISTED_HOT_GROUPS", 0)
+
+
+def test_only_oversized_groups_are_hot(skewed, hot_groups):
+    hot = hot_row_marker(skewed, ["key"])(skewed).where("_hot")
+    assert_rows(hot.groupBy("key").count(), [(1, 1000), (None, 1000)])
+    assert hot_row_marker(skewed, ["row_id"]) is None
 
 
 @pytest.mark.parametrize("keys", [["key"], []])
-def test_split_windows_equal_plain_windows(skewed, at_scale, keys):
+def test_split_windows_equal_plain_windows(skewed, hot_groups, keys):
     groups = ordered.ordered_groups(skewed, keys, ["time", "row_id"])
     assert groups.blocks.groupBy("_block").count().agg(F.max("count")).first()[0] < 1000
     # The filter empties whole blocks, which the carries must bridge.
@@ -61,7 +68,7 @@ def test_split_windows_equal_plain_windows(skewed, at_scale, keys):
 
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi"])
-def test_a_large_lookup_is_joined_with_salted_hot_keys(spark, skewed, at_scale, how):
+def test_a_large_lookup_is_joined_with_salted_hot_keys(spark, skewed, hot_groups, how):
     table = spark.range(100).selectExpr("id AS key", "id * 2 AS doubled")
     joined = Lookup(table, ["key"]).attach(skewed, spread_by="row_id", how=how)
     assert "Broadcast" not in plan_of(joined)
@@ -101,10 +108,16 @@ def components_by_flooding(links):
     return list(label.items())
 
 
-@pytest.mark.parametrize("links_per_task", [1000, 40, 0])
-def test_components_of_a_chain_a_star_and_a_cycle(spark, at_scale, links_per_task):
+def test_components_of_a_chain_a_star_and_a_cycle(spark, at_scale):
     ids = random.Random(3).sample(range(-(10**15), 10**15), 150)
     links = [*zip(ids[:60], ids[1:61]), *((ids[70], leaf) for leaf in ids[71:130])]
     links += [(ids[140], ids[141]), (ids[141], ids[142]), (ids[142], ids[140])] * 2
     df = spark.createDataFrame([*links, (5, 5), (6, None)], "a LONG, b LONG")
-    assert_rows(connected_components(df, links_per_task), components_by_flooding(links))
+    assert_rows(connected_components(df), components_by_flooding(links))
+
+
+def test_a_long_chain_of_shared_credits_is_one_group(spark, tiny_dir, tmp_path):
+    holders = numbered("sk_id_bureau sk_id_curr", [(i // 2, (i + 1) // 2) for i in range(1000)])
+    write_tables(tmp_path, tiny_dir, bureau=holders, application_train=[], application_test=[])
+    groups = linked_applicant_groups(spark, str(tmp_path))
+    assert_rows(groups.select("sk_id_curr", "group_id"), [(i, 0) for i in range(501)])
