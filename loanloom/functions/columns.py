@@ -57,3 +57,10 @@ def value_of(df: DataFrame, name: str) -> str:
 def number_of(df: DataFrame, name: str) -> str:
     """The column as a double, null where it is NaN."""
     return f"CAST({value_of(df, name)} AS DOUBLE)"
+
+
+def content_checksum(df: DataFrame) -> str:
+    """An aggregate over all rows that ignores their order, and in which equal rows add up."""
+    # The hash skips nulls, so their places are hashed as well.
+    cells = ", ".join(f"{quoted(name)}, {quoted(name)} IS NULL" for name in df.columns)
+    return f"bigint(coalesce(sum(CAST(xxhash64({cells}) AS DECIMAL(28))), 0) % {2**63 - 1})"

@@ -11,7 +11,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanloom.functions.columns import ROW_ID
+from loanloom.functions.columns import ROW_ID, content_checksum
 from loanloom.functions.sql import literal
 from loanloom.operators.frames import stack_reports
 from loanloom.plans.refresh import TRANSFORMED_ZONE, DeclaredTypes, extract, transform
@@ -77,6 +77,6 @@ def describe_release(spark: SparkSession, releases_dir: str, release: Release) -
             f"timestamp_seconds({release.scheduled_at}) AS scheduled_at",
             f"{literal(is_current)} AS is_current",
             "count(*) AS n_rows",
-            "coalesce(bit_xor(xxhash64(*)), 0) AS checksum",
+            f"{content_checksum(df)} AS checksum",
         ),
     )

@@ -68,6 +68,8 @@ class DocumentLog:
 
     A document is written under a hidden name and then renamed, so it appears whole or not at
     all. That rename is the commit point of stored tables, run journals and published refreshes.
+    Of two writers that take one number in the same instant, one is refused only where a rename
+    never overwrites, as in HDFS; elsewhere the later document replaces the earlier.
     """
 
     def __init__(self, spark: SparkSession, path: str):
