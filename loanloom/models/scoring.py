@@ -28,6 +28,14 @@ def train_and_save(train: DataFrame, features: Features, model_dir: str) -> Scor
     return Scorecard.load(spark, model_dir)
 
 
+def saved_model(spark: SparkSession, data_dir: str, work_dir: str | None) -> Scorecard:
+    """The model that the jobs in ``work_dir`` share, trained and saved first if there is none."""
+    model_dir = work_folder(spark, work_dir, MODEL)
+    return Scorecard.load(spark, model_dir) or train_and_save(
+        read_table(spark, data_dir, TRAIN), MAIN_FEATURES, model_dir
+    )
+
+
 def default_model_fit(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Fit and save a readable logistic model; lists the weight of each standardised feature."""
     train = read_table(spark, data_dir, TRAIN)

@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from loanloom import recipe
-from loanloom.models import scoring, search, segments, validation
+from loanloom.models import backtest, scoring, search, segments, validation
 from loanloom.plans import common_sql as sql
 from loanloom.streaming.applications import stream_default_scores
 from loanloom.streaming.final_tables_sql import STREAM_CLEAN_APPLICATIONS
@@ -206,3 +206,29 @@ def test_segments_are_tight_and_settled(spark, data_dir):
     np.testing.assert_allclose(found.distance, own, atol=1e-9)
     assert (own == distances.min(1)).mean() >= 0.95
     assert (own**2).sum() <= 1.2 * best_of_ten_k_means(points.to_numpy())
+
+
+def test_the_backtest_scores_only_unseen_applicants_with_the_saved_model(spark, tiny_dir, tmp_path):
+    def applications(*rows):
+        names = ("sk_id_curr", "target", "days_birth", "branch_code")
+        return [dict(zip(names, row), row_id=i) for i, row in enumerate(rows)]
+
+    train = applications((1, 1, 1), (2, 0, 2), (3, 1, 3), (4, 0, 4), (5, None, 0))
+    later = [(6, 1, 1, "a"), (6, 0, 4, "b"), (7, 0, 3, "a"), (8, 0, 9, None)]
+    later = applications(*later, (5, 1, 1, "a"), (None, 1, 1, "a"), (9, 2, 1, "a"))
+    write_tables(tmp_path, tiny_dir, application_train=train, later_application_train=later)
+    training, weights = newton_fit(tmp_path)
+    unseen = training.head(3).assign(days_birth=[1, 3, 9])
+    p = 1 / (1 + np.exp(-design(unseen, training).to_numpy() @ weights))
+    errors = (p - [1, 0, 0]) ** 2
+
+    scoring.default_model_fit(spark, str(tmp_path), str(tmp_path / "work"))
+    write_tables(tmp_path, tiny_dir, application_train=[row | {"target": 0} for row in train])
+    found = backtest.default_model_backtest(spark, str(tmp_path), str(tmp_path / "work")).collect()
+    assert {row[:4]: row[4:] for row in found} == {
+        (False, "a", 2, 1): pytest.approx((p[:2].mean(), errors[:2].mean()), abs=1e-3),
+        (False, None, 1, 0): pytest.approx((p[2], errors[2]), abs=1e-3),
+        (True, None, 3, 1): pytest.approx((p.mean(), errors.mean()), abs=1e-3),
+    }
+    one_label = backtest.default_model_backtest(spark, str(tmp_path)).collect()
+    assert [row[4:] for row in one_label] == [(None, None)] * 3
