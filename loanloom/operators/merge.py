@@ -1,7 +1,7 @@
-"""Merging increments into a stored table. Each merge reads only the partitions that it touches."""
+"""Merging increments into a stored table, at a cost that follows the size of the increment."""
 
-from collections.abc import Iterator, Sequence
-from functools import partial
+from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
@@ -19,32 +19,26 @@ def insert_new(table: StoredTable, rows: DataFrame, key: str, position: int) ->
     table.append(rows, position)
 
 
-def upsert_latest(
-    table: StoredTable, rows: DataFrame, keys: Sequence[str], recency: Sequence[str], position: int
-) -> None:
-    """Keep per key the stored or new row that is highest in ``recency``, null being lowest.
+@dataclass(frozen=True)
+class KeyedTable:
+    """A table with one row per key: of all that were offered, the first in the SQL ``order``.
 
-    The result is the same however the rows are ordered, repeated or cut into increments.
+    An upsert only appends, and reading picks the winners; compaction drops the losers in time. The
+    result is the same however the rows are ordered, repeated or cut into increments.
     """
-    newest_first = ", ".join(f"{name} DESC NULLS LAST" for name in recency)
-    table.merge(rows, keys, partial(keep_first, order_by=newest_first), position)
 
+    offers: StoredTable
+    keys: Sequence[str]
+    order: str
 
-def arrival_increments(
-    feed: DataFrame, loaded_to: int | None, n_increments: int
-) -> Iterator[tuple[int, DataFrame]]:
-    """Cut the messages received after ``loaded_to`` into equal spans of arrival time.
+    def winners(self, rows: DataFrame) -> DataFrame:
+        """The first of these rows for each key."""
+        return keep_first(rows, self.keys, self.order)
 
-    Yields the end of each span, in microseconds since the epoch, with its messages.
-    """
-    if loaded_to is not None:
-        feed = feed.where(f"received_at > timestamp_micros({loaded_to})")
-    arrivals = feed.selectExpr("unix_micros(min(received_at))", "unix_micros(max(received_at))")
-    first, last = arrivals.first()
-    if first is None:
-        return
-    steps = range(1, n_increments + 1)
-    ends = sorted({first + (last - first) * step // n_increments for step in steps})
-    for after, end in zip([first - 1, *ends], ends):
-        span = f"received_at > timestamp_micros({after}) AND received_at <= timestamp_micros({end})"
-        yield end, feed.where(span)
+    def upsert(self, rows: DataFrame, position: int) -> None:
+        """Offer rows, unless ``position`` has been passed."""
+        self.offers.append(self.winners(rows), position, compact=self.winners)
+
+    def read(self) -> DataFrame:
+        """The current row of each key."""
+        return self.winners(self.offers.read())

@@ -117,6 +117,12 @@ class Lookup:
         )
 
 
+def lookup_for(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> Lookup:
+    """The part of a table that ``rows`` need, so that a few rows do not make it all shuffle."""
+    wanted = Lookup(with_columns(rows.select(*keys).distinct(), _rows="1"), keys)
+    return Lookup(wanted.attach(table, spread_by=keys[0], how="left_semi"), keys)
+
+
 def frequent_keys(df: DataFrame, column: str, min_share: float) -> DataFrame:
     """The keys that make up at least ``min_share`` of n_values: key_value, n_rows, n_values.
 

@@ -14,6 +14,7 @@ from loanloom.operators.dedup import count_duplicates, keep_first, keep_first_an
 from loanloom.operators.frames import summary_rows
 from loanloom.recipe import APPLICANT, BALANCE, BUREAU, LABEL, TEST, TRAIN
 from loanloom.session import together
+from loanloom.sources.files import DocumentLog, child
 from loanloom.sources.scratch import work_folder
 from loanloom.sources.tables import is_written, read_table, read_tables, table_path, write_table
 
@@ -49,12 +50,18 @@ def load_caps(spark: SparkSession, folder: str) -> Caps:
     return {row.column_name: row.cap for row in stored.collect()}
 
 
-def stored_caps(spark: SparkSession, data_dir: str, work_dir: str | None) -> Caps:
-    """The caps that the jobs in ``work_dir`` share, fitted and stored first if there are none."""
-    folder = work_folder(spark, work_dir, "caps")
-    if not is_written(spark, folder, CAPS_TABLE):
-        store_caps(read_table(spark, data_dir, TRAIN), folder)
-    return load_caps(spark, folder)
+def pinned_caps(spark: SparkSession, data_dir: str, work_dir: str | None, job_dir: str) -> Caps:
+    """The caps with which the job in ``job_dir`` first started; a later refit does not move them.
+
+    They are copied from those that the jobs in ``work_dir`` share, which are fitted if absent.
+    """
+    pinned = DocumentLog(spark, child(job_dir, "caps"))
+    if pinned.latest() is None:
+        shared = work_folder(spark, work_dir, "caps")
+        if not is_written(spark, shared, CAPS_TABLE):
+            store_caps(read_table(spark, data_dir, TRAIN), shared)
+        pinned.append(load_caps(spark, shared))
+    return pinned.latest()
 
 
 def fill_gender(applications: DataFrame) -> DataFrame:

@@ -1,17 +1,19 @@
 """Keeping stored tables up to date from the feeds, instead of reloading everything.
 
 Each job keeps its tables in ``work_dir``. Run again with the same folder, it takes in only the
-messages whose received_at is later than any that it has loaded.
+feed files that are new since, and ends up with the table that one run over all of them would give.
 """
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 
 from loanloom import recipe
 from loanloom.functions.columns import ROW_ID, data_columns
 from loanloom.functions.sql import labels_where, name_list, quoted
 from loanloom.operators.dedup import keep_first
-from loanloom.operators.frames import aggregate, union_all, with_columns
-from loanloom.operators.merge import arrival_increments, insert_new, upsert_latest
+from loanloom.operators.frames import aggregate, with_columns
+from loanloom.operators.merge import KeyedTable, insert_new
 from loanloom.operators.ordered import (
     OrderedGroups,
     following,
@@ -20,13 +22,14 @@ from loanloom.operators.ordered import (
     running_sum,
 )
 from loanloom.plans.applicants import identified_applicants
-from loanloom.plans.cleaning import clean_application_values, coerce_status, stored_caps
+from loanloom.plans.cleaning import clean_application_values, coerce_status, pinned_caps
 from loanloom.plans.history import kept_credits, kept_months
 from loanloom.recipe import APPLICANT, BALANCE, BUREAU, CREDIT, MONTH, TEST
 from loanloom.sources.files import child
+from loanloom.sources.inbox import new_increments
 from loanloom.sources.scratch import materialize, work_folder
 from loanloom.sources.stored_table import StoredTable, by_hash, by_period
-from loanloom.sources.tables import read_tables, write_table
+from loanloom.sources.tables import read_table, read_tables, table_path, write_table
 
 TARGET = "target"
 QUARANTINE = "quarantine"
@@ -41,31 +44,41 @@ _IS_VALID_CHANGE = (
 _IS_VALID_UPDATE = f"{CREDIT} IS NOT NULL AND {MONTH} IS NOT NULL AND reported_at IS NOT NULL"
 
 
+def _increments(
+    spark: SparkSession, data_dir: str, feed: str, folder: str, n_increments: int
+) -> Iterator[tuple[int, DataFrame]]:
+    progress_dir = child(folder, "progress")
+    return new_increments(spark, table_path(data_dir, feed), progress_dir, n_increments)
+
+
 def application_incremental_load(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, n_increments: int = 3
 ) -> DataFrame:
     """Add new applicants from the feed to the cleaned unlabelled applications.
 
-    All increments are cleaned with the same stored training caps. An applicant's first
-    application wins, so stored rows are never rewritten.
+    All increments are cleaned with the training caps of the first. An applicant's first
+    application wins, also when the file that holds it lands after a later one.
     """
     folder = work_folder(spark, work_dir, "applications")
-    test, feed = read_tables(spark, data_dir, [TEST, recipe.APPLICATION_FEED]).values()
-    caps = stored_caps(spark, data_dir, work_dir)
-    table = StoredTable(spark, child(folder, TARGET), by_hash(spark, [APPLICANT]))
+    caps = pinned_caps(spark, data_dir, work_dir, folder)
+    stored = StoredTable(spark, child(folder, TARGET), by_hash(spark, [APPLICANT]))
+    table = KeyedTable(stored, [APPLICANT], "received_at NULLS FIRST, event_id")
 
     def cleaned(applications: DataFrame) -> DataFrame:
-        details = [APPLICANT, "event_id", "code_gender", "days_employed"]
+        details = [APPLICANT, "received_at", "event_id", "code_gender", "days_employed"]
         narrow = applications.selectExpr(*details, *recipe.CAPPED_AMOUNTS)
         return clean_application_values(narrow, caps, unfilled=["event_id"]).selectExpr(
             *details, "flag_unemployed", *recipe.CAPPED_AMOUNTS
         )
 
-    table.append(cleaned(with_columns(identified_applicants(test), event_id="bigint(NULL)")))
-    for position, messages in arrival_increments(feed, table.position, n_increments):
-        firsts = keep_first(messages.dropna(subset=APPLICANT), [APPLICANT], "received_at, event_id")
-        insert_new(table, cleaned(firsts), APPLICANT, position)
-    return table.read()
+    exported = identified_applicants(read_table(spark, data_dir, TEST))
+    stored.append(
+        cleaned(with_columns(exported, received_at="timestamp(NULL)", event_id="bigint(NULL)"))
+    )
+    increments = _increments(spark, data_dir, recipe.APPLICATION_FEED, folder, n_increments)
+    for position, messages in increments:
+        table.upsert(cleaned(messages.dropna(subset=APPLICANT)), position)
+    return table.read().drop("received_at")
 
 
 def _as_changes(bureau: DataFrame) -> DataFrame:
@@ -91,13 +104,14 @@ def bureau_upsert(
     Invalid changes are quarantined.
     """
     folder = work_folder(spark, work_dir, "credits")
-    bureau, feed = read_tables(spark, data_dir, [BUREAU, recipe.BUREAU_CHANGES]).values()
-    table = StoredTable(spark, child(folder, TARGET), by_hash(spark, [CREDIT]))
+    stored = StoredTable(spark, child(folder, TARGET), by_hash(spark, [CREDIT]))
+    table = KeyedTable(stored, [CREDIT], "changed_at DESC NULLS LAST, change_id DESC")
     quarantine = StoredTable(spark, child(folder, QUARANTINE))
-    table.append(_as_changes(bureau))
-    for position, changes in arrival_increments(feed, table.position, n_increments):
+    stored.append(_as_changes(read_table(spark, data_dir, BUREAU)))
+    increments = _increments(spark, data_dir, recipe.BUREAU_CHANGES, folder, n_increments)
+    for position, changes in increments:
         _set_aside(quarantine, changes, _IS_VALID_CHANGE, "change_id", position)
-        upsert_latest(table, _valid_changes(changes), [CREDIT], _CHANGE_ORDER, position)
+        table.upsert(_valid_changes(changes).select(stored.read([]).columns), position)
     return table.read().where("change_type <> 'D'").drop("changed_at", "change_type")
 
 
@@ -180,44 +194,41 @@ def bureau_refresh_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return compare_snapshots(old, deciding.where("change_type <> 'D'"), CREDIT)
 
 
-def status_table(spark: SparkSession, folder: str) -> StoredTable:
+def status_table(spark: SparkSession, folder: str) -> KeyedTable:
     """The stored statuses in ``folder``, one row per credit and month, partitioned by month."""
-    return StoredTable(spark, child(folder, TARGET), by_period(MONTH))
+    stored = StoredTable(spark, child(folder, TARGET), by_period(MONTH))
+    return KeyedTable(stored, [CREDIT, MONTH], "reported_at DESC NULLS LAST, update_id DESC")
 
 
 def merge_status_updates(
-    table: StoredTable, quarantine: StoredTable, updates: DataFrame, position: int
+    table: KeyedTable, quarantine: StoredTable, updates: DataFrame, position: int
 ) -> None:
     """Upsert the latest report per credit and month; quarantine updates without key or time."""
     _set_aside(quarantine, updates, _IS_VALID_UPDATE, "update_id", position)
     valid = coerce_status(updates.where(_IS_VALID_UPDATE))
-    recency = ["reported_at", "update_id"]
-    reports = valid.selectExpr(CREDIT, MONTH, "status", *recency)
-    upsert_latest(table, reports, [CREDIT, MONTH], recency, position)
+    table.upsert(valid.selectExpr(CREDIT, MONTH, "status", "reported_at", "update_id"), position)
 
 
 def balance_month_merge(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Merge new and corrected statuses into the stored history, rewriting only touched months.
+    """Merge new and corrected statuses into the stored history, writing only the updates.
 
     Returns the rows per month and status, and how many of them the feed has inserted or changed.
     """
     folder = work_folder(spark, work_dir, "statuses")
-    balance, feed = read_tables(spark, data_dir, [BALANCE, recipe.BALANCE_UPDATES]).values()
     table, quarantine = status_table(spark, folder), StoredTable(spark, child(folder, QUARANTINE))
-    exported = kept_months(balance).drop("band")
-    table.append(with_columns(exported, reported_at="timestamp(NULL)", update_id="bigint(NULL)"))
-    for position, updates in arrival_increments(feed, table.position, n_increments=1):
+    exported = kept_months(read_table(spark, data_dir, BALANCE)).drop("band")
+    table.offers.append(
+        with_columns(exported, reported_at="timestamp(NULL)", update_id="bigint(NULL)")
+    )
+    for position, updates in _increments(spark, data_dir, recipe.BALANCE_UPDATES, folder, 1):
         merge_status_updates(table, quarantine, updates, position)
 
-    merged = table.read()
-    at_start = table.read_version(0).selectExpr(CREDIT, MONTH, "status AS exported_status")
-    compared = union_all(
-        [
-            merged.where("update_id IS NOT NULL").join(at_start, [CREDIT, MONTH], "left"),
-            with_columns(merged.where("update_id IS NULL"), exported_status="status"),
-        ]
+    at_start = table.offers.read_version(0).selectExpr(CREDIT, MONTH, "status AS exported_status")
+    updated = table.winners(table.offers.read().where("update_id IS NOT NULL"))
+    compared = with_columns(
+        at_start.join(updated, [CREDIT, MONTH], "full"), status="coalesce(status, exported_status)"
     )
     return aggregate(
         compared,

@@ -2,8 +2,8 @@
 
 An increment writes new files next to the old ones and then commits a manifest that lists the
 files of each partition. Readers follow the last manifest, so a stopped write is never seen, and
-partitions that an increment does not touch are neither read nor written. Old files are never
-removed, which keeps earlier versions readable. A table has one writer at a time.
+partitions that an increment does not touch are neither read nor written. Earlier versions stay
+readable until their owner removes the ``expired_folders``. A table has one writer at a time.
 """
 
 import uuid
@@ -15,17 +15,19 @@ from pyspark.sql.types import StructType
 from loanloom.functions.sql import literal, name_list, quoted
 from loanloom.functions.times import MICROS_PER_DAY, period_number
 from loanloom.operators.frames import aggregate, empty_table, with_columns
-from loanloom.sources.files import DocumentLog, child, list_names
+from loanloom.sources.files import DocumentLog, child, list_names, total_bytes
 
 # (rows, keys) -> one row per key
 Reducer = Callable[[DataFrame, Sequence[str]], DataFrame]
+# partition -> the writes that hold its rows, oldest first
+Writes = dict[str, list[str]]
 
-# A partition that has been appended to this often is rewritten, to keep its files few.
+# A partition that has been appended to this often is compacted, to keep its files few.
 MAX_WRITES = 64
 
 _PART = "part"
 # Calendar partitions wrap around after this many, which bounds the manifest for any input.
-_CALENDAR_PARTITIONS = 4096
+CALENDAR_PARTITIONS = 4096
 
 
 def by_hash(spark: SparkSession, keys: Sequence[str]) -> str:
@@ -35,7 +37,7 @@ def by_hash(spark: SparkSession, keys: Sequence[str]) -> str:
 
 def by_period(number: str) -> str:
     """Partition by an integer expression that counts days or months."""
-    return f"coalesce(pmod({number}, {_CALENDAR_PARTITIONS}), 0)"
+    return f"coalesce(pmod({number}, {CALENDAR_PARTITIONS}), 0)"
 
 
 def by_day(timestamp: str) -> str:
@@ -46,8 +48,8 @@ def by_day(timestamp: str) -> str:
 class StoredTable:
     """The table at ``path``. ``partitioning`` is an integer SQL expression, fixed at creation.
 
-    Each increment carries a ``position`` that rises along its feed, such as a batch number or an
-    arrival time. The table records the last one and ignores increments that it has passed.
+    Each increment carries a ``position`` that rises along its feed, such as a batch number. The
+    table records the last one and ignores increments that it has passed.
     """
 
     def __init__(self, spark: SparkSession, path: str, partitioning: str = "0"):
@@ -101,19 +103,42 @@ class StoredTable:
         files = {part: [last] for part, writes in self._manifest["files"].items() if last in writes}
         return self._read(self._manifest | {"files": files}, None)
 
-    def append(self, rows: DataFrame, position: int | None = None) -> None:
-        """Add rows, unless ``position`` has been passed."""
+    def expired_folders(self, n_versions: int = 1, also_keep: Iterable[int] = ()) -> list[str]:
+        """The folders that only older versions than the last ``n_versions`` need.
+
+        They may be deleted once their readers are done. No write under way is ever listed.
+        """
+        versions = range(self._manifest.get("version", -1) + 1)
+        kept = {*versions[-n_versions:], *also_keep}
+        needed, known = set(), set()
+        for version in versions:
+            folders = self._folders(self._versions.get(version)["files"])
+            (needed if version in kept else known).update(folders)
+        return sorted(known - needed)
+
+    def append(
+        self,
+        rows: DataFrame,
+        position: int | None = None,
+        compact: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> None:
+        """Add rows, unless ``position`` has been passed.
+
+        Before that, the small writes of crowded partitions become one, by way of ``compact``.
+        """
         if self.has_passed(position):
             return
-        crowded = [p for p, writes in self._manifest["files"].items() if len(writes) >= MAX_WRITES]
-        if crowded:
-            self._commit(crowded, self._rebalanced(self.read(crowded)), self.position)
-        self._commit([], self._rebalanced(rows), position)
+        files = self._manifest["files"]
+        small = {part: self._small_writes(part) for part in files if len(files[part]) >= MAX_WRITES}
+        if small:
+            merged = compact(self._read(self._manifest | {"files": small}, None))
+            self._commit(small, self._rebalanced(merged), self.position)
+        self._commit({}, self._rebalanced(rows), position)
 
     def replace(self, partitions: Iterable[int], rows: DataFrame, position: int) -> None:
         """Empty some partitions and add rows in one step, unless ``position`` has been passed."""
         if not self.has_passed(position):
-            self._commit(partitions, self._rebalanced(rows), position)
+            self._commit(self._writes(self._manifest, partitions), self._rebalanced(rows), position)
 
     def merge(self, rows: DataFrame, keys: Sequence[str], reduce: Reducer, position: int) -> None:
         """Fold rows into the partitions that they touch, unless ``position`` has been passed.
@@ -129,7 +154,19 @@ class StoredTable:
         touched = self.partitions_of(rows)
         both = self._placed(self.read(touched).unionByName(reduce(rows, keys)))
         merged = reduce(both.repartitionByRange(_PART, *keys), [_PART, *keys])
-        self._commit(touched, merged, position)
+        self._commit(self._writes(self._manifest, touched), merged, position)
+
+    def _small_writes(self, part: str) -> list[str]:
+        """A partition's writes, less the old ones that outweigh all later ones.
+
+        A row is thus rewritten only when about as much again has been added after it.
+        """
+        writes = self._manifest["files"][part]
+        sizes = [total_bytes(self._spark, folder) for folder in self._folders({part: writes})]
+        n_large = 0
+        while n_large < len(writes) - 2 and sizes[n_large] > sum(sizes[n_large + 1 :]):
+            n_large += 1
+        return writes[n_large:]
 
     def _placed(self, rows: DataFrame) -> DataFrame:
         return with_columns(rows, **{_PART: self._manifest["partitioning"]})
@@ -138,14 +175,15 @@ class StoredTable:
         """Gives a small partition one file, and splits a hot one over many tasks."""
         return self._placed(rows).hint("rebalance", _PART)
 
-    def _commit(self, emptied: Iterable, placed: DataFrame, position: int | None) -> None:
+    def _commit(self, replaced: Writes, placed: DataFrame, position: int | None) -> None:
         write = uuid.uuid4().hex
         folder = child(self._path, "data", write)
         placed.write.partitionBy(_PART).parquet(folder)
 
-        files = dict(self._manifest["files"])
-        for part in emptied:
-            files.pop(str(part), None)
+        files = {
+            part: [old for old in writes if old not in replaced.get(part, ())]
+            for part, writes in self._manifest["files"].items()
+        }
         for name in list_names(self._spark, folder, f"{_PART}=*"):
             part = name.partition("=")[2]
             files[part] = [*files.get(part, []), write]
@@ -159,15 +197,23 @@ class StoredTable:
         self._versions.put(manifest["version"], manifest)
         self._manifest = manifest
 
+    @staticmethod
+    def _writes(manifest: dict, partitions: Iterable[int] | None) -> Writes:
+        files = manifest["files"]
+        return files if partitions is None else {p: files.get(p, []) for p in map(str, partitions)}
+
+    def _folders(self, files: Writes) -> list[str]:
+        return [
+            child(self._path, "data", write, f"{_PART}={part}")
+            for part, writes in files.items()
+            for write in writes
+        ]
+
     def _read(self, manifest: dict, partitions: Iterable[int] | None) -> DataFrame:
         if not self.exists:
             raise FileNotFoundError(f"No table at {self._path}")
-        files, schema = manifest["files"], StructType.fromJson(manifest["schema"])
-        folders = [
-            child(self._path, "data", write, f"{_PART}={part}")
-            for part in (files if partitions is None else map(str, partitions))
-            for write in files.get(part, [])
-        ]
+        schema = StructType.fromJson(manifest["schema"])
+        folders = self._folders(self._writes(manifest, partitions))
         if not folders:
             return empty_table(self._spark, schema.toNullable().toDDL())
         return self._spark.read.schema(schema).parquet(*folders)

@@ -4,20 +4,20 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanloom.models.features import MAIN_FEATURES
-from loanloom.models.scorecard import Scorecard
-from loanloom.models.scoring import MODEL, train_and_save
+from loanloom.functions.columns import content_checksum
+from loanloom.models.scoring import saved_model
 from loanloom.operators.frames import union_all
 from loanloom.operators.merge import insert_new
-from loanloom.operators.skew import Lookup
+from loanloom.operators.skew import lookup_for
 from loanloom.plans.applicants import credit_totals, zero_if_no_credits
-from loanloom.plans.cleaning import clean_application_values, stored_caps
+from loanloom.plans.cleaning import clean_application_values, pinned_caps
 from loanloom.plans.history import kept_credits
 from loanloom.plans.incremental import TARGET
 from loanloom.recipe import APPLICANT, APPLICATION_FEED, BUREAU, TEST, TRAIN
 from loanloom.sources.files import child
+from loanloom.sources.inbox import list_files
 from loanloom.sources.scratch import work_folder
-from loanloom.sources.tables import read_table, read_tables
+from loanloom.sources.tables import is_written, read_table, read_tables, table_path, write_table
 from loanloom.streaming.feeds import CATCH_UP, Pace, message_table, read_feed, run_stream
 
 _MESSAGE = ("event_id", "received_at", APPLICANT)
@@ -44,7 +44,7 @@ def stream_clean_applications(
 ) -> DataFrame:
     """Clean new applications with the training caps, which are kept across restarts."""
     folder = work_folder(spark, work_dir, "clean-stream")
-    caps = stored_caps(spark, data_dir, work_dir)
+    caps = pinned_caps(spark, data_dir, work_dir, folder)
     feed = read_feed(spark, data_dir, APPLICATION_FEED, pace)
     return _append_each_once(clean_application_values(feed, caps), folder, pace)
 
@@ -54,31 +54,38 @@ def stream_default_scores(
 ) -> DataFrame:
     """Score new applications with the model in ``work_dir``, trained first if there is none."""
     folder = work_folder(spark, work_dir, "score-stream")
-    model_dir = work_folder(spark, work_dir, MODEL)
-    model = Scorecard.load(spark, model_dir) or train_and_save(
-        read_table(spark, data_dir, TRAIN), MAIN_FEATURES, model_dir
-    )
+    model = saved_model(spark, data_dir, work_dir)
     scores = model.score(read_feed(spark, data_dir, APPLICATION_FEED, pace))
     stored = _append_each_once(scores.selectExpr(*_MESSAGE, "probability"), folder, pace)
     return stored.drop("received_at")
 
 
+def _applicant_records(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
+    """One stored row per applicant, made anew only if the files of the static tables change."""
+    static = [TRAIN, TEST, BUREAU]
+    files = list_files(spark, *(table_path(data_dir, table) for table in static))
+    name = f"records_{files.selectExpr(content_checksum(files)).first()[0]:x}"
+    if is_written(spark, folder, name):
+        return read_table(spark, folder, name)
+    train, test, bureau = read_tables(spark, data_dir, static).values()
+    known = union_all(df.selectExpr(APPLICANT, "TRUE AS is_known") for df in (train, test))
+    credits = credit_totals(kept_credits(bureau)).drop("total_granted")
+    return write_table(known.dropna().distinct().join(credits, APPLICANT, "full"), folder, name)
+
+
 def stream_bureau_lookup(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Give each new application its applicant's credit record, and whether they applied before.
 
-    The static tables are reduced to one row per applicant once, when the stream starts.
+    An increment shuffles only the records of its own applicants.
     """
-    train, test, bureau = read_tables(spark, data_dir, [TRAIN, TEST, BUREAU]).values()
-    known = union_all(df.selectExpr(APPLICANT, "TRUE AS is_known") for df in (train, test))
-    credits = credit_totals(kept_credits(bureau)).drop("total_granted")
-    records = Lookup(known.dropna().distinct().join(credits, APPLICANT, "full"), [APPLICANT])
+    folder = work_folder(spark, work_dir, "lookup-stream")
+    records = _applicant_records(spark, data_dir, folder)
 
     def enrich(messages: DataFrame) -> DataFrame:
-        found = records.attach(messages, spread_by="event_id")
+        found = lookup_for(messages, records, [APPLICANT]).attach(messages, spread_by="event_id")
         return zero_if_no_credits(found).fillna({"is_known": False})
 
     feed = read_feed(spark, data_dir, APPLICATION_FEED, pace).selectExpr(*_MESSAGE)
-    folder = work_folder(spark, work_dir, "lookup-stream")
     return _append_each_once(feed, folder, pace, enrich).drop("received_at")

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from loanloom.functions.times import MICROS_PER_DAY, period_number
-from loanloom.operators.dedup import keep_first
 from loanloom.operators.frames import aggregate, union_all, with_columns
+from loanloom.operators.merge import KeyedTable
 from loanloom.operators.ordered import ordered_groups, previous, running_min, running_sum
 from loanloom.operators.skew import Lookup
 from loanloom.plans.incremental import TARGET
@@ -12,10 +12,11 @@ from loanloom.recipe import APPLICANT, APPLICATION_FEED, BUREAU_CHANGES, CREDIT
 from loanloom.session import together
 from loanloom.sources.files import child
 from loanloom.sources.scratch import materialize, work_folder
-from loanloom.sources.stored_table import StoredTable, by_day, by_hash
+from loanloom.sources.stored_table import CALENDAR_PARTITIONS, StoredTable, by_day, by_hash
 from loanloom.streaming.feeds import CATCH_UP, Pace, append_once, read_feed, run_stream
 
 CHANGES = "changes"
+LAST_CHANGES = "last-changes"
 APPLICATIONS = "applications"
 
 
@@ -30,25 +31,40 @@ def _revise(table: StoredTable, examined: DataFrame, key: str, holds: str, batch
     table.replace(touched, examined.where(holds).drop(holds).unionByName(unaffected), batch)
 
 
-def _reexamine_alerts(history: StoredTable) -> DataFrame:
-    """Check each credit's changes from its earliest new one on; the one before is the context."""
-    new = history.read_last_increment()
+def _stored_neighbours(new: DataFrame, history: KeyedTable, last: KeyedTable) -> DataFrame:
+    """Per credit, its stored changes from its earliest new one on, and the one before, undated.
+
+    Each stored change names its predecessor. The history is therefore read only for late changes,
+    and only for the days by which they are late.
+    """
     since = Lookup(aggregate(new, [CREDIT], since="min(changed_at)"), [CREDIT])
-    nearby = history.read(history.partitions_of(since.table))
-    changes = since.attach(nearby, spread_by="change_id", how="inner")
-    older = changes.where("changed_at < since")
-    context = keep_first(older, [CREDIT], "changed_at DESC, change_id DESC")
-    affected = materialize(changes.where("changed_at >= since").unionByName(context))
+    known = materialize(last.winners(since.attach(last.offers.read(), "change_id", "inner")))
+    first_day, last_day = (period_number(at, MICROS_PER_DAY) for at in ("since", "changed_at"))
+    days = (
+        known.where("changed_at >= since")
+        .selectExpr(f"{first_day} AS a", f"least({last_day}, a + {CALENDAR_PARTITIONS}) AS b")
+        .distinct()
+        .selectExpr("explode(sequence(a, b)) AS day")
+        .selectExpr(f"timestamp_micros(day * {MICROS_PER_DAY}) AS changed_at")
+    )
+    on_days = history.offers.read(history.offers.partitions_of(days))
+    later = history.winners(since.attach(on_days, "change_id").where("changed_at >= since"))
+    predecessor = "struct(previous_change_id AS change_id, overdue_before AS days_overdue)"
+    firsts = aggregate(later, [CREDIT], before=f"min_by({predecessor}, (changed_at, change_id))")
+    before = known.join(firsts, CREDIT, "left").selectExpr(
+        CREDIT, "inline(array(coalesce(before, struct(change_id, days_overdue))))"
+    )
+    return union_all([later.select(new.columns), before])
+
+
+def _link_changes(new: DataFrame, history: KeyedTable, last: KeyedTable) -> DataFrame:
+    """The new changes and those that they come before, each with its predecessor."""
+    changes = new.union(_stored_neighbours(new, history, last)) if last.offers.exists else new
     return (
-        ordered_groups(affected, [CREDIT], ["changed_at", "change_id"])
+        ordered_groups(materialize(changes.distinct()), [CREDIT], ["changed_at", "change_id"])
         .add(previous_change_id=previous("change_id"), overdue_before=previous("days_overdue"))
         .rows()
-        .where("changed_at >= since")
-        .selectExpr(
-            *new.columns,
-            "previous_change_id",
-            "days_overdue > 0 AND coalesce(overdue_before, 0) <= 0 AS is_alert",
-        )
+        .where("changed_at IS NOT NULL")
     )
 
 
@@ -57,13 +73,24 @@ def stream_overdue_alerts(
 ) -> DataFrame:
     """Keep a table of the changes with which a credit fell overdue."""
     folder = work_folder(spark, work_dir, "alert-stream")
-    history = StoredTable(spark, child(folder, CHANGES), by_hash(spark, [CREDIT]))
-    alerts = StoredTable(spark, child(folder, TARGET), by_day("changed_at"))
+
+    def table(name: str, partitioning: str, key: str, order: str) -> KeyedTable:
+        return KeyedTable(StoredTable(spark, child(folder, name), partitioning), [key], order)
+
+    history = table(CHANGES, by_day("changed_at"), "change_id", "batch DESC")
+    alerts = table(TARGET, by_day("changed_at"), "change_id", "batch DESC")
+    last = table(LAST_CHANGES, by_hash(spark, [CREDIT]), CREDIT, "changed_at DESC, change_id DESC")
 
     def apply(changes: DataFrame, batch: int) -> None:
-        append_once(history, changes, "change_id", batch)
-        if not alerts.has_passed(batch):
-            _revise(alerts, _reexamine_alerts(history), "change_id", "is_alert", batch)
+        if not history.offers.has_passed(batch):
+            linked = _link_changes(changes, history, last)
+            history.upsert(with_columns(linked, batch=f"{batch}L"), batch)
+        linked = history.offers.read_last_increment()
+        together(
+            spark,
+            lambda: alerts.upsert(linked.where("days_overdue > 0"), batch),
+            lambda: last.upsert(linked.select(changes.columns).drop(APPLICANT), batch),
+        )
 
     used = (
         read_feed(spark, data_dir, BUREAU_CHANGES, pace)
@@ -72,7 +99,7 @@ def stream_overdue_alerts(
         .selectExpr("change_id", CREDIT, APPLICANT, "changed_at", "days_overdue")
     )
     run_stream(used, apply, folder, pace)
-    return alerts.read()
+    return alerts.read().where("coalesce(overdue_before, 0) <= 0").drop("overdue_before", "batch")
 
 
 def changes_within_a_day(applications: DataFrame, changes: DataFrame) -> DataFrame:

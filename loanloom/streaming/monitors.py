@@ -13,7 +13,7 @@ from loanloom.functions.sql import literal
 from loanloom.functions.times import MICROS_PER_MINUTE, period_start, utc_date
 from loanloom.operators.frames import aggregate, by_slot, melt_numbers, with_columns
 from loanloom.operators.quality import HIGH_MISSING_PCT, invalid_conditions, missing_conditions
-from loanloom.plans.cleaning import stored_caps
+from loanloom.plans.cleaning import pinned_caps
 from loanloom.sources.files import child
 from loanloom.sources.scratch import work_folder
 from loanloom.sources.stored_table import StoredTable, by_day, by_period
@@ -99,7 +99,7 @@ def stream_cap_monitor(
 ) -> DataFrame:
     """Per day and amount, the values above the stored cap and a sketched 99th percentile."""
     folder = work_folder(spark, work_dir, "cap-stream")
-    caps = stored_caps(spark, data_dir, work_dir)
+    caps = pinned_caps(spark, data_dir, work_dir, folder)
     feed = read_feed(spark, data_dir, recipe.APPLICATION_FEED, pace).selectExpr(
         "event_id", "received_at", "submitted_at", *recipe.CAPPED_AMOUNTS
     )

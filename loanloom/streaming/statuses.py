@@ -5,11 +5,14 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from loanloom import recipe
+from loanloom.operators.dedup import keep_first
+from loanloom.operators.frames import aggregate, with_columns
+from loanloom.operators.skew import Lookup
 from loanloom.plans.cleaning import coerce_status
 from loanloom.plans.incremental import QUARANTINE, TARGET, merge_status_updates, status_table
 from loanloom.recipe import BALANCE, CREDIT, MONTH
 from loanloom.session import together
-from loanloom.sources.csv_records import file_headers, parse_records, rejects, typed_rows
+from loanloom.sources.csv_records import FILE, file_headers, parse_records, rejects, typed_rows
 from loanloom.sources.files import child
 from loanloom.sources.scratch import work_folder
 from loanloom.sources.stored_table import StoredTable, by_hash
@@ -23,21 +26,39 @@ def stream_csv_ingest(
 ) -> DataFrame:
     """Append the cleaned records of newly delivered status files, and quarantine the broken ones.
 
-    The records of a delivered file must arrive in one increment, as they do when they share a
-    Parquet file. A file that is delivered again adds nothing.
+    A file may arrive in parts, in any order, and again. Its header is kept for its later parts.
+    If the part with the header comes after others, what was made of those is replaced.
     """
     folder = work_folder(spark, work_dir, "csv-stream")
-    table = StoredTable(spark, child(folder, TARGET), by_hash(spark, ["file_id"]))
-    quarantine = StoredTable(spark, child(folder, QUARANTINE))
+    received, first_records, table, quarantine = (
+        StoredTable(spark, child(folder, name), by_hash(spark, ["file_id"]))
+        for name in ("records", "first-records", TARGET, QUARANTINE)
+    )
+
+    def apply(arrived: DataFrame, batch: int) -> None:
+        append_once(received, arrived, "record_id", batch)
+        records = received.read_last_increment()
+        own_firsts = keep_first(records, FILE, "record_id")
+        first_records.append(with_columns(own_firsts, batch=f"{batch}L"), batch)
+        files = Lookup(own_firsts.select(FILE), FILE)
+        firsts = files.attach(first_records.read(), "record_id", "left_semi")
+        is_late = f"count(*) > 1 AND min_by(batch, record_id) = {batch}"
+        late = Lookup(aggregate(firsts, ["file_id"], is_late=is_late).where("is_late"), ["file_id"])
+        touched = received.partitions_of(late.table)
+        if touched:
+            earlier = late.attach(received.read(touched), "record_id", "left_semi")
+            records = records.union(earlier).distinct()
+        parsed = parse_records(records, file_headers(records.union(firsts.drop("batch"))))
+
+        def store(target: StoredTable, rows: DataFrame) -> None:
+            if touched:
+                others = late.attach(target.read(touched), "record_id", "left_anti")
+                target.replace(touched, rows.unionByName(others), batch)
+            else:
+                target.append(rows, batch)
 
-    def apply(records: DataFrame, batch: int) -> None:
-        parsed = parse_records(records, file_headers(records))
         statuses = coerce_status(typed_rows(parsed, _STATUS_TYPES)).drop("n_bad_numbers")
-        together(
-            records.sparkSession,
-            lambda: append_once(table, statuses, "record_id", batch),
-            lambda: append_once(quarantine, rejects(parsed), "record_id", batch),
-        )
+        together(spark, lambda: store(table, statuses), lambda: store(quarantine, rejects(parsed)))
 
     deliveries = read_feed(spark, data_dir, recipe.CSV_RECORDS, pace)
     run_stream(deliveries.where(f"table_name = '{BALANCE}'"), apply, folder, pace)

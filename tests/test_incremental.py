@@ -1,6 +1,8 @@
+import shutil
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
 
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
@@ -15,7 +17,7 @@ def hour(number):
     return datetime(2025, 9, 1, tzinfo=timezone.utc) + timedelta(hours=number)
 
 
-@pytest.mark.parametrize(
+each_load = pytest.mark.parametrize(
     "job, query",
     [
         (incremental.application_incremental_load, incremental_sql.APPLICATION_INCREMENTAL_LOAD),
@@ -24,6 +26,9 @@ def hour(number):
     ],
     ids=["applications", "credits", "statuses"],
 )
+
+
+@each_load
 def test_later_runs_take_in_only_what_has_arrived_since(spark, rough_dir, tmp_path, job, query):
     work = tmp_path / "work"
     for name in (*recipe.SOURCE_TABLES, *FEEDS):
@@ -38,6 +43,25 @@ def test_later_runs_take_in_only_what_has_arrived_since(spark, rough_dir, tmp_pa
     assert set(work.rglob("*")) == files
 
 
+@each_load
+def test_older_and_tied_messages_may_land_later(spark, tiny_dir, tmp_path, job, query):
+    def run_with(name, choose):
+        for feed in FEEDS:
+            table = pq.read_table(f"{tiny_dir}/{feed}.parquet")
+            by_day = pc.floor_temporal(table["received_at"], unit="day")
+            table = table.set_column(1, "received_at", by_day).sort_by("received_at")
+            (tmp_path / f"{feed}.parquet").mkdir(exist_ok=True)
+            pq.write_table(choose(table, len(table)), tmp_path / f"{feed}.parquet" / name)
+        return job(spark, str(tmp_path), str(tmp_path / "work"))
+
+    for table in recipe.SOURCE_TABLES:
+        shutil.copy(f"{tiny_dir}/{table}.parquet", tmp_path)
+    run_with("newer 100%.parquet", lambda table, n: table[n // 2 :])
+    run_with("older.parquet", lambda table, n: table[n // 4 : n // 2])
+    rewritten = run_with("older.parquet", lambda table, n: table[: n // 2])
+    assert_matches_sql(rewritten, str(tmp_path), query)
+
+
 @pytest.fixture
 def changed_credits(tiny_dir, tmp_path):
     names = ("change_id", "changed_at", "change_type", "sk_id_bureau", "days_overdue")

@@ -3,7 +3,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from loanloom.operators.merge import upsert_latest
+from loanloom.operators.merge import KeyedTable
 from loanloom.session import together
 from loanloom.sources import stored_table
 from loanloom.sources.files import DocumentLog, exists
@@ -17,6 +17,10 @@ def rows(spark):
     return lambda *values: spark.createDataFrame(list(values), "key LONG, version LONG")
 
 
+def latest_by_key(table):
+    return KeyedTable(table, ["key"], "version DESC NULLS LAST")
+
+
 def test_a_log_number_is_taken_once_and_the_highest_is_in_force(spark, tmp_path):
     log = DocumentLog(spark, str(tmp_path / "log"))
     assert log.latest() is None
@@ -44,7 +48,7 @@ def test_a_stopped_merge_leaves_the_previous_table(spark, rows, tmp_path):
     table.append(rows((1, 1), (2, 1)))
     failing = rows((1, 2), (2, 0)).selectExpr("key", "10 DIV version AS version")
     with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
-        upsert_latest(table, failing, ["key"], ["version"], position=1)
+        latest_by_key(table).upsert(failing, position=1)
     reopened = StoredTable(spark, str(tmp_path))
     assert reopened.position is None
     assert_rows(reopened.read(), [(1, 1), (2, 1)])
@@ -54,9 +58,9 @@ def test_untouched_partitions_keep_their_files(spark, rows, tmp_path):
     table = StoredTable(spark, str(tmp_path), "key % 2")
     table.append(rows((1, 5), (2, 5), (3, None)))
     even_files = table.read([0]).inputFiles()
-    upsert_latest(table, rows((1, 4), (3, 1), (5, 1), (5, 2)), ["key"], ["version"], position=1)
+    latest_by_key(table).upsert(rows((1, 4), (3, 1), (5, 1), (5, 2)), position=1)
     assert table.read([0]).inputFiles() == even_files
-    assert_rows(table.read(), [(1, 5), (2, 5), (3, 1), (5, 2)])
+    assert_rows(latest_by_key(table).read(), [(1, 5), (2, 5), (3, 1), (5, 2)])
 
 
 def test_many_appends_leave_few_files(spark, rows, tmp_path, monkeypatch):
@@ -69,6 +73,19 @@ def test_many_appends_leave_few_files(spark, rows, tmp_path, monkeypatch):
     assert_rows(table.read_last_increment(), [(3, 1)])
 
 
+def test_compaction_spares_large_writes_and_old_ones_expire(spark, rows, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored_table, "MAX_WRITES", 3)
+    table = StoredTable(spark, str(tmp_path))
+    table.append(spark.range(10_000).selectExpr("id AS key", "0L AS version"))
+    (large,) = table.read().inputFiles()
+    for version in (1, 2, 3):
+        latest_by_key(table).upsert(rows((7, version)), position=version)
+    assert large in table.read().inputFiles() and table.read().count() == 10_002
+    assert_rows(latest_by_key(table).read().where("version > 0"), [(7, 3)])
+    assert_rows(spark.read.parquet(*table.expired_folders()), [(7, 1), (7, 2)])
+    assert table.expired_folders(n_versions=3) == []
+
+
 def test_a_scope_removes_only_the_interim_results_made_in_it(spark):
     earlier = materialize(spark.range(3))
     with interim_scope():

@@ -11,6 +11,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from loanloom import recipe
+from loanloom.plans.cleaning import fit_quantile_caps
 from loanloom.plans.cleaning_sql import FIT_QUANTILE_CAPS
 from loanloom.plans.incremental import application_incremental_load
 from loanloom.sources.files import DocumentLog
@@ -19,7 +20,14 @@ from loanloom.streaming import applications, credit_changes, monitors, statuses
 from loanloom.streaming import final_tables_sql as expected
 from loanloom.streaming.feeds import Pace
 from tests.datasets import FEEDS
-from tests.helpers import assert_matches_sql, assert_near_rank, assert_rows, run_sql, write_tables
+from tests.helpers import (
+    assert_matches_sql,
+    assert_near_rank,
+    assert_rows,
+    deliver,
+    run_sql,
+    write_tables,
+)
 
 
 @pytest.fixture
@@ -30,8 +38,8 @@ def run_roughly(spark, rough_dir, tmp_path, monkeypatch):
     for name in (*recipe.SOURCE_TABLES, recipe.RULES):
         shutil.copytree(f"{rough_dir}/{name}.parquet", data / f"{name}.parquet")
 
-    def deliver(part, delivery):
-        for feed in FEEDS:
+    def deliver_part(part, delivery):
+        for feed in (*FEEDS, recipe.CSV_RECORDS):
             inbox = data / f"{feed}.parquet"
             inbox.mkdir(exist_ok=True)
             source = Path(rough_dir, inbox.name, f"part-{part}.parquet")
@@ -42,15 +50,15 @@ def run_roughly(spark, rough_dir, tmp_path, monkeypatch):
         raise OSError("made-up crash")
 
     def run(job):
-        deliver(0, "first")
+        deliver_part(0, "first")
         job(spark, str(data), work)
-        deliver(1, "second")
+        deliver_part(1, "second")
         with monkeypatch.context() as patch:
             patch.setattr(DocumentLog, "put", crash_after_commit)
             with pytest.raises(StreamingQueryException, match="made-up crash"):
                 job(spark, str(data), work)
-        deliver(2, "third")
-        deliver(0, "first-again")
+        deliver_part(2, "third")
+        deliver_part(0, "first-again")
         job(spark, str(data), work)
         return job(spark, str(data), work)
 
@@ -61,6 +69,7 @@ STREAMS = [
     (applications.stream_clean_applications, expected.STREAM_CLEAN_APPLICATIONS),
     (applications.stream_bureau_lookup, expected.STREAM_BUREAU_LOOKUP),
     (monitors.stream_quality_windows, expected.STREAM_QUALITY_WINDOWS),
+    (statuses.stream_csv_ingest, expected.STREAM_CSV_INGEST),
     (statuses.stream_balance_upsert, expected.STREAM_BALANCE_UPSERT),
     (credit_changes.stream_overdue_alerts, expected.STREAM_OVERDUE_ALERTS),
     (credit_changes.stream_changes_after_application, expected.STREAM_CHANGES_AFTER_APPLICATION),
@@ -94,14 +103,6 @@ def test_the_cap_monitor_counts_each_message_once(run_roughly, rough_dir):
         assert_near_rank(row.approx_p99, values, 0.99, 0.005)
 
 
-def deliver(data: Path, like_dir: str, delivery: str, **feeds: list[dict]) -> None:
-    write_tables(data / delivery, like_dir, **feeds)
-    for feed in feeds:
-        inbox = data / f"{feed}.parquet"
-        inbox.mkdir(exist_ok=True)
-        shutil.copy(data / delivery / inbox.name, inbox / f"{delivery}.parquet")
-
-
 def test_the_cap_monitor_is_accurate_on_a_busy_day_without_caps(spark, tiny_dir, tmp_path):
     noon = datetime(2025, 9, 1, 12, tzinfo=timezone.utc)
     messages = [
@@ -164,6 +165,31 @@ def test_each_csv_file_is_ingested_once_by_its_own_header(spark, tiny_dir, tmp_p
     assert_rows(quarantine.select("record_id", "reason"), [(22, "bad_quoting")])
 
 
+def test_csv_files_may_span_increments(spark, rough_dir):
+    found = statuses.stream_csv_ingest(spark, rough_dir, pace=Pace(max_files=1))
+    assert_matches_sql(found, rough_dir, expected.STREAM_CSV_INGEST)
+
+
+@pytest.mark.parametrize(
+    "job, column, n_rows",
+    [
+        (applications.stream_clean_applications, "amt_credit", 2),
+        (monitors.stream_cap_monitor, "cap", 1),
+        (application_incremental_load, "amt_credit", 2),
+    ],
+)
+def test_a_refit_between_two_starts_moves_no_cap(spark, tiny_dir, tmp_path, job, column, n_rows):
+    noon, work = datetime(2025, 9, 1, 12, tzinfo=timezone.utc), str(tmp_path / "work")
+    for cap in (10, 20):
+        train = [{"row_id": 1, "amt_credit": cap}]
+        write_tables(tmp_path, tiny_dir, application_train=train, application_test=[])
+        fit_quantile_caps(spark, str(tmp_path), work)
+        message = {"event_id": cap, "sk_id_curr": cap, "received_at": noon, "submitted_at": noon}
+        deliver(tmp_path, tiny_dir, f"with-{cap}", application_feed=[message | {"amt_credit": 99}])
+        found = job(spark, str(tmp_path), work)
+    assert_rows(found.select(column), [(10.0,)] * n_rows)
+
+
 def test_jobs_can_share_a_work_folder(spark, tiny_dir, tmp_path):
     application_incremental_load(spark, tiny_dir, str(tmp_path))
     for job, query in STREAMS[:2]:
