@@ -6,9 +6,10 @@ Any moment's figures are then running totals, and no version is ever paired with
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loanloom.functions.sql import literal
 from loanloom.functions.times import utc_date
-from loanloom.operators.frames import aggregate, union_all
-from loanloom.operators.ordered import ordered_groups, running_sum
+from loanloom.operators.frames import aggregate, union_all, with_columns
+from loanloom.operators.ordered import following, ordered_groups, running_sum
 from loanloom.plans.incremental import state_changes
 from loanloom.recipe import APPLICANT, APPLICATION_FEED, BUREAU, BUREAU_CHANGES
 from loanloom.sources.scratch import materialize
@@ -36,31 +37,45 @@ def _movements(bureau: DataFrame, changes: DataFrame, group: str, moment: str) -
     )
 
 
-def _running_totals(timeline: DataFrame, group: str, order: list[str]) -> DataFrame:
+def _running_totals(timeline: DataFrame, group: str, order: list[str], **more) -> DataFrame:
     totals = {name: running_sum(f"coalesce({name}, 0)") for name in _FIGURES}
-    return ordered_groups(materialize(timeline), [group], order).add(**totals).rows()
+    return ordered_groups(timeline, [group], order).add(**totals, **more).rows()
 
 
 def credit_record_at_submission(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each new application with the credits that its applicant held at the moment of submission.
 
     Unlike today's record this holds nothing that happened later, so it is safe to train on. A
-    change at that very moment counts. Applications without an id or a time are left out.
+    change at that very moment counts. An application without an id has no credits; one that has
+    an id but no time has null figures.
     """
     tables = read_tables(spark, data_dir, [BUREAU, BUREAU_CHANGES, APPLICATION_FEED])
     bureau, changes, feed = tables.values()
-    submissions = feed.selectExpr("event_id", APPLICANT, "submitted_at AS moment").dropna()
+    submissions = feed.selectExpr("event_id", APPLICANT, "submitted_at AS moment")
     movements = _movements(bureau, changes, APPLICANT, "changed_at").dropna(subset=APPLICANT)
-    timeline = union_all([submissions.distinct(), movements])
+    timeline = materialize(union_all([submissions.distinct(), movements]))
     totals = _running_totals(timeline, APPLICANT, ["moment", "event_id"])
-    return totals.where("event_id IS NOT NULL").withColumnRenamed("moment", "submitted_at")
+    is_known = f"moment IS NOT NULL OR {APPLICANT} IS NULL"
+    known = with_columns(totals, **{name: f"IF({is_known}, {name}, NULL)" for name in _FIGURES})
+    return known.where("event_id IS NOT NULL").withColumnRenamed("moment", "submitted_at")
 
 
 def daily_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per product, its credits at the end of each UTC day with a change: all, active and overdue.
+    """Every product's credits at the end of every UTC day: all, active and overdue.
 
-    The row without a day holds the figures of the export.
+    The days run from the first to the last on which any credit's figures changed. The row without
+    a day holds the figures of the export.
     """
     bureau, changes = read_tables(spark, data_dir, [BUREAU, BUREAU_CHANGES]).values()
-    movements = _movements(bureau, changes, "credit_type", utc_date("changed_at"))
-    return _running_totals(movements, "credit_type", ["moment"]).withColumnRenamed("moment", "day")
+    day_number = f"unix_date({utc_date('changed_at')})"
+    movements = _movements(bureau, changes, "credit_type", day_number)
+    # Each product gets a row for the export, even if it has no credit there.
+    padded = union_all([movements, movements.select("credit_type")])
+    sums = {name: f"sum({name})" for name in _FIGURES}
+    timeline = materialize(aggregate(padded, ["credit_type", "moment"], **sums))
+    first, after = map(literal, timeline.selectExpr("min(moment)", "max(moment) + 1").first())
+    totals = _running_totals(timeline, "credit_type", ["moment"], next=following("moment"))
+    valid_on = f"sequence(coalesce(moment, {first} - 1), coalesce(next, {after}) - 1)"
+    return totals.selectExpr("*", f"explode_outer({valid_on}) AS number").selectExpr(
+        "credit_type", f"date_from_unix_date(IF(number < {first}, NULL, number)) AS day", *_FIGURES
+    )

@@ -20,14 +20,17 @@ CREDIT_RECORD_AT_SUBMISSION = f"""{_VERSIONS}
     SELECT event_id, a.sk_id_curr, submitted_at, {_FIGURES}
     FROM (SELECT DISTINCT * FROM application_feed) a LEFT JOIN versions v
          ON a.sk_id_curr = v.sk_id_curr AND valid_from <= submitted_at AND submitted_at < valid_to
-    WHERE a.sk_id_curr IS NOT NULL AND submitted_at IS NOT NULL GROUP BY ALL"""
+    WHERE a.sk_id_curr IS NULL OR submitted_at IS NOT NULL GROUP BY ALL
+    UNION SELECT event_id, sk_id_curr, submitted_at, NULL, NULL, NULL
+    FROM application_feed WHERE sk_id_curr IS NOT NULL AND submitted_at IS NULL"""
 
 DAILY_PORTFOLIO = f"""{_VERSIONS},
-    days AS (
-        SELECT DISTINCT side.credit_type, day
-        FROM (SELECT changed_at::DATE AS day, unnest([state, state_before]) AS side
-              FROM versions WHERE state IS DISTINCT FROM state_before)
-        WHERE side IS NOT NULL)
+    calendar AS (
+        SELECT unnest(generate_series(
+            min(changed_at::DATE), max(changed_at::DATE), INTERVAL 1 DAY))::DATE AS day
+        FROM versions WHERE state IS DISTINCT FROM state_before
+        UNION ALL SELECT NULL),
+    days AS (FROM (SELECT DISTINCT credit_type FROM versions WHERE state IS NOT NULL), calendar)
     SELECT d.credit_type, day, {_FIGURES}
     FROM days d LEFT JOIN versions v ON d.credit_type IS NOT DISTINCT FROM v.credit_type
          AND IF(day IS NULL, changed_at IS NULL, valid_from::DATE <= day AND day < valid_to::DATE)
