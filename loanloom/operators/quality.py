@@ -9,11 +9,10 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanloom.functions.columns import ROW_ID, data_columns, string_columns, value_of
+from loanloom.functions.columns import ROW_ID, data_columns, number_of, string_columns, value_of
 from loanloom.functions.sql import is_in, literal, percentage, quoted
 from loanloom.operators.frames import aggregate, melt, summary_rows, with_columns
-from loanloom.operators.outliers import IQR_MULTIPLIER, Fences, fence_report, fit_fences
-from loanloom.session import together
+from loanloom.operators.outliers import IQR_MULTIPLIER, Fences, fit_fences
 
 # column -> allowed values
 Rules = Mapping[str, Sequence[str]]
@@ -79,13 +78,17 @@ def check_outliers(
     df: DataFrame, columns: Iterable[str] | None = None, multiplier: float = IQR_MULTIPLIER
 ) -> DataFrame:
     """The columns with outliers: column_name, outlier_count. All numeric columns by default."""
-    return _count_outliers(df, fit_fences(df, columns, multiplier))
+    outside = _outlier_conditions(df, fit_fences(df, columns, multiplier))
+    found = _count_findings(df, outlier=_counted(outside))
+    return found.selectExpr("column_name", "n_rows AS outlier_count")
 
 
-def _count_outliers(df: DataFrame, fences: Mapping[str, Fences]) -> DataFrame:
-    report = fence_report(df, {name: f for name, f in fences.items() if f.has_spread})
-    counts = report.selectExpr("column_name", "n_below + n_above AS outlier_count")
-    return counts.where("outlier_count > 0")
+def _outlier_conditions(df: DataFrame, fences: Mapping[str, Fences]) -> dict[str, str]:
+    return {
+        name: f"{number_of(df, name)} NOT BETWEEN {literal(f.low)} AND {literal(f.high)}"
+        for name, f in fences.items()
+        if f.has_spread
+    }
 
 
 def quality_findings(
@@ -96,19 +99,17 @@ def quality_findings(
 ) -> DataFrame:
     """All three checks: check_name, column_name, n_rows, pct and is_warning.
 
-    Fitting the fences has counted the numbers already, so each column is read just once more.
+    Once the fences are fitted, one scan counts everything.
     """
-    fences, table_rows = together(
-        df.sparkSession, lambda: fit_fences(df, multiplier=multiplier), df.count
-    )
-    missing_numbers = {name: literal(table_rows - f.n_values) for name, f in fences.items()}
+    fences = fit_fences(df, multiplier=multiplier)
+    missing_numbers = {name: f"count(*) - {f.n_values}" for name, f in fences.items()}
     counts = _count_findings(
         df,
         missing=_counted(missing_conditions(df)) | missing_numbers,
         invalid_category=_counted(invalid_conditions(df, rules)),
+        outlier=_counted(_outlier_conditions(df, fences)),
     )
-    outliers = _count_outliers(df, fences).selectExpr("'outlier'", "*", literal(table_rows))
-    found = with_columns(counts.union(outliers), pct=_PCT).drop("table_rows")
+    found = with_columns(counts, pct=_PCT).drop("table_rows")
     too_empty = f"check_name = 'missing' AND pct >= {literal(threshold_pct)}"
     return with_columns(found, is_warning=f"check_name = 'invalid_category' OR {too_empty}")
 

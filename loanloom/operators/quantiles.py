@@ -13,8 +13,8 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Row
 
-from loanloom.functions.columns import present
-from loanloom.functions.sql import literal
+from loanloom.functions.columns import number_of, present
+from loanloom.functions.sql import any_of, literal
 from loanloom.operators.frames import aggregate, by_slot, melt_numbers, with_columns
 
 # The first scan cuts every doubling of magnitude into 64 buckets. Doubles span 2,100 doublings,
@@ -75,8 +75,12 @@ def _zoom(df: DataFrame, ranges: list[_Range]) -> list[Row]:
     own_ranges = by_slot(
         list(by_column.values()), "ARRAY<STRUCT<number INT, low DOUBLE, high DOUBLE, width DOUBLE>>"
     )
+    is_wanted = any_of(
+        f"{number_of(df, span.column)} BETWEEN {literal(span.low)} AND {literal(span.high)}"
+        for span in ranges
+    )
     inside = (
-        melt_numbers(df, by_column)
+        melt_numbers(df.where(is_wanted), by_column)
         .selectExpr("value", f"inline({own_ranges})")
         .where("value >= low AND value <= high")
     )
