@@ -14,11 +14,12 @@ from loanloom import recipe
 from loanloom.jobs import all_jobs
 from loanloom.operators.batching import BATCH_SIZE
 from loanloom.plans import refresh
-from loanloom.plans.loads import audit_and_load
+from loanloom.plans.loads import audit_and_load, set_up_database
 from loanloom.plans.releases import publish_refresh
 from loanloom.session import build_session
 from loanloom.sources.jdbc import JdbcWarehouse, PacedJdbcWarehouse
 from loanloom.sources.scratch import work_folder
+from loanloom.sources.stored_table import StoredTable
 from loanloom.sources.warehouse import CatalogWarehouse, Warehouse
 from loanloom.streaming.feeds import Pace
 
@@ -28,6 +29,7 @@ _FOLDERS = {
     "releases": "folder for the runs and what they publish",
     "data": "folder of Parquet tables, such as a zone",
     "target": "folder for the CSV tables",
+    "table": "folder of a table that an incremental load or a stream keeps",
 }
 _REPORT_ROWS_SHOWN = 1000
 
@@ -35,20 +37,24 @@ _REPORT_ROWS_SHOWN = 1000
 def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
     if args.database:
         return CatalogWarehouse(spark, args.database, args.location)
-    properties = json.loads(args.jdbc_properties.read_text()) if args.jdbc_properties else {}
+    properties = args.jdbc_properties
     if args.pause is None:
         return JdbcWarehouse(spark, args.jdbc_url, properties, args.batch_size)
     folder = work_folder(spark, getattr(args, "staging", None), "paced-load")
     return PacedJdbcWarehouse(spark, args.jdbc_url, folder, properties, args.batch_size, args.pause)
 
 
+def _json_file(path: str):
+    return json.loads(Path(path).read_text())
+
+
 def _show(report: DataFrame) -> None:
     report.show(_REPORT_ROWS_SHOWN, truncate=False)
 
 
 def _extract(args: argparse.Namespace) -> None:
     """Land the CSV tables in the raw zone."""
-    refresh.extract(build_session(), args.source, args.staging)
+    refresh.extract(build_session(), args.source, args.staging, args.types)
 
 
 def _transform(args: argparse.Namespace) -> None:
@@ -65,21 +71,28 @@ def _load(args: argparse.Namespace) -> None:
 def _refresh(args: argparse.Namespace) -> None:
     """Extract, transform and load as one job."""
     spark, rules = build_session(), recipe.CATEGORY_RULES if args.check else None
-    counts = refresh.full_refresh(
-        spark, args.source, args.staging, _warehouse(spark, args), rules=rules, resume=args.resume
-    )
-    _show(counts)
+    folders, warehouse = (args.source, args.staging), _warehouse(spark, args)
+    _show(refresh.full_refresh(spark, *folders, warehouse, args.types, rules, args.resume))
+
+
+def _setup(args: argparse.Namespace) -> None:
+    """Create a relational database from the CSV tables, with enforced primary keys."""
+    if not args.jdbc_url:
+        raise SystemExit("setup needs a --jdbc-url")
+    spark = build_session()
+    _show(set_up_database(spark, args.source, _warehouse(spark, args), args.types, args.staging))
 
 
 def _audit(args: argparse.Namespace) -> None:
     """Check, clean and load the CSV tables without staging, and verify the keys."""
     spark = build_session()
-    _show(audit_and_load(spark, args.source, _warehouse(spark, args)))
+    _show(audit_and_load(spark, args.source, _warehouse(spark, args), types=args.types))
 
 
 def _publish(args: argparse.Namespace) -> None:
     """Refresh into a new release, safely next to other runs and readers."""
-    print(publish_refresh(build_session(), args.source, args.releases, args.scheduled_at).zone)
+    spark = build_session()
+    print(publish_refresh(spark, args.source, args.releases, args.scheduled_at, args.types).zone)
 
 
 def _export(args: argparse.Namespace) -> None:
@@ -87,6 +100,14 @@ def _export(args: argparse.Namespace) -> None:
     refresh.export_csv(build_session(), args.data, args.target)
 
 
+def _expired(args: argparse.Namespace) -> None:
+    """List the folders of a stored table that only its old versions need."""
+    table = StoredTable(build_session(), args.table)
+    # Version 0 holds the export that a load started from, which its report compares with.
+    for folder in table.expired_folders(args.keep, also_keep=[0]):
+        print(folder)
+
+
 def _jobs(_: argparse.Namespace) -> None:
     """List the jobs that 'run' knows."""
     for name, job in all_jobs().items():
@@ -117,7 +138,7 @@ def _add_warehouse_options(parser: argparse.ArgumentParser, required: bool = Tru
     target.add_argument("--database", help="database in Spark's catalog")
     target.add_argument("--jdbc-url", help="URL of a relational database")
     parser.add_argument("--location", help="folder for the tables of --database")
-    parser.add_argument("--jdbc-properties", type=Path, help="JSON file with user, password, ...")
+    parser.add_argument("--jdbc-properties", type=_json_file, help="JSON file with the login")
     parser.add_argument("--batch-size", type=int, default=BATCH_SIZE, help="rows per insert")
     parser.add_argument("--pause", type=float, help="load batch by batch, this many seconds apart")
 
@@ -131,6 +152,8 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(action=action)
         for folder in folders:
             added.add_argument(f"--{folder}", required=True, help=_FOLDERS[folder])
+        if "source" in folders:
+            added.add_argument("--types", type=_json_file, help="JSON file: table, column, type")
         return added
 
     command(_extract, "source", "staging")
@@ -138,13 +161,15 @@ def _parser() -> argparse.ArgumentParser:
     _add_warehouse_options(command(_load, "staging"))
     whole = command(_refresh, "source", "staging")
     whole.add_argument("--check", action="store_true", help="also run the quality checks")
-    whole.add_argument("--resume", action="store_true", help="skip what the last run finished")
+    whole.add_argument("--resume", action="store_true", help="go on with a run that stopped")
     _add_warehouse_options(whole)
     _add_warehouse_options(command(_audit, "source"))
+    _add_warehouse_options(command(_setup, "source", "staging"))
     command(_publish, "source", "releases").add_argument(
         "--scheduled-at", required=True, type=datetime.fromisoformat, help="ISO time of this run"
     )
     command(_export, "data", "target")
+    command(_expired, "table").add_argument("--keep", type=int, default=10, help="versions to keep")
     command(_jobs)
     run = command(_run, "data")
     run.add_argument("job", choices=all_jobs(), metavar="job")

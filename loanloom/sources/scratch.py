@@ -52,18 +52,6 @@ def materialize(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(folder.path)
 
 
-@contextmanager
-def cached(*frames: DataFrame) -> Iterator[None]:
-    """Let the actions inside share one computation of the frames; lost blocks are recomputed."""
-    for df in frames:
-        df.persist()
-    try:
-        yield
-    finally:
-        for df in frames:
-            df.unpersist()
-
-
 @contextmanager
 def interim_scope() -> Iterator[None]:
     """Remove at its end what :func:`materialize` wrote inside, so that streams leave no trail."""

@@ -5,21 +5,24 @@ import pytest
 from loanloom.cli import main
 from loanloom.jobs import all_jobs
 from loanloom.sources.jdbc import JdbcWarehouse
+from loanloom.sources.stored_table import StoredTable
 
 
 def test_stages_then_a_report_on_the_raw_zone(spark, source_dir, tmp_path):
     staging = ["--staging", str(tmp_path / "staging")]
-    main(["extract", "--source", source_dir, *staging])
+    (tmp_path / "types.json").write_text(json.dumps({"bureau": {"SK_ID_CURR": "string"}}))
+    main(["extract", "--source", source_dir, *staging, "--types", str(tmp_path / "types.json")])
     main(["transform", *staging])
     main(["load", *staging, "--database", "from_command_line"])
     assert spark.table("from_command_line.application_train").count() == 4
+    assert ("SK_ID_CURR", "string") in spark.table("from_command_line.bureau").dtypes
     main(["run", "dq_suite", "--data", f"{tmp_path}/staging/raw", "--output", f"{tmp_path}/out"])
     assert spark.read.parquet(f"{tmp_path}/out").where("is_warning").count() == 5
 
 
 def test_refresh_into_a_relational_database(spark, source_dir, tmp_path, capsys):
     # The credentials are made up for the test.
-    login, url = {"user": "analyst", "password": "made-up"}, "jdbc:derby:memory:cli;create=true"
+    login, url = {"user": "analyst", "password": "made-up"}, "jdbc:derby:memory:cli"
     (tmp_path / "login.json").write_text(json.dumps(login))
     folders = ["--source", source_dir, "--staging", str(tmp_path / "staging")]
     database = ["--jdbc-url", url, "--jdbc-properties", str(tmp_path / "login.json")]
@@ -37,7 +40,7 @@ def test_publish_export_and_audit(spark, source_dir, tmp_path, capsys):
     assert "duplicate_keys" in capsys.readouterr().out
     assert spark.read.parquet(f"{tmp_path}/warehouse/application_train").count() == 4
     key = spark.sql("SHOW TBLPROPERTIES audited.application_train (primary_key)").first()
-    assert key.value == "sk_id_curr"
+    assert key.value == "SK_ID_CURR"
 
 
 def test_every_job_is_listed_with_its_purpose(capsys):
@@ -49,3 +52,11 @@ def test_every_job_is_listed_with_its_purpose(capsys):
 def test_an_option_that_a_job_lacks_is_refused(spark, tiny_dir):
     with pytest.raises(SystemExit, match="takes no pace"):
         main(["run", "preview", "--data", tiny_dir, "--every", "10 minutes"])
+
+
+def test_expired_folders_are_listed_but_not_deleted(spark, tmp_path, capsys):
+    table = StoredTable(spark, str(tmp_path))
+    for version in range(3):
+        table.replace([0], spark.range(version, version + 1), version)
+    main(["expired", "--table", str(tmp_path), "--keep", "1"])
+    assert spark.read.parquet(*capsys.readouterr().out.split()).collect() == [(1,)]

@@ -4,6 +4,7 @@ from pathlib import Path
 
 import pytest
 
+from loanloom.functions.columns import content_checksum
 from loanloom.plans import loads, refresh, releases
 from loanloom.recipe import BALANCE, BUREAU, CATEGORY_RULES, SOURCE_TABLES, TEST, TRAIN
 from loanloom.session import together
@@ -111,6 +112,23 @@ def test_a_resumed_run_repeats_only_the_unfinished_load(spark, source_dir, stagi
     assert set(Path(staging).rglob("*.parquet")) == staged
 
 
+def test_resuming_after_a_finished_run_refreshes(spark, source_dir, staging):
+    warehouse = new_warehouse(spark)
+    refresh.full_refresh(spark, source_dir, staging, warehouse)
+    Path(source_dir, f"{BALANCE}.csv").write_text(WORKED_EXAMPLE[BALANCE] + "7,0,1\n")
+    refresh.full_refresh(spark, source_dir, staging, warehouse, resume=True)
+    assert warehouse.count(BALANCE) == 7
+
+
+def test_equal_rows_and_moved_nulls_change_a_checksum(spark):
+    def checksum(*rows):
+        df = spark.createDataFrame(list(rows), "a LONG, b LONG")
+        return df.selectExpr(content_checksum(df)).first()[0]
+
+    tables = [(), ((1, 2),) * 2, ((3, 4),) * 2, ((1, None),), ((None, 1),)]
+    assert len({checksum(*rows) for rows in tables}) == len(tables)
+
+
 def test_a_database_is_reloaded_after_the_catalog_has_forgotten_it(spark, tiny_dir):
     warehouse = new_warehouse(spark)
     first = refresh.load_zone(spark, tiny_dir, warehouse)
