@@ -148,7 +148,7 @@ def _finish_times(sized: DataFrame, sources: Lookup, mix: Mix) -> DataFrame:
         .selectExpr("queue", "copy", draw, "row", "size")
     )
     # One running sum through all queues, so that a large source is cut into blocks like any other.
-    queued = ordered_table(copies, ["queue", "copy", "draw"]).add(words=running_sum("size"))
+    queued = ordered_table(copies, ["queue", "copy", "draw", "row"]).add(words=running_sum("size"))
     finish = f"(words - {mix.max_repeats} * words_before) / weight AS finish"
     weighted = sources.attach(queued.rows(), spread_by="row").where("weight > 0")
     return weighted.selectExpr(finish, "queue", "row", "size")
