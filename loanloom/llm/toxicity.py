@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from loanloom.llm.arrays import equal_runs, find, offsets_of, owners, ranges, scramble
 from loanloom.llm.batches import slices, text_function
 from loanloom.llm.words import hash_words, letters_only
-from loanloom.operators.frames import aggregate
+from loanloom.operators.frames import aggregate, union_all
+from loanloom.sources.scratch import materialize
 
 # Wide enough that even a very long text does not hit a weight by chance.
 _HASH_BITS = 40
@@ -73,26 +74,36 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn ``labels.toxic`` from the whole texts of a bounded sample of the labelled documents.
 
-    The sample is drawn by a hash of ``doc_id`` and holds at most ``max_rows`` rows and
-    ``max_bytes`` of text. Labels other than 0 and 1, or without an id, are ignored, and an id that
-    has both is toxic. Without any label, all texts get the same low score.
+    The sample is drawn by a hash of ``doc_id`` and holds at most ``max_bytes`` of text and
+    ``max_rows`` rows. Half of those are kept for each label, since toxic texts are rare, and the
+    bias is corrected for that. Labels other than 0 and 1, or without an id, are ignored, and an id
+    that has both is toxic. Without any label, all texts get the same low score.
     """
-    sample = _labelled_sample(docs, labels, max_rows, max_bytes)
+    known = labels.selectExpr("doc_id", "try_cast(toxic AS INT) AS toxic").where("toxic IN (0, 1)")
+    per_id = aggregate(known, ["doc_id"], toxic="max(toxic) = 1")
+    usable = materialize(per_id.join(docs.select("doc_id").distinct(), "doc_id", "left_semi"))
+    true_prior = _log_odds(*usable.selectExpr("count_if(toxic)", "count(*)").first())
+
+    sample = _labelled_sample(docs, usable, max_rows, max_bytes)
     toxic = sample["toxic"].to_numpy()
+    prior = _log_odds(toxic.sum(), len(toxic))
     features, n_features, columns = _design_matrix(sample["text"].combine_chunks())
     values = _log_count_ratios(columns, np.repeat(toxic, n_features), len(features))
-    # Odds of one to nine stand in for missing labels.
-    prior = np.log((toxic.sum() + 1) / ((~toxic).sum() + 9))
     weights, bias = _follow_the_leader(n_features, columns, values, toxic, prior, learner)
     kept = np.flatnonzero(weights)
-    return ToxicityModel(features[kept], (weights * values)[kept], float(bias))
+    return ToxicityModel(features[kept], (weights * values)[kept], bias - prior + true_prior)
+
+
+def _log_odds(n_toxic: int, n_rows: int) -> float:
+    """Smoothed so that no labels at all give odds of one to nine."""
+    return np.log((n_toxic + 1) / (n_rows - n_toxic + 9))
 
 
 def _labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes: int) -> pa.Table:
-    known = labels.selectExpr("doc_id", "try_cast(toxic AS INT) AS toxic").where("toxic IN (0, 1)")
-    per_id = aggregate(known, ["doc_id"], toxic="max(toxic) = 1")
-    present = per_id.join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
-    chosen = present.orderBy(F.xxhash64("doc_id")).limit(max_rows)
+    chosen = union_all(
+        labels.where(side).orderBy(F.xxhash64("doc_id")).limit(max_rows // 2)
+        for side in ("toxic", "NOT toxic")
+    )
     texts = docs.selectExpr("doc_id", "coalesce(make_valid_utf8(text), '') AS text")
     drawn = (
         texts.join(F.broadcast(chosen), "doc_id")
