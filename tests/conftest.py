@@ -7,8 +7,12 @@ from loanloom.session import build_session
 from tests import datasets
 from tests.helpers import LARGE_DATA_PATHS, settings
 
-# The quick compiler alone suits thousands of short jobs.
-QUICK_JIT = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+# The quick compiler alone suits thousands of short jobs. Hadoop starts a process for every local
+# file that it makes, so those start the quick way, and below it is told to make no checksum files.
+JVM_OPTIONS = (
+    "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m "
+    "-Djdk.lang.Process.launchMechanism=VFORK"
+)
 
 
 @pytest.fixture(scope="session")
@@ -19,7 +23,8 @@ def spark(tmp_path_factory):
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
-            "spark.driver.extraJavaOptions": f"{QUICK_JIT} -Dderby.system.home={folder}",
+            "spark.driver.extraJavaOptions": f"{JVM_OPTIONS} -Dderby.system.home={folder}",
+            "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
             "spark.sql.artifact.isolation.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(folder / "shared"),
