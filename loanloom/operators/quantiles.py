@@ -10,11 +10,12 @@ import math
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
+from itertools import zip_longest
 
 from pyspark.sql import DataFrame, Row
 
-from loanloom.functions.columns import number_of, present
-from loanloom.functions.sql import any_of, literal
+from loanloom.functions.columns import present
+from loanloom.functions.sql import literal
 from loanloom.operators.frames import aggregate, by_slot, melt_numbers, with_columns
 
 # The first scan cuts every doubling of magnitude into 64 buckets. Doubles span 2,100 doublings,
@@ -72,17 +73,15 @@ def _zoom(df: DataFrame, ranges: list[_Range]) -> list[Row]:
     for number, span in enumerate(ranges):
         width = (span.high - span.low) / n_buckets if span.n_values > n_buckets else 0.0
         by_column[span.column].append((number, span.low, span.high, width))
-    own_ranges = by_slot(
-        list(by_column.values()), "ARRAY<STRUCT<number INT, low DOUBLE, high DOUBLE, width DOUBLE>>"
-    )
-    is_wanted = any_of(
-        f"{number_of(df, span.column)} BETWEEN {literal(span.low)} AND {literal(span.high)}"
-        for span in ranges
-    )
+    # A column's ranges are disjoint, so a value is tested against each and is never multiplied.
+    kind = "STRUCT<number INT, low DOUBLE, high DOUBLE, width DOUBLE>"
+    own_ranges = [by_slot(list(nth), kind) for nth in zip_longest(*by_column.values())]
+    cases = " ".join(f"WHEN value >= {r}.low AND value <= {r}.high THEN {r}" for r in own_ranges)
     inside = (
-        melt_numbers(df.where(is_wanted), by_column)
-        .selectExpr("value", f"inline({own_ranges})")
-        .where("value >= low AND value <= high")
+        melt_numbers(df, by_column)
+        .selectExpr("value", f"CASE {cases} END AS span")
+        .where("span IS NOT NULL")
+        .select("value", "span.*")
     )
     bucket = "IF(width = 0, value, floor((value - low) / width))"
     wanted = by_slot([span.wanted for span in ranges], "ARRAY<BIGINT>")
