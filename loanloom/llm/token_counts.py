@@ -7,7 +7,7 @@ carries only the best score and the number of pieces on that path: no lattice, n
 import math
 import re
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property, lru_cache
 from operator import itemgetter
 from pathlib import Path
@@ -62,7 +62,8 @@ class TokenCounter:
         Of paths with equal scores, the one whose last piece is longest wins. A character outside
         the vocabulary counts its UTF-8 bytes or, without byte fallback, one for each run of them.
         """
-        return text_function(self.count_texts, "BIGINT", text)
+        # A copy leaves behind the automaton and cache, which each task builds for itself.
+        return text_function(replace(self).count_texts, "BIGINT", text)
 
     def count_texts(self, texts: pa.Array) -> list[int]:
         """What :meth:`count` does inside a task."""
