@@ -67,13 +67,13 @@ def test_no_outliers_without_a_spread(spark):
     assert_rows(quality.check_outliers(df), [])
 
 
-def test_the_checks_are_counted_without_reading_any_column_twice(spark, tiny_dir):
+def test_all_three_checks_are_counted_in_one_scan(spark, tiny_dir):
     train = spark.read.parquet(f"{tiny_dir}/{TRAIN}.parquet")
     with settings(spark, {"spark.sql.debug.maxToStringFields": "100"}):
         plan = plan_of(quality.quality_findings(train, CATEGORY_RULES[TRAIN]))
     scans = re.findall(r"FileScan parquet \[(.*?)\]", plan)
     columns = re.findall(r"(\w+)#", ",".join(scans))
-    assert len(scans) == 2 and len(columns) == len(set(columns))
+    assert len(scans) == 1 and "row_id" not in columns
 
 
 def test_keys(example):
