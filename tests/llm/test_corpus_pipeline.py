@@ -16,8 +16,8 @@ PLANTED = {
     5001: prose(4, 200),
     5002: prose(4, 200),
     5003: edited(prose(4, 200), 0, 2),
-    5004: f"first {PASSAGE} end",
-    5005: f"second {PASSAGE} finish",
+    5004: f"{prose(5, 30)} ({PASSAGE})",
+    5005: f"[{PASSAGE}] {prose(6, 30)}",
 }
 
 
@@ -49,7 +49,7 @@ def test_each_filter_catches_its_own_case_and_spares_the_rest(results):
     assert planted_texts(results["toxicity"]) == clean
     assert planted_texts(results["minhash_dedup"]).keys() == {5001, 5004, 5005}
     cut = results["suffix_array_dedup"]
-    assert planted_texts(cut) == {5001: PLANTED[5001], 5004: "firstend", 5005: "secondfinish"}
+    assert planted_texts(cut) == {i: PLANTED[i].replace(PASSAGE, "") for i in (5001, 5004, 5005)}
     assert cut.where("NOT n_chars <=> length(text)").isEmpty()
 
 
