@@ -9,7 +9,9 @@ _MULTIPLIERS = 0xBF58476D1CE4E5B9, 0x94D049BB133111EB
 
 def offsets_of(sizes) -> np.ndarray:
     """Where each item starts, followed by the total size."""
-    return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
+    offsets = np.zeros(len(sizes) + 1, np.int64)
+    offsets[1:] = sizes
+    return offsets.cumsum()
 
 
 def owners(sizes) -> np.ndarray:
@@ -20,17 +22,17 @@ def owners(sizes) -> np.ndarray:
 def ranges(starts, sizes) -> np.ndarray:
     """``arange(start, start + size)`` for each item, end to end."""
     offsets = offsets_of(sizes)
-    return np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], sizes)
+    return np.arange(offsets[-1]) + (starts - offsets[:-1]).repeat(sizes)
 
 
 def equal_runs(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The starts and sizes of the runs in which no column changes."""
-    is_start = np.zeros(len(columns[0]), bool)
-    is_start[:1] = True
+    is_bound = np.zeros(len(columns[0]) + 1, bool)
+    is_bound[0] = is_bound[-1] = True
     for column in columns:
-        is_start[1:] |= column[1:] != column[:-1]
-    starts = np.flatnonzero(is_start)
-    return starts, np.diff(starts, append=len(is_start))
+        is_bound[1:-1] |= column[1:] != column[:-1]
+    (bounds,) = is_bound.nonzero()
+    return bounds[:-1], bounds[1:] - bounds[:-1]
 
 
 def true_runs(mask: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

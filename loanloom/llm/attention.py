@@ -15,7 +15,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from loanloom.llm.arrays import equal_runs, offsets_of, owners, ranges
 
 _BRANCHES = 16
-_LARGEST_LOGIT = 30
+_LARGEST_LOGIT = np.float32(30)
 
 
 @dataclass(frozen=True)
@@ -55,7 +55,7 @@ def _huffman_paths(counts: np.ndarray) -> np.ndarray:
         upwards.append(np.where(upwards[-1] < 0, -1, slot_of[n_leaves + upwards[-1] // _BRANCHES]))
     upwards = np.array(upwards)
     steps_up = (upwards >= 0).sum(axis=0) - 1 - np.arange(len(upwards) - 1)[:, None]
-    return np.take_along_axis(upwards, np.maximum(steps_up, -1), axis=0)
+    return np.ascontiguousarray(np.take_along_axis(upwards, np.maximum(steps_up, -1), axis=0))
 
 
 def _row_sums(values: np.ndarray) -> np.ndarray:
@@ -65,7 +65,26 @@ def _row_sums(values: np.ndarray) -> np.ndarray:
 
 
 def _exp(logits: np.ndarray) -> np.ndarray:
-    return np.exp(np.clip(logits, -_LARGEST_LOGIT, _LARGEST_LOGIT, out=logits), out=logits)
+    return np.exp(logits.clip(-_LARGEST_LOGIT, _LARGEST_LOGIT, out=logits), out=logits)
+
+
+def _log_shares(odds: np.ndarray, taken: np.ndarray, differentiate: bool) -> np.ndarray:
+    """The log softmax at some flat places; ``odds`` may then become the slopes in the logits."""
+    totals = _row_sums(odds)
+    logs = np.log(odds.take(taken) / totals.take(taken // _BRANCHES))
+    if differentiate:
+        odds /= totals
+        odds.reshape(-1)[taken] -= 1
+    return logs
+
+
+def _sum_runs(values: np.ndarray, order: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The sums of consecutive runs of ``values[order]``. Most runs need no adding."""
+    is_long = sizes > 1
+    sums = values.take(order[offsets_of(sizes)[:-1]], axis=0)
+    in_long_runs = values.take(order[is_long.repeat(sizes)], axis=0)
+    sums[is_long] = np.add.reduceat(in_long_runs, offsets_of(sizes[is_long])[:-1])
+    return sums
 
 
 class AttentionModel:
@@ -184,50 +203,62 @@ class AttentionModel:
                 distance=d_distance,
             )
             gradients += [(self._first_row[n] + np.arange(len(d)), d) for n, d in dense.items()]
-            gradients.append(self._sum_by_token(inputs.ravel(), d_keys.reshape(-1, width)))
+            by_token = inputs.ravel().astype(self._leaf_order.dtype).argsort(kind="stable")
+            starts, sizes = equal_runs(inputs.take(by_token))
+            d_embedding = _sum_runs(d_keys.reshape(-1, width), by_token, sizes)
+            gradients.append((inputs.take(by_token[starts]), d_embedding))
         return likelihoods.reshape(-1, stride).sum(axis=1, dtype=np.float64)
 
-    def _sum_by_token(self, tokens: np.ndarray, rows: np.ndarray):
-        order = np.argsort(tokens.astype(self._leaf_order.dtype), kind="stable")
-        starts, _ = equal_runs(tokens[order])
-        return tokens[order[starts]], np.add.reduceat(rows.take(order, axis=0), starts)
-
     def _descend_tree(self, hidden: np.ndarray, targets: np.ndarray, gradients: list | None):
-        """The log probability of each target, and the loss's slope in ``hidden``.
-
-        At each level the rows of a node are padded to whole blocks, so that one batched product
-        serves all nodes. Padding points at an extra row of zeros.
-        """
-        width, spare = self.shape.width, len(hidden)
-        tree = self._part("tree").reshape(-1, _BRANCHES, width)
-        hidden = np.concatenate([hidden, np.zeros((1, width), hidden.dtype)])
-        likelihoods, d_hidden = np.zeros(spare, hidden.dtype), np.zeros_like(hidden)
-        rows = np.flatnonzero(targets >= 0)
-        rows = rows[np.argsort(self._leaf_order[targets[rows]], kind="stable")]
-        for level in self._paths:
-            slots = level[targets[rows]]
-            rows, slots = rows[slots >= 0], slots[slots >= 0]
-            if not len(rows):
+        """The log probability of each target, and the loss's slope in ``hidden``."""
+        is_real, root = targets >= 0, self._part("tree")[-_BRANCHES:]
+        odds = _exp(hidden @ root.T)
+        taken = np.arange(0, odds.size, _BRANCHES) + self._paths[0].take(targets) % _BRANCHES
+        likelihoods, d_hidden = _log_shares(odds, taken, gradients is not None) * is_real, None
+        if gradients is not None:
+            odds[~is_real] = 0
+            d_hidden = odds @ root
+            gradients.append((len(self.weights) + np.arange(-_BRANCHES, 0), odds.T @ hidden))
+
+        (rows,) = is_real.nonzero()
+        rows = rows[self._leaf_order.take(targets[rows]).argsort(kind="stable")]
+        paths = self._paths[1:].take(targets[rows], axis=1)
+        # The few nodes below the root are busy, and each of the many deeper ones sees few rows.
+        for levels, block in (paths[:1], 64), (paths[1:], 8):
+            (steps,) = (levels.ravel() >= 0).nonzero()
+            if not len(steps):
                 break
-            starts, sizes = equal_runs(slots // _BRANCHES)
-            nodes, block = slots[starts] // _BRANCHES, min(len(rows) // len(starts) // 2 + 1, 128)
-            n_blocks = -(-sizes // block)
-            first_block = offsets_of(n_blocks)
-            places = ranges(first_block[:-1] * block, sizes)
-            grid = np.full(first_block[-1] * block, spare)
-            grid[places] = rows
-
-            states = hidden.take(grid.reshape(-1, block), axis=0)
-            branches = tree.take(np.repeat(nodes, n_blocks), axis=0)
-            odds = _exp(states @ branches.swapaxes(1, 2))
-            totals, taken = _row_sums(odds), places * _BRANCHES + slots % _BRANCHES
-            likelihoods[rows] += np.log(odds.take(taken) / totals.take(places))
+            visitors = rows[steps % len(rows)]
+            logs, d_states = self._branch(hidden, visitors, levels.take(steps), block, gradients)
+            likelihoods += np.bincount(visitors, logs, len(hidden))
             if gradients is not None:
-                odds /= totals
-                odds.reshape(-1)[taken] -= 1
-                d_states = (odds @ branches).reshape(-1, width)
-                d_hidden[grid] = d_hidden.take(grid, axis=0) + d_states
-                d_branches = np.add.reduceat(odds.swapaxes(1, 2) @ states, first_block[:-1])
-                own_rows = self._first_row["tree"] + nodes[:, None] * _BRANCHES + range(_BRANCHES)
-                gradients.append((own_rows.ravel(), d_branches.reshape(-1, width)))
-        return likelihoods, d_hidden[:-1]
+                for start, size in zip(*equal_runs(steps // len(rows))):
+                    own = visitors[start : start + size]
+                    d_hidden[own] = d_hidden.take(own, axis=0) + d_states[start : start + size]
+        return likelihoods, d_hidden
+
+    def _branch(self, hidden, rows, slots, block: int, gradients: list | None):
+        """The log probabilities of slots that are grouped by node, and the slopes in their rows.
+
+        The rows of a node are padded with zeros to whole blocks, so that one batched product
+        serves all nodes.
+        """
+        width = self.shape.width
+        starts, sizes = equal_runs(slots // _BRANCHES)
+        nodes, n_blocks = slots[starts] // _BRANCHES, -(-sizes // block)
+        first_block = offsets_of(n_blocks)
+        places = ranges(first_block[:-1] * block, sizes)
+        grid = np.full(first_block[-1] * block, len(hidden))
+        grid[places] = rows
+
+        padded = np.concatenate([hidden, np.zeros((1, width), hidden.dtype)])
+        states = padded.take(grid.reshape(-1, block), axis=0)
+        branches = self._part("tree").reshape(-1, _BRANCHES, width).take(nodes.repeat(n_blocks), 0)
+        odds = _exp(states @ branches.swapaxes(1, 2))
+        logs = _log_shares(odds, places * _BRANCHES + slots % _BRANCHES, gradients is not None)
+        if gradients is None:
+            return logs, None
+        d_branches = _sum_runs(odds.swapaxes(1, 2) @ states, np.arange(len(states)), n_blocks)
+        own_rows = self._first_row["tree"] + nodes[:, None] * _BRANCHES + np.arange(_BRANCHES)
+        gradients.append((own_rows.ravel(), d_branches.reshape(-1, width)))
+        return logs, (odds @ branches).reshape(-1, width).take(places, axis=0)

@@ -19,9 +19,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanloom.functions.sql import name_list
-from loanloom.llm.arrays import offsets_of, owners, ranges
+from loanloom.llm.arrays import RangeHasher, find, offsets_of, owners
 from loanloom.llm.attention import AttentionModel, Shape
-from loanloom.llm.batches import batch_builder, binary_array, byte_view, map_texts, sliced
+from loanloom.llm.batches import batch_builder, binary_array, byte_view, map_texts, sliced, slices
 from loanloom.llm.rows import TEXT_BYTES, releasing_shuffles
 from loanloom.llm.subwords import Subwords
 from loanloom.llm.words import count_words, split_words
@@ -35,33 +35,61 @@ _LONGEST_LEXICON_WORD = 48
 _PHASE_BOUNDS = (0, 1, 4, 16)
 
 
-def _encode_words(subwords: Subwords, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    return subwords.encode(" " + word.decode(errors="replace") for word in words.to_pylist())
+def _packed_ids(subwords: Subwords, words: pa.Array) -> pa.Array:
+    ids, n_ids = subwords.encode([" " + w.decode(errors="replace") for w in np.asarray(words)])
+    return binary_array(ids, n_ids * ids.itemsize)
+
+
+def _unpack_ids(subwords: Subwords, packed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    data, offsets = byte_view(packed)
+    return data.view(subwords.dtype), offsets // subwords.dtype.itemsize
+
+
+def _hash_each(words: pa.Array) -> np.ndarray:
+    data, offsets = byte_view(words)
+    return RangeHasher(data).hashes(offsets[:-1], offsets[1:])
+
+
+@dataclass(frozen=True)
+class _Reading:
+    """Texts as the numbers of their distinct words, and the lexicon's place for each or -1."""
+
+    n_words: np.ndarray
+    numbers: np.ndarray
+    distinct: pa.Array
+    places: np.ndarray
 
 
 @dataclass(frozen=True)
 class _Lexicon:
-    """The frequent words, with their counts and their subword ids end to end."""
+    """The frequent words in the order of their hashes, with their counts and packed subword ids."""
 
     subwords: Subwords
+    hashes: np.ndarray
     words: pa.Array
     counts: np.ndarray
-    ids: np.ndarray
-    n_ids: np.ndarray
-
-    def look_up(self, words: pa.Array) -> np.ndarray:
-        """The place of each word in the lexicon, or -1."""
-        return pc.index_in(words, self.words).fill_null(-1).to_numpy()
-
-    def encode(self, words: pa.Array, places: np.ndarray, n_words: np.ndarray):
+    ids: pa.Array
+
+    def read(self, texts: pa.Array) -> _Reading:
+        """Split texts into words and look up each distinct one."""
+        words, n_words = split_words(texts)
+        words = words.dictionary_encode()
+        hashes = _hash_each(words.dictionary)
+        in_order = np.argsort(hashes)
+        present, found = find(self.hashes, hashes[in_order])
+        is_same = pc.equal(words.dictionary.take(in_order[present]), self.words.take(found))
+        places = np.full(len(hashes), -1)
+        places[in_order[present]] = np.where(is_same, found, -1)
+        return _Reading(n_words, words.indices.to_numpy(), words.dictionary, places)
+
+    def encode(self, texts: _Reading) -> tuple[np.ndarray, np.ndarray]:
         """The subword ids of texts end to end, and their number per text."""
-        rare = words.filter(places < 0).dictionary_encode()
-        rare_ids, n_rare_ids = _encode_words(self.subwords, rare.dictionary)
-        ids, n_ids = np.append(self.ids, rare_ids), np.append(self.n_ids, n_rare_ids)
-        places = places.copy()
-        places[places < 0] = len(self.words) + rare.indices.to_numpy()
-        tokens = ids[ranges(offsets_of(n_ids)[places], n_ids[places])]
-        return tokens, np.diff(offsets_of(n_ids[places])[offsets_of(n_words)])
+        is_rare = texts.places < 0
+        frequent = self.ids.take(pa.array(texts.places, mask=is_rare))
+        rare = _packed_ids(self.subwords, texts.distinct.filter(is_rare))
+        by_word = pc.replace_with_mask(frequent, is_rare, rare).take(texts.numbers)
+        ids, offsets = _unpack_ids(self.subwords, by_word)
+        return ids, np.diff(offsets[offsets_of(texts.n_words)])
 
 
 @dataclass(frozen=True)
@@ -139,8 +167,7 @@ def fit_language_model(
 
 def _encoded_words(counts: DataFrame, subwords: Subwords) -> DataFrame:
     def encode(batch):
-        ids, n_ids = _encode_words(subwords, batch["text"])
-        return batch["text"], batch["n"], binary_array(ids, n_ids * ids.itemsize)
+        return batch["text"], batch["n"], _packed_ids(subwords, batch["text"])
 
     words = counts.withColumnRenamed("word", "text")
     return materialize(map_texts(words, encode, "word BINARY, n BIGINT, ids BINARY"))
@@ -154,21 +181,18 @@ def _frequent_condition(words: DataFrame, limit: int) -> str:
     return f"n >= {least} AND length(word) <= {_LONGEST_LEXICON_WORD}"
 
 
-def _unpack_ids(packed: pa.Array, subwords: Subwords) -> tuple[np.ndarray, np.ndarray]:
-    data, offsets = byte_view(packed)
-    return data.view(subwords.dtype), np.diff(offsets) // subwords.dtype.itemsize
-
-
 def _lexicon(frequent: pa.Table, subwords: Subwords) -> _Lexicon:
-    words = frequent["word"].combine_chunks().cast(pa.large_binary())
-    ids, n_ids = _unpack_ids(frequent["ids"].combine_chunks(), subwords)
-    return _Lexicon(subwords, words, frequent["n"].to_numpy(), ids, n_ids)
+    words, ids = (frequent[c].combine_chunks().cast(pa.large_binary()) for c in ("word", "ids"))
+    hashes = np.concatenate([_hash_each(words[part]) for part in [slice(0), *slices(words)]])
+    order = np.argsort(hashes)
+    counts = frequent["n"].to_numpy()[order]
+    return _Lexicon(subwords, hashes[order], words.take(order), counts, ids.take(order))
 
 
 def _subword_counts(words: DataFrame, subwords: Subwords) -> np.ndarray:
     def count(batch):
-        ids, n_ids = _unpack_ids(batch["text"], subwords)
-        counts = np.bincount(ids, np.repeat(batch["n"].to_numpy(), n_ids))
+        ids, offsets = _unpack_ids(subwords, batch["text"])
+        counts = np.bincount(ids, np.repeat(batch["n"].to_numpy(), np.diff(offsets)))
         return np.flatnonzero(counts), counts[counts > 0]
 
     partial_counts = map_texts(words.selectExpr("ids AS text", "n"), count, "id INT, n DOUBLE")
@@ -185,8 +209,7 @@ def _train(texts: DataFrame, lexicon: _Lexicon, network: AttentionModel) -> None
     def train_replica(batches):
         replica, n_seen = deepcopy(network), 0
         for batch in sliced(batches, _SLICE_BYTES):
-            words, n_words = split_words(batch["text"])
-            tokens, sizes = lexicon.encode(words, lexicon.look_up(words), n_words)
+            tokens, sizes = lexicon.encode(lexicon.read(batch["text"]))
             replica.learn(tokens, sizes)
             n_seen += len(tokens) + len(sizes)
         rows = np.flatnonzero(replica.squares != network.squares)
@@ -202,16 +225,16 @@ def _train(texts: DataFrame, lexicon: _Lexicon, network: AttentionModel) -> None
 
 
 def _score_texts(lexicon: _Lexicon, network: AttentionModel, whole: float, batch: pa.RecordBatch):
-    words, n_words = split_words(batch["text"])
-    places, text = lexicon.look_up(words), owners(n_words)
-    logs = np.append(np.log10((lexicon.counts + 0.5) / whole), 0)
-    rare_offsets = offsets_of(np.bincount(text[places < 0], minlength=len(batch)))
-    tokens, sizes = lexicon.encode(words, places, n_words)
+    texts = lexicon.read(batch["text"])
+    is_rare, text = (texts.places < 0)[texts.numbers], owners(texts.n_words)
+    logs = np.append(np.log10((lexicon.counts + 0.5) / whole), 0)[texts.places]
+    rare_offsets = offsets_of(np.bincount(text[is_rare], minlength=len(batch)))
+    tokens, sizes = lexicon.encode(texts)
     return (
         batch["kept"],
-        n_words,
-        np.bincount(text, logs[places], len(batch)),
-        pa.ListArray.from_arrays(rare_offsets, words.filter(places < 0)),
+        texts.n_words,
+        np.bincount(text, logs[texts.numbers], len(batch)),
+        pa.ListArray.from_arrays(rare_offsets, texts.distinct.take(texts.numbers[is_rare])),
         sizes + 1,
         network.log10_probabilities(tokens, sizes),
     )
