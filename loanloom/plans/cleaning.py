@@ -50,17 +50,19 @@ def load_caps(spark: SparkSession, folder: str) -> Caps:
     return {row.column_name: row.cap for row in stored.collect()}
 
 
-def pinned_caps(spark: SparkSession, data_dir: str, work_dir: str | None, job_dir: str) -> Caps:
-    """The caps with which the job in ``job_dir`` first started; a later refit does not move them.
+def stored_caps(spark: SparkSession, data_dir: str, work_dir: str | None) -> Caps:
+    """The caps that the jobs in ``work_dir`` share, fitted and stored first if there are none."""
+    folder = work_folder(spark, work_dir, "caps")
+    if not is_written(spark, folder, CAPS_TABLE):
+        store_caps(read_table(spark, data_dir, TRAIN), folder)
+    return load_caps(spark, folder)
 
-    They are copied from those that the jobs in ``work_dir`` share, which are fitted if absent.
-    """
+
+def pinned_caps(spark: SparkSession, data_dir: str, work_dir: str | None, job_dir: str) -> Caps:
+    """The shared caps as the job in ``job_dir`` first saw them; a refit does not move these."""
     pinned = DocumentLog(spark, child(job_dir, "caps"))
     if pinned.latest() is None:
-        shared = work_folder(spark, work_dir, "caps")
-        if not is_written(spark, shared, CAPS_TABLE):
-            store_caps(read_table(spark, data_dir, TRAIN), shared)
-        pinned.append(load_caps(spark, shared))
+        pinned.append(stored_caps(spark, data_dir, work_dir))
     return pinned.latest()
 
 
