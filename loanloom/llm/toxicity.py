@@ -135,12 +135,14 @@ def _design_matrix(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]
         hashes, rows = _features(texts[part])
         cells = np.sort((rows + part.start) << _HASH_BITS | hashes)
         parts.append(cells[equal_runs(cells)[0]])
-    hashes = np.concatenate(parts)
-    hashes &= mask
-    hashes.sort()
-    hashes = hashes[1:][hashes[1:] == hashes[:-1]]
-    features = hashes[equal_runs(hashes)[0]]
 
+    def repeated(prefix: int) -> np.ndarray:
+        own = [cells[(cells & mask) >> (_HASH_BITS - 3) == prefix] & mask for cells in parts]
+        hashes, counts = np.unique(np.concatenate(own), return_counts=True)
+        return hashes[counts > 1]
+
+    # An eighth of the hashes at a time, so that the cells are never held twice.
+    features = np.concatenate([repeated(prefix) for prefix in range(8)])
     n_features, columns = np.zeros(len(texts), np.int64), []
     for cells in parts:
         present, column = find(features, cells & mask)
@@ -166,7 +168,7 @@ def _log_count_ratios(columns: np.ndarray, toxic: np.ndarray, n_columns: int) ->
 
 def _follow_the_leader(n_features, columns, values, toxic, prior, learner: Ftrl):
     """The weights and the bias after mini-batch FTRL-proximal steps."""
-    used = values[columns] != 0
+    used = (values != 0)[columns]
     offsets = np.searchsorted(np.flatnonzero(used), offsets_of(n_features))
     n_features, columns = np.diff(offsets), columns[used]
     pulls, squares = np.zeros(len(values)), np.zeros(len(values))
