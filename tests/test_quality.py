@@ -6,7 +6,7 @@ from loanloom.operators import quality
 from loanloom.operators.batching import batch_ledger
 from loanloom.operators.keys import check_foreign_key, check_primary_key
 from loanloom.operators.outliers import fit_fences
-from loanloom.operators.profile import exact_profile
+from loanloom.operators.profile import control_totals, exact_profile
 from loanloom.plans.refresh import read_sources
 from loanloom.recipe import BALANCE, BUREAU, CATEGORY_RULES, PRIMARY_KEYS, TRAIN
 from tests.helpers import assert_rows, plan_of, settings
@@ -91,3 +91,15 @@ def test_batch_ledger_follows_file_order(example):
 def test_profile_tells_large_integers_apart(spark):
     df = spark.createDataFrame([(2**62,), (2**62 + 1,)], "x LONG")
     assert exact_profile(df).first().n_distinct == 2
+
+
+def test_control_totals_come_from_one_aggregate_without_a_row_per_cell(spark):
+    rows = [(1, 5, "añb"), (2, None, ""), (3, -2, None), (4, None, "x")]
+    table = spark.createDataFrame(rows, "row_id LONG, `a.b` INT, note STRING")
+    totals = control_totals(table)
+    assert "posexplode" not in plan_of(totals)
+    assert_rows(totals, [("a.b", 1, "int", 4, 2, 3.0, 5.0), ("note", 2, "string", 4, 1, 4.0, 3.0)])
+    assert_rows(
+        control_totals(table.limit(0)),
+        [("a.b", 1, "int", 0, 0, 0.0, None), ("note", 2, "string", 0, 0, 0.0, None)],
+    )
