@@ -16,6 +16,11 @@ from loanloom.llm.arrays import equal_runs, offsets_of, owners, ranges
 
 _BRANCHES = 16
 _LARGEST_LOGIT = np.float32(30)
+# The root and the nodes below it are few and busy; each of the many deeper ones sees few tokens.
+_BUSY_LEVELS = 2
+_DEEP_BLOCK_ROWS = 8
+# No score depends on the batch, and scoring holds no gradients, so its batches can be larger.
+_SCORING_WINDOWS = 1024
 
 
 @dataclass(frozen=True)
@@ -83,10 +88,22 @@ def _sum_runs(values: np.ndarray, order: np.ndarray, sizes: np.ndarray) -> np.nd
     is_long = sizes > 1
     sums = values.take(order[offsets_of(sizes)[:-1]], axis=0)
     in_long_runs = values.take(order[is_long.repeat(sizes)], axis=0)
-    sums[is_long] = np.add.reduceat(in_long_runs, offsets_of(sizes[is_long])[:-1])
+    if values.shape[-1] % 2 == 0:
+        # reduceat walks down one column at a time, and a complex number holds two of them.
+        in_long_runs = in_long_runs.view(np.result_type(values, 1j))
+    sums[is_long] = np.add.reduceat(in_long_runs, offsets_of(sizes[is_long])[:-1]).view(sums.dtype)
     return sums
 
 
+class _BusyLevel:
+    """A level of the tree, from the slot that each leaf passes in it, or -1 for the last leaves."""
+
+    def __init__(self, slots: np.ndarray):
+        nodes, self.branch_of = np.divmod(slots[slots >= 0], _BRANCHES)
+        starts, sizes = equal_runs(nodes)
+        self.nodes, self.first_leaves = nodes[starts], offsets_of(sizes)
+
+
 class AttentionModel:
     """All parameters are rows of the matrix ``weights``, so that replicas are easy to average.
 
@@ -98,9 +115,13 @@ class AttentionModel:
         counts = counts + 0.5
         self.shape, self.end = shape, len(counts) - 1
         self._paths = _huffman_paths(counts)
-        # In this order, the tokens below any node are adjacent.
-        leaf_order = np.argsort(np.lexsort(self._paths[::-1]))
-        self._leaf_order = leaf_order.astype(np.min_scalar_type(self.end))
+        # Leaves are numbered so that those below any node are adjacent, and the root's come last.
+        depths = (self._paths >= 0).sum(axis=0)
+        by_leaf = np.lexsort([*self._paths[::-1], depths == 1])
+        self._leaf_of = np.argsort(by_leaf).astype(np.min_scalar_type(self.end))
+        self._busy_levels = [_BusyLevel(slots) for slots in self._paths[:_BUSY_LEVELS, by_leaf]]
+        self._deep_paths = np.ascontiguousarray(self._paths[_BUSY_LEVELS:, by_leaf])
+        self._is_deep = depths[by_leaf] > _BUSY_LEVELS
         places = np.arange(shape.context)
         self._distances = places[-shape.stride :, None] - places
 
@@ -139,7 +160,7 @@ class AttentionModel:
 
     def log10_probabilities(self, tokens: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         """The log10 probability of each text, its end included."""
-        windows, step = self.windows(tokens, sizes), self.shape.batch_windows
+        windows, step = self.windows(tokens, sizes), _SCORING_WINDOWS
         totals = [
             self.evaluate(windows.inputs[at : at + step], windows.targets[at : at + step])
             for at in range(0, len(windows.texts), step)
@@ -174,17 +195,22 @@ class AttentionModel:
         attention *= (self._distances >= 0).astype(attention.dtype)
         attention /= _row_sums(attention)
         attended = (attention @ keys).reshape(-1, width)
-        mixed = own + attended @ value
-        active = np.maximum(mixed @ up, 0)
-        hidden = mixed + active @ down
+        mixed = attended @ value
+        mixed += own
+        active = mixed @ up
+        active.clip(0, np.inf, out=active)
+        hidden = active @ down
+        hidden += mixed
         # A constant last unit makes the tree's last column its bias.
         hidden[:, -1] = 1
         likelihoods, d_hidden = self._descend_tree(hidden, targets.ravel(), gradients)
 
         if gradients is not None:
             d_hidden[:, -1] = 0
-            d_active = (d_hidden @ down.T) * (active > 0)
-            d_mixed = d_hidden + d_active @ up.T
+            d_active = d_hidden @ down.T
+            d_active *= active > 0
+            d_mixed = d_active @ up.T
+            d_mixed += d_hidden
             d_attended = d_mixed @ value.T
             d_logits = d_attended.reshape(queries.shape) @ keys.swapaxes(1, 2)
             d_logits -= _row_sums(d_attended * attended).reshape(-1, stride, 1)
@@ -203,7 +229,7 @@ class AttentionModel:
                 distance=d_distance,
             )
             gradients += [(self._first_row[n] + np.arange(len(d)), d) for n, d in dense.items()]
-            by_token = inputs.ravel().astype(self._leaf_order.dtype).argsort(kind="stable")
+            by_token = inputs.ravel().astype(self._leaf_of.dtype).argsort(kind="stable")
             starts, sizes = equal_runs(inputs.take(by_token))
             d_embedding = _sum_runs(d_keys.reshape(-1, width), by_token, sizes)
             gradients.append((inputs.take(by_token[starts]), d_embedding))
@@ -211,54 +237,76 @@ class AttentionModel:
 
     def _descend_tree(self, hidden: np.ndarray, targets: np.ndarray, gradients: list | None):
         """The log probability of each target, and the loss's slope in ``hidden``."""
-        is_real, root = targets >= 0, self._part("tree")[-_BRANCHES:]
-        odds = _exp(hidden @ root.T)
-        taken = np.arange(0, odds.size, _BRANCHES) + self._paths[0].take(targets) % _BRANCHES
-        likelihoods, d_hidden = _log_shares(odds, taken, gradients is not None) * is_real, None
+        (rows,) = (targets >= 0).nonzero()
+        leaves = self._leaf_of.take(targets.take(rows))
+        order = leaves.argsort(kind="stable")
+        rows, leaves = rows.take(order), leaves.take(order).astype(np.intp)
+        # The last row of each is zero. It fills blocks and stands for the places without a target.
+        states = np.zeros((len(rows) + 1, self.shape.width), hidden.dtype)
+        logs = np.zeros(len(states), hidden.dtype)
+        d_states = None if gradients is None else np.zeros_like(states)
+        hidden.take(rows, axis=0, out=states[:-1], mode="clip")
+
+        for level in self._busy_levels:
+            passed = self._pass_busy_level(level, states, leaves, d_states, gradients)
+            logs[: len(passed)] += passed
+        (deep,) = self._is_deep.take(leaves).nonzero()
+        if len(deep):
+            logs[deep] += self._pass_deep_levels(deep, states, leaves, d_states, gradients)
+
+        back = np.full(len(hidden), len(rows))
+        back[rows] = np.arange(len(rows))
+        return logs.take(back), None if gradients is None else d_states.take(back, axis=0)
+
+    def _pass_busy_level(self, level: _BusyLevel, states, leaves, d_states, gradients):
+        """The log probabilities of the branches taken. The rows of a node are one slice."""
+        bounds = leaves.searchsorted(level.first_leaves).tolist()
+        parts = list(zip(self._branches_of(level.nodes), map(slice, bounds, bounds[1:])))
+        odds = np.empty((bounds[-1], _BRANCHES), states.dtype)
+        for branches, part in parts:
+            np.dot(states[part], branches.T, out=odds[part])
+        taken = np.arange(0, odds.size, _BRANCHES) + level.branch_of.take(leaves[: len(odds)])
+        logs = _log_shares(_exp(odds), taken, gradients is not None)
         if gradients is not None:
-            odds[~is_real] = 0
-            d_hidden = odds @ root
-            gradients.append((len(self.weights) + np.arange(-_BRANCHES, 0), odds.T @ hidden))
-
-        (rows,) = is_real.nonzero()
-        rows = rows[self._leaf_order.take(targets[rows]).argsort(kind="stable")]
-        paths = self._paths[1:].take(targets[rows], axis=1)
-        # The few nodes below the root are busy, and each of the many deeper ones sees few rows.
-        for levels, block in (paths[:1], 64), (paths[1:], 8):
-            (steps,) = (levels.ravel() >= 0).nonzero()
-            if not len(steps):
-                break
-            visitors = rows[steps % len(rows)]
-            logs, d_states = self._branch(hidden, visitors, levels.take(steps), block, gradients)
-            likelihoods += np.bincount(visitors, logs, len(hidden))
-            if gradients is not None:
-                for start, size in zip(*equal_runs(steps // len(rows))):
-                    own = visitors[start : start + size]
-                    d_hidden[own] = d_hidden.take(own, axis=0) + d_states[start : start + size]
-        return likelihoods, d_hidden
-
-    def _branch(self, hidden, rows, slots, block: int, gradients: list | None):
-        """The log probabilities of slots that are grouped by node, and the slopes in their rows.
+            for branches, part in parts:
+                d_states[part] += odds[part].dot(branches)
+            d_branches = np.concatenate([odds[part].T.dot(states[part]) for _, part in parts])
+            gradients.append((self._rows_of(level.nodes), d_branches))
+        return logs
+
+    def _pass_deep_levels(self, deep: np.ndarray, states, leaves, d_states, gradients):
+        """The log probabilities of the remaining paths of the rows ``deep``.
 
         The rows of a node are padded with zeros to whole blocks, so that one batched product
-        serves all nodes.
+        serves all nodes of all levels.
         """
-        width = self.shape.width
+        width, block = self.shape.width, _DEEP_BLOCK_ROWS
+        paths = self._deep_paths.take(leaves.take(deep), axis=1)
+        (steps,) = (paths.ravel() >= 0).nonzero()
+        levels, visitors = np.divmod(steps, len(deep))
+        slots, rows = paths.take(steps), deep.take(visitors)
         starts, sizes = equal_runs(slots // _BRANCHES)
         nodes, n_blocks = slots[starts] // _BRANCHES, -(-sizes // block)
         first_block = offsets_of(n_blocks)
         places = ranges(first_block[:-1] * block, sizes)
-        grid = np.full(first_block[-1] * block, len(hidden))
+        grid = np.full(first_block[-1] * block, len(leaves))
         grid[places] = rows
 
-        padded = np.concatenate([hidden, np.zeros((1, width), hidden.dtype)])
-        states = padded.take(grid.reshape(-1, block), axis=0)
-        branches = self._part("tree").reshape(-1, _BRANCHES, width).take(nodes.repeat(n_blocks), 0)
-        odds = _exp(states @ branches.swapaxes(1, 2))
+        blocks = states.take(grid.reshape(-1, block), axis=0)
+        branches = self._branches_of(nodes.repeat(n_blocks))
+        odds = _exp(blocks @ branches.swapaxes(1, 2))
         logs = _log_shares(odds, places * _BRANCHES + slots % _BRANCHES, gradients is not None)
-        if gradients is None:
-            return logs, None
-        d_branches = _sum_runs(odds.swapaxes(1, 2) @ states, np.arange(len(states)), n_blocks)
-        own_rows = self._first_row["tree"] + nodes[:, None] * _BRANCHES + np.arange(_BRANCHES)
-        gradients.append((own_rows.ravel(), d_branches.reshape(-1, width)))
-        return logs, (odds @ branches).reshape(-1, width).take(places, axis=0)
+        if gradients is not None:
+            d_branches = _sum_runs(odds.swapaxes(1, 2) @ blocks, np.arange(len(blocks)), n_blocks)
+            gradients.append((self._rows_of(nodes), d_branches.reshape(-1, width)))
+            d_steps = (odds @ branches).reshape(-1, width).take(places, axis=0)
+            for start, size in zip(*equal_runs(levels)):
+                own = rows[start : start + size]
+                d_states[own] = d_states.take(own, axis=0) + d_steps[start : start + size]
+        return np.bincount(visitors, logs)
+
+    def _branches_of(self, nodes: np.ndarray) -> np.ndarray:
+        return self._part("tree").reshape(-1, _BRANCHES, self.shape.width).take(nodes, axis=0)
+
+    def _rows_of(self, nodes: np.ndarray) -> np.ndarray:
+        return (self._first_row["tree"] + nodes[:, None] * _BRANCHES + np.arange(_BRANCHES)).ravel()

@@ -53,6 +53,23 @@ def test_the_next_token_has_a_distribution_that_ignores_later_tokens(network):
     assert network.evaluate(np.where(inputs < 8, 0, inputs), targets) != pytest.approx(logs)
 
 
+@pytest.mark.parametrize("n_ids, width", [(16, 3), (31, 4), (256, 5), (4096, 4)])
+def test_trees_of_any_depth_give_distributions_before_and_after_learning(n_ids, width):
+    model = AttentionModel(np.ones(n_ids), Shape(width=width, context=2, stride=1))
+    inputs, targets = np.tile([1, 2], (n_ids, 1)), np.arange(n_ids)[:, None]
+    assert np.exp(model.evaluate(inputs, targets)) == pytest.approx(1 / n_ids, rel=1e-5)
+    model.learn(np.tile([1, 2, 3], 2000), np.array([6000]))
+    shares = np.exp(model.evaluate(inputs, targets))
+    assert shares.sum() == pytest.approx(1, rel=1e-5) and shares.argmax() == 3
+
+
+def test_a_score_does_not_depend_on_where_batches_end(network):
+    tokens, sizes = random_texts(9000, 0, 5000)
+    windows = network.windows(tokens, sizes)
+    at_once = np.bincount(windows.texts, network.evaluate(windows.inputs, windows.targets))
+    assert network.log10_probabilities(tokens, sizes) == pytest.approx(at_once / np.log(10))
+
+
 def test_overlapping_windows_predict_each_token_once(network):
     tokens, sizes = random_texts(9, 0, 4, 3)
     windows = network.windows(tokens, sizes)
