@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 
 from loanloom.functions.columns import ROW_ID, data_columns, float_columns, require
 from loanloom.functions.sql import name_list, quoted
-from loanloom.operators.frames import aggregate, melt, nan_to_null, with_columns
-from loanloom.operators.skew import Lookup
+from loanloom.operators.frames import aggregate, melt, nan_to_null, union_all, with_columns
+from loanloom.operators.keys import rows_per_key
+from loanloom.operators.skew import Lookup, spread_by_size
 
 
 def keep_first(df: DataFrame, keys: Sequence[str], order_by: str = ROW_ID) -> DataFrame:
@@ -32,24 +33,25 @@ def keep_first_and_count(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 def count_duplicates(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row: n_rows, n_keys, and n_dropped, the rows that :func:`keep_first` would remove."""
     require(df, keys)
-    return _duplicate_totals(aggregate(df, keys, _rows="count(*)"))
+    return aggregate(
+        rows_per_key(df, keys),
+        [],
+        n_rows="coalesce(sum(_rows), 0)",
+        n_keys="count(*)",
+        n_dropped="coalesce(sum(_rows - 1), 0)",
+    )
 
 
 def count_exact_repeats(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """As :func:`count_duplicates`, plus n_exact_repeats: the rows equal to an earlier row."""
-    versions = aggregate(nan_to_null(df), data_columns(df), _rows="count(*)")
-    per_key = aggregate(versions, keys, _versions="count(*)", _rows="sum(_rows)")
-    return _duplicate_totals(per_key, n_exact_repeats="coalesce(sum(_rows - _versions), 0)")
-
-
-def _duplicate_totals(per_key: DataFrame, **more: str) -> DataFrame:
+    values = nan_to_null(df).drop(ROW_ID)
+    versions = aggregate(spread_by_size(values).distinct(), [], _versions="count(*)")
+    counts = count_duplicates(values, keys)
     return aggregate(
-        per_key,
+        union_all([counts, versions]),
         [],
-        n_rows="coalesce(sum(_rows), 0)",
-        n_keys="count(*)",
-        n_dropped="coalesce(sum(_rows - 1), 0)",
-        **more,
+        **{name: f"coalesce(sum({name}), 0)" for name in counts.columns},
+        n_exact_repeats="coalesce(sum(n_rows) - sum(_versions), 0)",
     )
 
 

@@ -3,10 +3,36 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import IntegralType
 
 from loanloom.functions.sql import any_null, quoted
 from loanloom.operators.frames import aggregate, with_columns
 
+# So many consecutive numbers are counted in one row; a power of two.
+_STRETCH = 16
+
+
+def rows_per_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each distinct key with its number of ``_rows``; null is a key value.
+
+    If a composite key ends in a whole number, such as a month, neighbouring numbers are counted
+    side by side in one row, so that far fewer rows are held in memory and shuffled.
+    """
+    kind = df.selectExpr(quoted(keys[-1])).schema[0].dataType if len(keys) > 1 else None
+    if not isinstance(kind, IntegralType):
+        return aggregate(df, keys, _rows="count(*)")
+    *leading, last = map(quoted, keys)
+    placed = df.selectExpr(
+        *leading, f"{last} & {-_STRETCH} AS _from", f"coalesce({last} & {_STRETCH - 1}, 0) AS _step"
+    )
+    counts = ", ".join(f"count_if(_step = {step})" for step in range(_STRETCH))
+    return (
+        aggregate(placed, [*keys[:-1], "_from"], _counts=f"array({counts})")
+        .selectExpr(*leading, "_from", "posexplode(_counts) AS (_step, _rows)")
+        .where("_rows > 0")
+        .selectExpr(*leading, f"CAST(_from + _step AS {kind.simpleString()}) AS {last}", "_rows")
+    )
+
 
 def check_primary_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row that tells whether ``keys`` are unique and never null, and how far they are off."""

@@ -16,6 +16,9 @@ HOT_GROUP_ROWS_SETTING = "spark.loanloom.hotGroupRows"
 _DEFAULT_HOT_GROUP_ROWS = 100_000
 # Up to this many hot groups are listed in the plan; more are kept in a table and joined.
 _LISTED_HOT_GROUPS = 1000
+# How many bytes of rows one task should group, and what its hash table adds to each row.
+_TASK_BYTES = 64 << 20
+_HASH_ENTRY_BYTES = 48
 
 Marker = Callable[[DataFrame], DataFrame]
 
@@ -66,6 +69,16 @@ def _row_bytes(df: DataFrame) -> str:
     return " + ".join(widths)
 
 
+def spread_by_size(df: DataFrame) -> DataFrame:
+    """Bring equal rows together, over as many tasks as their size in memory calls for.
+
+    Spark sizes tasks by compressed bytes, which for narrow rows means millions of groups in each.
+    """
+    n_bytes = df.selectExpr(f"coalesce(sum({_row_bytes(df)} + {_HASH_ENTRY_BYTES}), 0)").first()[0]
+    n_tasks = max(n_bytes // _TASK_BYTES + 1, df.sparkSession.sparkContext.defaultParallelism)
+    return df.repartition(n_tasks, *map(quoted, df.columns))
+
+
 class Lookup:
     """A table with one row per key, stored once and ready to be joined to skewed rows.
 
