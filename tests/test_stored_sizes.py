@@ -2,6 +2,7 @@
 
 from loanloom.sources.files import total_bytes
 from loanloom.sources.tables import write_table
+from loanloom.sources.warehouse import new_warehouse
 
 N_ROWS = 200_000
 
@@ -16,3 +17,13 @@ def test_rising_ids_take_under_a_byte_a_row_in_a_zone(spark, tmp_path):
     stored = write_table(statuses(spark), str(tmp_path), "statuses")
     assert stored.count() == N_ROWS and statuses(spark).exceptAll(stored).isEmpty()
     assert total_bytes(spark, str(tmp_path)) < N_ROWS
+
+
+def test_a_table_that_replaces_a_partial_load_is_as_small(spark):
+    warehouse = new_warehouse(spark)
+    warehouse.create()
+    warehouse.replace("statuses", statuses(spark).where("months_balance = 0"))
+    warehouse.replace("statuses", statuses(spark))
+    stored = warehouse.read("statuses")
+    assert stored.count() == N_ROWS and statuses(spark).exceptAll(stored).isEmpty()
+    assert total_bytes(spark, warehouse.location) < N_ROWS
