@@ -1,8 +1,9 @@
 """Choosing among model families and settings by cross-validation."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
-from itertools import product
+from functools import partial
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
@@ -28,6 +29,8 @@ from loanloom.sources.scratch import materialize, work_folder
 BEST_MODEL = "best_model"
 
 _FOLDER = "model-search"
+# Every running fit keeps its own copy of its rows in memory, so larger tables get fewer at once.
+_ROWS_IN_TRAINING = 20_000_000
 _REPORT_SCHEMA = (
     "family STRING, settings STRING, n_folds BIGINT,"
     " mean_auc DOUBLE, mean_log_loss DOUBLE, is_best BOOLEAN"
@@ -61,6 +64,16 @@ def _vectors(applicants: DataFrame, caps: Caps) -> DataFrame:
     return cleaned.withColumn("features", array_to_vector(F.expr(f"array({cells})")))
 
 
+@contextmanager
+def _cached(vectors: DataFrame) -> Iterator[DataFrame]:
+    """Decode the vectors once; a learner reads its input two or three times before it starts."""
+    try:
+        vectors.persist().count()
+        yield vectors
+    finally:
+        vectors.unpersist()
+
+
 def _predict(model: PipelineModel, vectors: DataFrame) -> DataFrame:
     scored = model.transform(vectors).withColumn("probability", vector_to_array("probability")[1])
     return scored.drop("features", "rawPrediction", "prediction")
@@ -100,16 +113,22 @@ def default_model_search(
         caps = fit_amount_caps(applicants.where(f"fold <> {fold}"))
         return materialize(_vectors(applicants, caps).select("fold", LABEL, "features"))
 
-    def held_out_scores(trial: tuple[int, int]) -> DataFrame:
-        number, fold = trial
-        model = candidates[number].fit(prepared[fold].where(f"fold <> {fold}"))
-        scored = _predict(model, prepared[fold].where(f"fold = {fold}"))
+    def held_out_scores(fold: int, vectors: DataFrame, number: int) -> DataFrame:
+        model = candidates[number].fit(vectors.where(f"fold <> {fold}"))
+        scored = _predict(model, vectors.where(f"fold = {fold}"))
         return scored.selectExpr(f"{number} AS candidate", "*")
 
+    def try_candidates(fold: int) -> DataFrame:
+        with _cached(prepared[fold]) as vectors:
+            trial = partial(held_out_scores, fold, vectors)
+            scores = for_each(spark, range(len(candidates)), trial, fits_at_once)
+            return materialize(union_all(scores.values()))
+
     prepared = for_each(spark, folds, prepare)
-    trials = for_each(spark, product(range(len(candidates)), folds), held_out_scores)
+    fits_at_once = max(2, _ROWS_IN_TRAINING // applicants.count())
+    trials = for_each(spark, folds, try_candidates, max(1, fits_at_once // len(candidates)))
     results = aggregate(
-        score_quality(materialize(union_all(trials.values())), ["candidate", "fold"]),
+        score_quality(union_all(trials.values()), ["candidate", "fold"]),
         ["candidate"],
         n_folds="count(*)",
         auc="avg(auc)",
@@ -119,7 +138,9 @@ def default_model_search(
 
     folder = work_folder(spark, work_dir, _FOLDER)
     store_caps(applicants, folder)
-    winner = candidates[best.candidate].fit(_vectors(applicants, load_caps(spark, folder)))
+    everyone = _vectors(applicants, load_caps(spark, folder)).select(LABEL, "features")
+    with _cached(everyone) as vectors:
+        winner = candidates[best.candidate].fit(vectors)
     winner.write().overwrite().save(child(folder, BEST_MODEL))
 
     def describe(row) -> tuple:

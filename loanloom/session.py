@@ -43,21 +43,27 @@ def byte_setting(spark: SparkSession, key: str) -> int:
     return int(number) * 1024 ** ("kmgtp".index(unit) + 1 if unit else 0)
 
 
-def together(spark: SparkSession, *tasks: Callable[[], Any]) -> list[Any]:
+def together(
+    spark: SparkSession, *tasks: Callable[[], Any], at_once: int = MAX_CONCURRENT_JOBS
+) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order.
 
     The jobs inherit the caller's job group and scheduler pool. A failure is raised once all
     tasks have ended, so nothing is still writing when the caller retries.
     """
-    with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
+    with ThreadPoolExecutor(min(at_once, MAX_CONCURRENT_JOBS)) as pool:
         inheriting = map(inheritable_thread_target(spark), tasks)
         futures = [pool.submit(copy_context().run, task) for task in inheriting]
     return [future.result() for future in futures]
 
 
 def for_each(
-    spark: SparkSession, items: Iterable[Item], task: Callable[[Item], Result]
+    spark: SparkSession,
+    items: Iterable[Item],
+    task: Callable[[Item], Result],
+    at_once: int = MAX_CONCURRENT_JOBS,
 ) -> dict[Item, Result]:
     """Run ``task`` on a handful of items side by side, such as the tables of a load."""
     items = list(items)
-    return dict(zip(items, together(spark, *(partial(task, item) for item in items))))
+    tasks = (partial(task, item) for item in items)
+    return dict(zip(items, together(spark, *tasks, at_once=at_once)))

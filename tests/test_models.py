@@ -10,7 +10,7 @@ from loanloom.models import backtest, scoring, search, segments, validation
 from loanloom.plans import common_sql as sql
 from loanloom.streaming.applications import stream_default_scores
 from loanloom.streaming.final_tables_sql import STREAM_CLEAN_APPLICATIONS
-from tests.helpers import run_sql, write_tables
+from tests.helpers import plan_of, run_sql, write_tables
 
 MAIN = list(recipe.MAIN_RISK_COLUMNS)
 
@@ -179,6 +179,21 @@ def test_the_search_keeps_its_best_candidate_for_scoring(spark, sample_dir, tmp_
     assert auc(scored.target, scored.probability) > auc(scored.target, -scored.ext_score_2)
 
 
+def test_a_large_search_holds_one_fold_in_memory_at_a_time(spark, tiny_dir, monkeypatch):
+    monkeypatch.setattr(search, "_ROWS_IN_TRAINING", 1)
+    caches = spark._jsparkSession.sharedState().cacheManager()
+    n_before, seen, fit = caches.numCachedEntries(), [], search.Candidate.fit
+
+    def watched(candidate, vectors):
+        seen.append(("InMemoryTableScan" in plan_of(vectors), caches.numCachedEntries() - n_before))
+        return fit(candidate, vectors)
+
+    monkeypatch.setattr(search.Candidate, "fit", watched)
+    search.default_model_search(spark, tiny_dir, candidates=search.CANDIDATES[:2], n_folds=2)
+    assert seen == [(True, 1)] * 5
+    assert caches.numCachedEntries() == n_before
+
+
 def best_of_ten_k_means(points):
     rng, costs = np.random.default_rng(0), []
     for _ in range(10):
