@@ -8,6 +8,7 @@ probabilities at a small part of the cost of one softmax over the vocabulary.
 
 import heapq
 from dataclasses import dataclass
+from itertools import batched
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
@@ -19,8 +20,11 @@ _LARGEST_LOGIT = np.float32(30)
 # The root and the nodes below it are few and busy; each of the many deeper ones sees few tokens.
 _BUSY_LEVELS = 2
 _DEEP_BLOCK_ROWS = 8
+_PRODUCT_ROWS = 1024
 # No score depends on the batch, and scoring holds no gradients, so its batches can be larger.
 _SCORING_WINDOWS = 1024
+# Sorting needs no weights, and is faster for many batches in a row than between their steps.
+_BATCHES_SORTED_AHEAD = 32
 
 
 @dataclass(frozen=True)
@@ -65,45 +69,165 @@ def _huffman_paths(counts: np.ndarray) -> np.ndarray:
 
 def _row_sums(values: np.ndarray) -> np.ndarray:
     """Sums over a short last axis, for which a matrix product is much faster than ``sum``."""
-    sums = values.reshape(-1, values.shape[-1]) @ np.ones(values.shape[-1], values.dtype)
-    return sums.reshape(*values.shape[:-1], 1)
+    return values.reshape(-1, values.shape[-1]) @ np.ones(values.shape[-1], values.dtype)
+
+
+def _spread(per_row: np.ndarray, like: np.ndarray) -> np.ndarray:
+    """Each row's number in all its columns; broadcasting along short rows is slower."""
+    return per_row.repeat(like.shape[-1]).reshape(like.shape)
+
+
+def _times(rows: np.ndarray, square: np.ndarray) -> np.ndarray:
+    """``rows @ square`` in parts so small that BLAS may multiply them without repacking."""
+    if len(rows) % _PRODUCT_ROWS:
+        return rows @ square
+    parts = rows.reshape(-1, _PRODUCT_ROWS, len(square))
+    return (parts @ np.ascontiguousarray(square)).reshape(rows.shape)
+
+
+def _put_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
+    """``table[rows] = values`` for arrays of one type, with each row copied as one item."""
+    row = f"V{table.itemsize * table.shape[1]}"
+    table.view(row).put(rows, values.view(row))
 
 
 def _exp(logits: np.ndarray) -> np.ndarray:
     return np.exp(logits.clip(-_LARGEST_LOGIT, _LARGEST_LOGIT, out=logits), out=logits)
 
 
-def _log_shares(odds: np.ndarray, taken: np.ndarray, differentiate: bool) -> np.ndarray:
-    """The log softmax at some flat places; ``odds`` may then become the slopes in the logits."""
-    totals = _row_sums(odds)
-    logs = np.log(odds.take(taken) / totals.take(taken // _BRANCHES))
-    if differentiate:
-        odds /= totals
-        odds.reshape(-1)[taken] -= 1
-    return logs
+def _logit_slopes(odds: np.ndarray, taken: np.ndarray) -> np.ndarray:
+    """Turn ``odds`` into the slopes of the softmax loss of some flat places in the logits."""
+    odds /= _spread(_row_sums(odds), odds)
+    np.subtract.at(odds.ravel(), taken, odds.dtype.type(1))
+    return odds
+
+
+class _Runs:
+    """Consecutive runs of the rows ``order`` of a table. Most runs need no adding."""
 
+    def __init__(self, order: np.ndarray, starts: np.ndarray, sizes: np.ndarray):
+        is_long = sizes > 1
+        (self._long,) = is_long.nonzero()
+        self._firsts, self._in_long = order.take(starts), order[is_long.repeat(sizes)]
+        self._long_starts = offsets_of(sizes.take(self._long))[:-1]
 
-def _sum_runs(values: np.ndarray, order: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """The sums of consecutive runs of ``values[order]``. Most runs need no adding."""
-    is_long = sizes > 1
-    sums = values.take(order[offsets_of(sizes)[:-1]], axis=0)
-    in_long_runs = values.take(order[is_long.repeat(sizes)], axis=0)
-    if values.shape[-1] % 2 == 0:
-        # reduceat walks down one column at a time, and a complex number holds two of them.
-        in_long_runs = in_long_runs.view(np.result_type(values, 1j))
-    sums[is_long] = np.add.reduceat(in_long_runs, offsets_of(sizes[is_long])[:-1]).view(sums.dtype)
-    return sums
+    def sums(self, table: np.ndarray) -> np.ndarray:
+        """One row per run."""
+        sums, in_long = table.take(self._firsts, axis=0), table.take(self._in_long, axis=0)
+        if table.shape[1] % 2 == 0:
+            # reduceat walks down one column at a time, and a complex number holds two of them.
+            in_long = in_long.view(f"c{2 * table.itemsize}")
+        _put_rows(sums, self._long, np.add.reduceat(in_long, self._long_starts))
+        return sums
 
 
 class _BusyLevel:
     """A level of the tree, from the slot that each leaf passes in it, or -1 for the last leaves."""
 
     def __init__(self, slots: np.ndarray):
-        nodes, self.branch_of = np.divmod(slots[slots >= 0], _BRANCHES)
+        nodes, self.branch_of = np.divmod(slots[slots >= 0].astype(np.intp), _BRANCHES)
         starts, sizes = equal_runs(nodes)
         self.nodes, self.first_leaves = nodes[starts], offsets_of(sizes)
 
 
+class _BusyVisit:
+    """How ordered leaves pass a busy level. The rows of a node are one slice."""
+
+    def __init__(self, level: _BusyLevel, leaves: np.ndarray):
+        bounds = leaves.searchsorted(level.first_leaves).tolist()
+        self.nodes, self.parts = level.nodes, list(map(slice, bounds, bounds[1:]))
+        self.taken = np.arange(0, bounds[-1] * _BRANCHES, _BRANCHES)
+        self.taken += level.branch_of.take(leaves[: bounds[-1]])
+
+    def _odds(self, branches: np.ndarray, states: np.ndarray) -> np.ndarray:
+        logits = np.empty((len(self.taken), _BRANCHES), states.dtype)
+        for own, part in zip(branches.mT, self.parts):
+            states[part].dot(own, logits[part])
+        return _exp(logits)
+
+    def add_logs(self, tree: np.ndarray, states: np.ndarray, logs: np.ndarray) -> None:
+        """Add the log probabilities of the branches taken."""
+        odds = self._odds(tree.take(self.nodes, axis=0), states)
+        logs[: len(odds)] += np.log(odds.take(self.taken) / _row_sums(odds))
+
+    def add_slopes(self, tree: np.ndarray, states: np.ndarray, d_states: np.ndarray) -> np.ndarray:
+        """Add the loss's slopes in the states, and return those in the branches of the nodes."""
+        branches = tree.take(self.nodes, axis=0)
+        d_logits = _logit_slopes(self._odds(branches, states), self.taken)
+        d_branches, d_passing = np.empty_like(branches), np.empty_like(states[: len(d_logits)])
+        for own, d_own, part in zip(branches, d_branches, self.parts):
+            d_part = d_logits[part]
+            d_part.dot(own, d_passing[part])
+            d_part.T.dot(states[part], d_own)
+        d_states[: len(d_passing)] += d_passing
+        return d_branches
+
+
+class _DeepVisit:
+    """How the rows ``deep`` pass the other levels, from their slots by level or -1.
+
+    The rows of a node are padded with the row ``blank`` to whole blocks, so that one batched
+    product serves all nodes of all levels.
+    """
+
+    def __init__(self, deep: np.ndarray, paths: np.ndarray, blank: int):
+        (steps,) = (paths.ravel() >= 0).nonzero()
+        levels, self.visitors = np.divmod(steps, len(deep))
+        slots, rows = paths.take(steps), deep.take(self.visitors)
+        starts, sizes = equal_runs(slots // _BRANCHES)
+        self.deep, self.nodes = deep, slots.take(starts) // _BRANCHES
+        n_blocks = -(-sizes // _DEEP_BLOCK_ROWS)
+        first_blocks, self.block_nodes = offsets_of(n_blocks)[:-1], self.nodes.repeat(n_blocks)
+        places = ranges(first_blocks * _DEEP_BLOCK_ROWS, sizes)
+        self.grid = np.full((len(self.block_nodes), _DEEP_BLOCK_ROWS), blank)
+        self.grid.put(places, rows)
+        self.taken = places * _BRANCHES + slots % _BRANCHES
+        self.by_node = _Runs(np.arange(len(self.grid)), first_blocks, n_blocks)
+        bounds = levels.searchsorted(np.arange(levels[-1] + 2)).tolist()
+        self.by_level = [(rows[part], places[part]) for part in map(slice, bounds, bounds[1:])]
+
+    def add_logs(self, tree: np.ndarray, states: np.ndarray, logs: np.ndarray) -> None:
+        """As :meth:`_BusyVisit.add_logs`."""
+        odds = _exp(states.take(self.grid, axis=0) @ tree.take(self.block_nodes, axis=0).mT)
+        shares = odds.take(self.taken) / _row_sums(odds).take(self.taken // _BRANCHES)
+        logs[self.deep] += np.bincount(self.visitors, np.log(shares))
+
+    def add_slopes(self, tree: np.ndarray, states: np.ndarray, d_states: np.ndarray) -> np.ndarray:
+        """As :meth:`_BusyVisit.add_slopes`."""
+        blocks, branches = states.take(self.grid, axis=0), tree.take(self.block_nodes, axis=0)
+        d_logits = _logit_slopes(_exp(blocks @ branches.mT), self.taken)
+        d_blocks = (d_logits @ branches).reshape(self.grid.size, -1)
+        for rows, places in self.by_level:
+            _put_rows(d_states, rows, d_states.take(rows, axis=0) + d_blocks.take(places, axis=0))
+        return self.by_node.sums((d_logits.mT @ blocks).reshape(len(blocks), -1))
+
+
+@dataclass(frozen=True)
+class _Descent:
+    """The places that have a target in the order of its leaf, the way back, and the visits."""
+
+    places: np.ndarray
+    back: np.ndarray
+    visits: list[_BusyVisit | _DeepVisit]
+
+    def states(self, hidden: np.ndarray) -> np.ndarray:
+        """The rows in order, and one of zeros that fills blocks and stands for the other places."""
+        states = np.empty((len(self.places) + 1, hidden.shape[1]), hidden.dtype)
+        hidden.take(self.places, axis=0, out=states[:-1], mode="clip")
+        states[-1] = 0
+        return states
+
+
+@dataclass(frozen=True)
+class _Batch:
+    """Windows sorted for one gradient step, and the distinct rows of weights that it changes."""
+
+    inputs: np.ndarray
+    by_token: _Runs
+    descent: _Descent
+    rows: np.ndarray
+
+
 class AttentionModel:
     """All parameters are rows of the matrix ``weights``, so that replicas are easy to average.
 
@@ -118,12 +242,15 @@ class AttentionModel:
         # Leaves are numbered so that those below any node are adjacent, and the root's come last.
         depths = (self._paths >= 0).sum(axis=0)
         by_leaf = np.lexsort([*self._paths[::-1], depths == 1])
-        self._leaf_of = np.argsort(by_leaf).astype(np.min_scalar_type(self.end))
+        # One more leaf, after all others, stands for the target -1.
+        leaf_of = np.append(np.argsort(by_leaf), len(counts))
+        self._leaf_of = leaf_of.astype(np.min_scalar_type(len(counts)))
         self._busy_levels = [_BusyLevel(slots) for slots in self._paths[:_BUSY_LEVELS, by_leaf]]
         self._deep_paths = np.ascontiguousarray(self._paths[_BUSY_LEVELS:, by_leaf])
         self._is_deep = depths[by_leaf] > _BUSY_LEVELS
         places = np.arange(shape.context)
         self._distances = places[-shape.stride :, None] - places
+        self._is_past = (self._distances >= 0).astype(np.float32)
 
         width = shape.width
         sizes = dict(embedding=len(counts), query=width, value=width, up=width, down=width)
@@ -152,11 +279,14 @@ class AttentionModel:
         lead = context - stride + 1
         starts = offsets_of(lead + n_windows * stride)
         stream = np.full(starts[-1], self.end, np.int32)
-        stream[ranges(starts[:-1] + lead, sizes)] = tokens
-        texts, done = owners(n_windows), ranges(0, n_windows) * stride
-        spans = sliding_window_view(stream, context + 1)[starts[texts] + done]
-        is_real = np.arange(stride) <= (sizes[texts] - done)[:, None]
-        return Windows(spans[:, :-1], np.where(is_real, spans[:, lead:], -1), texts)
+        stretches = np.column_stack([np.full(len(sizes), lead), sizes, n_windows * stride - sizes])
+        stream[np.tile([False, True, False], len(sizes)).repeat(stretches.ravel())] = tokens
+        texts = owners(n_windows)
+        spans = sliding_window_view(stream, context + 1)
+        spans = spans[starts[texts] + ranges(0, n_windows) * stride]
+        targets, last = spans[:, lead:].copy(), n_windows.cumsum() - 1
+        targets[last] = np.where(np.arange(stride) <= (sizes % stride)[:, None], targets[last], -1)
+        return Windows(spans[:, :-1], targets, texts)
 
     def log10_probabilities(self, tokens: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         """The log10 probability of each text, its end included."""
@@ -169,144 +299,124 @@ class AttentionModel:
 
     def learn(self, tokens: np.ndarray, sizes: np.ndarray) -> None:
         """Take gradient steps through all windows of the texts, in random order."""
-        windows, step = self.windows(tokens, sizes), self.shape.batch_windows
+        windows, step, parts = self.windows(tokens, sizes), self.shape.batch_windows, self._parts()
         order = np.random.default_rng(len(tokens)).permutation(len(windows.texts))
-        for at in range(0, len(order), step):
-            batch, gradients = order[at : at + step], []
-            self.evaluate(windows.inputs[batch], windows.targets[batch], gradients)
-            rows, gradient = map(np.concatenate, zip(*gradients))
-            self.squares[rows] += _row_sums(gradient * gradient)[:, 0] / self.shape.width
-            rates = self.shape.learning_rate / np.sqrt(self.squares[rows])
-            self.weights[rows] = self.weights.take(rows, axis=0) - rates[:, None] * gradient
+        picks = (order[at : at + step] for at in range(0, len(order), step))
+        batches = (self._batch(windows.inputs[p], windows.targets.take(p, axis=0)) for p in picks)
+        for ahead in batched(batches, _BATCHES_SORTED_AHEAD):
+            for batch in ahead:
+                self._step(batch.rows, self._gradient(parts, batch))
 
     def evaluate(self, inputs: np.ndarray, targets: np.ndarray, gradients: list | None = None):
         """The log likelihood of each window.
 
-        ``gradients`` receives pairs of distinct rows of ``weights`` and the loss's slope in them.
+        ``gradients`` receives a pair: distinct rows of ``weights`` and the loss's slope in them.
         """
+        parts, descent = self._parts(), self._descent(targets)
+        if gradients is not None:
+            batch = self._batch(inputs, targets)
+            gradients.append((batch.rows, self._gradient(parts, batch)))
+        states = descent.states(self._forward(parts, inputs)[-1])
+        logs = np.zeros(len(states), states.dtype)
+        for visit in descent.visits:
+            visit.add_logs(parts["tree"], states, logs)
+        return logs.take(descent.back).reshape(targets.shape).sum(axis=1, dtype=np.float64)
+
+    def _parts(self) -> dict[str, np.ndarray]:
+        """Views of the weights by name, with the tree by node and branch."""
+        parts = {name: self._part(name) for name in self._n_rows}
+        return parts | dict(tree=parts["tree"].reshape(-1, _BRANCHES, self.shape.width))
+
+    def _descent(self, targets: np.ndarray) -> _Descent:
+        leaves = self._leaf_of.take(targets.ravel())
+        places = leaves.argsort(kind="stable")[: np.count_nonzero(targets >= 0)]
+        leaves = leaves.take(places).astype(np.intp)
+        visits = [_BusyVisit(level, leaves) for level in self._busy_levels]
+        (deep,) = self._is_deep.take(leaves).nonzero()
+        if len(deep):
+            paths = self._deep_paths.take(leaves.take(deep), axis=1)
+            visits.append(_DeepVisit(deep, paths, blank=len(places)))
+        back = np.full(targets.size, len(places))
+        back[places] = np.arange(len(places))
+        return _Descent(places, back, visits)
+
+    def _batch(self, inputs: np.ndarray, targets: np.ndarray) -> _Batch:
+        descent, tokens = self._descent(targets), inputs.ravel().astype(self._leaf_of.dtype)
+        order = tokens.argsort(kind="stable")
+        starts, sizes = equal_runs(tokens.take(order))
+        nodes = np.concatenate([visit.nodes for visit in descent.visits])
+        first_dense, first_branch = self._first_row["query"], self._first_row["tree"]
+        branches = (first_branch + nodes * _BRANCHES)[:, None] + np.arange(_BRANCHES)
+        rows = tokens.take(order.take(starts)), np.arange(first_dense, first_branch), branches
+        return _Batch(inputs, _Runs(order, starts, sizes), descent, np.concatenate(rows, axis=None))
+
+    def _forward(self, parts: dict[str, np.ndarray], inputs: np.ndarray) -> list[np.ndarray]:
+        """All layers from the keys to the hidden states."""
         width, stride = self.shape.width, self.shape.stride
-        query, value, up, down = map(self._part, ("query", "value", "up", "down"))
-        keys = self._part("embedding").take(inputs, axis=0)
+        keys = parts["embedding"].take(inputs, axis=0)
         own = keys[:, -stride:].reshape(-1, width)
-        queries = (own @ query).reshape(-1, stride, width)
-        attention = queries @ keys.swapaxes(1, 2)
-        attention += self._part("distance").reshape(-1)[self._distances]
+        queries = _times(own, parts["query"]).reshape(-1, stride, width)
+        attention = queries @ keys.mT
+        attention += parts["distance"].take(self._distances)
         attention = _exp(attention)
-        attention *= (self._distances >= 0).astype(attention.dtype)
-        attention /= _row_sums(attention)
+        attention *= self._is_past
+        attention /= _spread(_row_sums(attention), attention)
         attended = (attention @ keys).reshape(-1, width)
-        mixed = attended @ value
+        mixed = _times(attended, parts["value"])
         mixed += own
-        active = mixed @ up
+        active = _times(mixed, parts["up"])
         active.clip(0, np.inf, out=active)
-        hidden = active @ down
+        hidden = _times(active, parts["down"])
         hidden += mixed
         # A constant last unit makes the tree's last column its bias.
         hidden[:, -1] = 1
-        likelihoods, d_hidden = self._descend_tree(hidden, targets.ravel(), gradients)
-
-        if gradients is not None:
-            d_hidden[:, -1] = 0
-            d_active = d_hidden @ down.T
-            d_active *= active > 0
-            d_mixed = d_active @ up.T
-            d_mixed += d_hidden
-            d_attended = d_mixed @ value.T
-            d_logits = d_attended.reshape(queries.shape) @ keys.swapaxes(1, 2)
-            d_logits -= _row_sums(d_attended * attended).reshape(-1, stride, 1)
-            d_logits *= attention
-            d_queries = (d_logits @ keys).reshape(-1, width)
-            d_keys = attention.swapaxes(1, 2) @ d_attended.reshape(queries.shape)
-            d_keys += d_logits.swapaxes(1, 2) @ queries
-            d_keys[:, -stride:] += (d_mixed + d_queries @ query.T).reshape(queries.shape)
-            d_distance = np.zeros_like(self._part("distance"))
-            np.add.at(d_distance.reshape(-1), self._distances, d_logits.sum(axis=0))
-            dense = dict(
-                query=own.T @ d_queries,
-                value=attended.T @ d_mixed,
-                up=mixed.T @ d_active,
-                down=active.T @ d_hidden,
-                distance=d_distance,
-            )
-            gradients += [(self._first_row[n] + np.arange(len(d)), d) for n, d in dense.items()]
-            by_token = inputs.ravel().astype(self._leaf_of.dtype).argsort(kind="stable")
-            starts, sizes = equal_runs(inputs.take(by_token))
-            d_embedding = _sum_runs(d_keys.reshape(-1, width), by_token, sizes)
-            gradients.append((inputs.take(by_token[starts]), d_embedding))
-        return likelihoods.reshape(-1, stride).sum(axis=1, dtype=np.float64)
-
-    def _descend_tree(self, hidden: np.ndarray, targets: np.ndarray, gradients: list | None):
-        """The log probability of each target, and the loss's slope in ``hidden``."""
-        (rows,) = (targets >= 0).nonzero()
-        leaves = self._leaf_of.take(targets.take(rows))
-        order = leaves.argsort(kind="stable")
-        rows, leaves = rows.take(order), leaves.take(order).astype(np.intp)
-        # The last row of each is zero. It fills blocks and stands for the places without a target.
-        states = np.zeros((len(rows) + 1, self.shape.width), hidden.dtype)
-        logs = np.zeros(len(states), hidden.dtype)
-        d_states = None if gradients is None else np.zeros_like(states)
-        hidden.take(rows, axis=0, out=states[:-1], mode="clip")
-
-        for level in self._busy_levels:
-            passed = self._pass_busy_level(level, states, leaves, d_states, gradients)
-            logs[: len(passed)] += passed
-        (deep,) = self._is_deep.take(leaves).nonzero()
-        if len(deep):
-            logs[deep] += self._pass_deep_levels(deep, states, leaves, d_states, gradients)
-
-        back = np.full(len(hidden), len(rows))
-        back[rows] = np.arange(len(rows))
-        return logs.take(back), None if gradients is None else d_states.take(back, axis=0)
-
-    def _pass_busy_level(self, level: _BusyLevel, states, leaves, d_states, gradients):
-        """The log probabilities of the branches taken. The rows of a node are one slice."""
-        bounds = leaves.searchsorted(level.first_leaves).tolist()
-        parts = list(zip(self._branches_of(level.nodes), map(slice, bounds, bounds[1:])))
-        odds = np.empty((bounds[-1], _BRANCHES), states.dtype)
-        for branches, part in parts:
-            np.dot(states[part], branches.T, out=odds[part])
-        taken = np.arange(0, odds.size, _BRANCHES) + level.branch_of.take(leaves[: len(odds)])
-        logs = _log_shares(_exp(odds), taken, gradients is not None)
-        if gradients is not None:
-            for branches, part in parts:
-                d_states[part] += odds[part].dot(branches)
-            d_branches = np.concatenate([odds[part].T.dot(states[part]) for _, part in parts])
-            gradients.append((self._rows_of(level.nodes), d_branches))
-        return logs
+        return [keys, own, queries, attention, attended, mixed, active, hidden]
 
-    def _pass_deep_levels(self, deep: np.ndarray, states, leaves, d_states, gradients):
-        """The log probabilities of the remaining paths of the rows ``deep``.
+    def _gradient(self, parts: dict[str, np.ndarray], batch: _Batch) -> np.ndarray:
+        """The loss's slope in the rows of the batch.
 
-        The rows of a node are padded with zeros to whole blocks, so that one batched product
-        serves all nodes of all levels.
+        Arrays are let go or overwritten early, so that the next ones get memory still in cache.
         """
-        width, block = self.shape.width, _DEEP_BLOCK_ROWS
-        paths = self._deep_paths.take(leaves.take(deep), axis=1)
-        (steps,) = (paths.ravel() >= 0).nonzero()
-        levels, visitors = np.divmod(steps, len(deep))
-        slots, rows = paths.take(steps), deep.take(visitors)
-        starts, sizes = equal_runs(slots // _BRANCHES)
-        nodes, n_blocks = slots[starts] // _BRANCHES, -(-sizes // block)
-        first_block = offsets_of(n_blocks)
-        places = ranges(first_block[:-1] * block, sizes)
-        grid = np.full(first_block[-1] * block, len(leaves))
-        grid[places] = rows
-
-        blocks = states.take(grid.reshape(-1, block), axis=0)
-        branches = self._branches_of(nodes.repeat(n_blocks))
-        odds = _exp(blocks @ branches.swapaxes(1, 2))
-        logs = _log_shares(odds, places * _BRANCHES + slots % _BRANCHES, gradients is not None)
-        if gradients is not None:
-            d_branches = _sum_runs(odds.swapaxes(1, 2) @ blocks, np.arange(len(blocks)), n_blocks)
-            gradients.append((self._rows_of(nodes), d_branches.reshape(-1, width)))
-            d_steps = (odds @ branches).reshape(-1, width).take(places, axis=0)
-            for start, size in zip(*equal_runs(levels)):
-                own = rows[start : start + size]
-                d_states[own] = d_states.take(own, axis=0) + d_steps[start : start + size]
-        return np.bincount(visitors, logs)
-
-    def _branches_of(self, nodes: np.ndarray) -> np.ndarray:
-        return self._part("tree").reshape(-1, _BRANCHES, self.shape.width).take(nodes, axis=0)
-
-    def _rows_of(self, nodes: np.ndarray) -> np.ndarray:
-        return (self._first_row["tree"] + nodes[:, None] * _BRANCHES + np.arange(_BRANCHES)).ravel()
+        width, stride, descent = self.shape.width, self.shape.stride, batch.descent
+        layers = self._forward(parts, batch.inputs)
+        states = descent.states(layers.pop())
+        d_states = np.zeros(states.shape, states.dtype)
+        d_tree = [visit.add_slopes(parts["tree"], states, d_states) for visit in descent.visits]
+        d_hidden = d_states.take(descent.back, axis=0)
+        del states, d_states
+        d_hidden[:, -1] = 0
+
+        d_down = layers[-1].T @ d_hidden
+        d_active = _times(d_hidden, parts["down"].T)
+        d_active *= layers.pop() > 0
+        d_up = layers.pop().T @ d_active
+        d_mixed = np.add(d_hidden, _times(d_active, parts["up"].T), out=d_hidden)
+        del d_active
+
+        keys, own, queries, attention, attended = layers
+        d_value = attended.T @ d_mixed
+        d_attended = _times(d_mixed, parts["value"].T)
+        means = _row_sums(np.multiply(attended, d_attended, out=attended))
+        d_attended = d_attended.reshape(queries.shape)
+        d_logits = d_attended @ keys.mT
+        d_logits -= _spread(means, d_logits)
+        d_logits *= attention
+        d_distance = np.zeros(parts["distance"].size, keys.dtype)
+        np.add.at(d_distance, self._distances.ravel(), d_logits.sum(axis=0).ravel())
+        d_queries = (d_logits @ keys).reshape(own.shape)
+        d_query = own.T @ d_queries
+        d_mixed += _times(d_queries, parts["query"].T)
+        d_keys = np.matmul(d_logits.mT, queries, out=keys)
+        d_keys += attention.mT @ d_attended
+        d_keys[:, -stride:] += d_mixed.reshape(queries.shape)
+        d_embedding = batch.by_token.sums(d_keys.reshape(-1, width))
+        slopes = [d_embedding, d_query, d_value, d_up, d_down, d_distance, *d_tree]
+        return np.concatenate([slope.reshape(-1, width) for slope in slopes])
+
+    def _step(self, rows: np.ndarray, gradient: np.ndarray) -> None:
+        squares = self.squares.take(rows)
+        squares += _row_sums(gradient * gradient) / self.shape.width
+        self.squares[rows] = squares
+        gradient *= _spread(self.shape.learning_rate / np.sqrt(squares), gradient)
+        moved = np.subtract(self.weights.take(rows, axis=0), gradient, out=gradient)
+        _put_rows(self.weights, rows, moved)

@@ -1,10 +1,12 @@
 """Running NumPy kernels inside Spark tasks, on Arrow batches of bounded size."""
 
+import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType
@@ -18,6 +20,21 @@ SLICE_BYTES = 1 << 19
 Kernel = Callable[[pa.RecordBatch], Sequence]
 
 
+class _WithClasses:
+    """Is unpickled as ``value``, even where this package is not installed."""
+
+    def __init__(self, value):
+        self._value = value
+
+    def __reduce__(self):
+        return pickle.loads, (cloudpickle.dumps(self._value),)
+
+
+def broadcast(spark: SparkSession, value) -> Broadcast:
+    """Share a value that each worker unpacks once, where a kernel's own is unpacked per task."""
+    return spark.sparkContext.broadcast(_WithClasses(value))
+
+
 def byte_view(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts end to end, and their offsets."""
     texts = texts.cast(pa.large_binary())

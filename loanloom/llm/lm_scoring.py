@@ -1,7 +1,7 @@
 """Scoring documents with a self-attention model, beside a unigram baseline.
 
-Words are counted over all training texts. The frequent ones form a bounded lexicon that travels
-with the tasks and holds their counts and subword ids; the counts of all others are joined.
+Words are counted over all training texts. The frequent ones form a bounded lexicon that is
+broadcast and holds their counts and subword ids; the counts of all others are joined.
 Training is data-parallel: every task takes gradient steps through its own texts, and Spark averages
 the replicas after each of a few phases. Together the phases visit every training token once.
 """
@@ -14,29 +14,43 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanloom.functions.sql import name_list
-from loanloom.llm.arrays import RangeHasher, find, offsets_of, owners
+from loanloom.llm.arrays import offsets_of, owners
 from loanloom.llm.attention import AttentionModel, Shape
-from loanloom.llm.batches import batch_builder, binary_array, byte_view, map_texts, sliced, slices
+from loanloom.llm.batches import (
+    batch_builder,
+    binary_array,
+    broadcast,
+    byte_view,
+    map_texts,
+    sliced,
+)
 from loanloom.llm.rows import TEXT_BYTES, releasing_shuffles
 from loanloom.llm.subwords import Subwords
-from loanloom.llm.words import count_words, split_words
+from loanloom.llm.words import WordSpans, count_words
 from loanloom.operators.frames import aggregate, with_columns
 from loanloom.operators.skew import Lookup
 from loanloom.sources.scratch import materialize
 
 _SLICE_BYTES = 4 << 20
 _LONGEST_LEXICON_WORD = 48
+# A rare word that no slice holds more often than this is too thinly spread to be a hot key.
+_CROWDED_REPEATS = 8
+_SLOTS_PER_WORD = 4
+# Odd factors with well-mixed bits, one for each half of a word's key.
+_KEY_FACTORS = np.array([0xBF58476D1CE4E5B9, 0x94D049BB133111EB], np.uint64)
+# Spark sorts numbers much faster than bytes, so words are joined by a hash and compared afterwards.
+_WORD_KEY = "xxhash64(word)"
 # The phases in sixteenths of the texts. Replicas drift apart fastest at the start.
 _PHASE_BOUNDS = (0, 1, 4, 16)
 
 
 def _packed_ids(subwords: Subwords, words: pa.Array) -> pa.Array:
-    ids, n_ids = subwords.encode([" " + w.decode(errors="replace") for w in np.asarray(words)])
+    ids, n_ids = subwords.encode_words(np.asarray(words).tolist())
     return binary_array(ids, n_ids * ids.itemsize)
 
 
@@ -45,50 +59,55 @@ def _unpack_ids(subwords: Subwords, packed: pa.Array) -> tuple[np.ndarray, np.nd
     return data.view(subwords.dtype), offsets // subwords.dtype.itemsize
 
 
-def _hash_each(words: pa.Array) -> np.ndarray:
-    data, offsets = byte_view(words)
-    return RangeHasher(data).hashes(offsets[:-1], offsets[1:])
+def _slots_of(keys: np.ndarray, n_slots: int) -> np.ndarray:
+    """A hash of each key below ``n_slots``, which is a power of two."""
+    hashes = keys[:, 0] * _KEY_FACTORS[0]
+    hashes += keys[:, 1] * _KEY_FACTORS[1]
+    hashes >>= 65 - n_slots.bit_length()
+    return hashes.view(np.int64)
 
 
 @dataclass(frozen=True)
 class _Reading:
-    """Texts as the numbers of their distinct words, and the lexicon's place for each or -1."""
+    """Texts as the numbers of their words: the lexicon's first, then the distinct ``rare`` ones."""
 
     n_words: np.ndarray
     numbers: np.ndarray
-    distinct: pa.Array
-    places: np.ndarray
+    rare: pa.Array
 
 
 @dataclass(frozen=True)
 class _Lexicon:
-    """The frequent words in the order of their hashes, with their counts and packed subword ids."""
+    """The frequent words, with their counts and packed subword ids.
+
+    The first words own one of the ``slots`` each and are recognised by their ``keys``. The
+    ``others`` follow: they are too long for a key, or a more frequent word has their slot.
+    ``log_counts`` holds log10 of each count plus a half, and then a zero for all rare words.
+    """
 
     subwords: Subwords
-    hashes: np.ndarray
-    words: pa.Array
-    counts: np.ndarray
+    slots: np.ndarray
+    keys: np.ndarray
+    others: pa.Array
+    log_counts: np.ndarray
     ids: pa.Array
 
     def read(self, texts: pa.Array) -> _Reading:
-        """Split texts into words and look up each distinct one."""
-        words, n_words = split_words(texts)
-        words = words.dictionary_encode()
-        hashes = _hash_each(words.dictionary)
-        in_order = np.argsort(hashes)
-        present, found = find(self.hashes, hashes[in_order])
-        is_same = pc.equal(words.dictionary.take(in_order[present]), self.words.take(found))
-        places = np.full(len(hashes), -1)
-        places[in_order[present]] = np.where(is_same, found, -1)
-        return _Reading(n_words, words.indices.to_numpy(), words.dictionary, places)
+        """Split texts into words and look up each one."""
+        spans = WordSpans(texts)
+        keys = spans.keys()
+        numbers = self.slots.take(_slots_of(keys, len(self.slots))).astype(np.intp)
+        differs = self.keys.take(numbers, axis=0) != keys
+        missed = np.flatnonzero(differs[:, 0] | differs[:, 1])
+        n_others = len(self.others)
+        rest = pa.concat_arrays([self.others, spans.words(missed)]).dictionary_encode()
+        numbers[missed] = rest.indices.to_numpy()[n_others:] + (len(self.ids) - n_others)
+        return _Reading(spans.n_words, numbers, rest.dictionary[n_others:])
 
     def encode(self, texts: _Reading) -> tuple[np.ndarray, np.ndarray]:
         """The subword ids of texts end to end, and their number per text."""
-        is_rare = texts.places < 0
-        frequent = self.ids.take(pa.array(texts.places, mask=is_rare))
-        rare = _packed_ids(self.subwords, texts.distinct.filter(is_rare))
-        by_word = pc.replace_with_mask(frequent, is_rare, rare).take(texts.numbers)
-        ids, offsets = _unpack_ids(self.subwords, by_word)
+        by_number = pa.concat_arrays([self.ids, _packed_ids(self.subwords, texts.rare)])
+        ids, offsets = _unpack_ids(self.subwords, by_number.take(texts.numbers))
         return ids, np.diff(offsets[offsets_of(texts.n_words)])
 
 
@@ -97,7 +116,7 @@ class LanguageModel:
     """The network and the word counts of its training texts; see :func:`fit_language_model`."""
 
     network: AttentionModel
-    lexicon: _Lexicon
+    lexicon: Broadcast[_Lexicon]
     rare_words: Lookup
     n_texts: int
     n_tokens: int
@@ -113,22 +132,33 @@ class LanguageModel:
         texts = docs.selectExpr(f"struct({name_list(keep)}) AS kept", f"{TEXT_BYTES} AS text")
         schema = (
             f"kept {texts.schema['kept'].dataType.simpleString()}, n_words BIGINT, "
-            "frequent_sum DOUBLE, rare ARRAY<BINARY>, n_subwords BIGINT, score DOUBLE"
+            "frequent_sum DOUBLE, rare ARRAY<BINARY>, crowded ARRAY<BINARY>, n_rare BIGINT, "
+            "n_subwords BIGINT, score DOUBLE"
         )
         whole = self.n_tokens + (self.n_distinct + 1) / 2
-        kernel = partial(_score_texts, self.lexicon, self.network, whole)
+        network = broadcast(docs.sparkSession, self.network)
+        kernel = partial(_score_texts, self.lexicon, network, whole)
         scored = map_texts(texts, kernel, schema, _SLICE_BYTES)
         scored = materialize(with_columns(scored, row="monotonically_increasing_id()"))
-        rare = self.rare_words.attach(scored.selectExpr("row", "explode(rare) AS word"), "row")
-        rare_sum = f"sum(log10((coalesce(n, 0) + 0.5D) / {whole}D))"
-        rare_sums = aggregate(rare, ["row"], rare_sum=rare_sum, n_new="count_if(n IS NULL)")
+        rare, crowded = (
+            with_columns(scored.selectExpr("row", f"explode({words}) AS word"), key=_WORD_KEY)
+            for words in ("rare", "crowded")
+        )
+        known = aggregate(
+            self.rare_words.attach(rare, "row", "inner", crowded),
+            ["row"],
+            found_sum=f"sum(log10((n + 0.5D) / {whole}D)) FILTER (WHERE word = counted)",
+            n_found="count_if(word = counted)",
+        )
+        n_new = "(n_rare - coalesce(n_found, 0))"
+        rare_sum = f"coalesce(found_sum, 0) + {n_new} * log10(0.5D / {whole}D)"
         end = f"log10({self.n_texts + 0.5}D / {whole}D)"
-        return scored.join(rare_sums, "row", "left").selectExpr(
+        return scored.join(known, "row", "left").selectExpr(
             "kept.*",
             "n_words + 1 AS n_tokens",
-            f"n_words + {min(self.n_texts, 1)} - coalesce(n_new, 0) AS n_known",
+            f"n_words + {min(self.n_texts, 1)} - {n_new} AS n_known",
             f"{self.n_tokens}L AS train_tokens",
-            f"frequent_sum + coalesce(rare_sum, 0) + {end} AS base_score",
+            f"frequent_sum + {rare_sum} + {end} AS base_score",
             "score",
             "n_subwords",
         )
@@ -152,22 +182,25 @@ def fit_language_model(
     n_texts = texts.count()
     n_words, n_distinct = words.selectExpr("coalesce(sum(n), 0)", "count(*)").first()
     is_frequent = _frequent_condition(words, lexicon_words)
-    lexicon = _lexicon(words.where(is_frequent).toArrow(), subwords)
+    lexicon = broadcast(docs.sparkSession, _lexicon(words.where(is_frequent).toArrow(), subwords))
 
     network = AttentionModel(np.append(_subword_counts(words, subwords), n_texts), shape)
     for epoch in range(epochs):
         draw = f"pmod(hash({epoch}, text), {_PHASE_BOUNDS[-1]})"
         for first, after in pairwise(_PHASE_BOUNDS):
             _train(texts.where(f"{draw} BETWEEN {first} AND {after - 1}"), lexicon, network)
-    rare_words = Lookup(words.where(f"NOT ({is_frequent})").select("word", "n"), ["word"])
+    rare = words.where(f"NOT ({is_frequent})")
+    rare_words = Lookup(rare.selectExpr(f"{_WORD_KEY} AS key", "word AS counted", "n"), ["key"])
     return LanguageModel(
         network, lexicon, rare_words, n_texts, n_words + n_texts, n_distinct + min(n_texts, 1)
     )
 
 
 def _encoded_words(counts: DataFrame, subwords: Subwords) -> DataFrame:
+    shared = broadcast(counts.sparkSession, subwords)
+
     def encode(batch):
-        return batch["text"], batch["n"], _packed_ids(subwords, batch["text"])
+        return batch["text"], batch["n"], _packed_ids(shared.value, batch["text"])
 
     words = counts.withColumnRenamed("word", "text")
     return materialize(map_texts(words, encode, "word BINARY, n BIGINT, ids BINARY"))
@@ -182,11 +215,19 @@ def _frequent_condition(words: DataFrame, limit: int) -> str:
 
 
 def _lexicon(frequent: pa.Table, subwords: Subwords) -> _Lexicon:
+    frequent = frequent.sort_by([("n", "descending")])
     words, ids = (frequent[c].combine_chunks().cast(pa.large_binary()) for c in ("word", "ids"))
-    hashes = np.concatenate([_hash_each(words[part]) for part in [slice(0), *slices(words)]])
-    order = np.argsort(hashes)
-    counts = frequent["n"].to_numpy()[order]
-    return _Lexicon(subwords, hashes[order], words.take(order), counts, ids.take(order))
+    keys, n_slots = WordSpans(words).keys(), _SLOTS_PER_WORD << len(words).bit_length()
+    short = np.flatnonzero(keys[:, 0])
+    owning = np.sort(short[np.unique(_slots_of(keys[short], n_slots), return_index=True)[1]])
+    others = np.delete(np.arange(len(words)), owning)
+    # Free slots lead to one more key, which no word has.
+    slots = np.full(n_slots, len(owning), np.int32)
+    slots[_slots_of(keys[owning], n_slots)] = np.arange(len(owning))
+    keys = np.vstack([keys[owning], np.array([0, 1], np.uint64)])
+    order = np.concatenate([owning, others])
+    log_counts = np.append(np.log10(frequent["n"].to_numpy()[order] + 0.5), 0)
+    return _Lexicon(subwords, slots, keys, words.take(others), log_counts, ids.take(order))
 
 
 def _subword_counts(words: DataFrame, subwords: Subwords) -> np.ndarray:
@@ -200,14 +241,14 @@ def _subword_counts(words: DataFrame, subwords: Subwords) -> np.ndarray:
     return np.bincount(totals["id"].to_numpy(), totals["n"].to_numpy(), subwords.end)
 
 
-def _train(texts: DataFrame, lexicon: _Lexicon, network: AttentionModel) -> None:
+def _train(texts: DataFrame, shared: Broadcast[_Lexicon], network: AttentionModel) -> None:
     """Move each row of weights to its mean, by tokens seen, over the replicas that changed it."""
     changes = [f"change_{column}" for column in range(network.shape.width + 1)]
     schema = ", ".join(["row INT", "n BIGINT", *(f"{name} FLOAT" for name in changes)])
     build = batch_builder(schema)
 
     def train_replica(batches):
-        replica, n_seen = deepcopy(network), 0
+        lexicon, replica, n_seen = shared.value, deepcopy(network), 0
         for batch in sliced(batches, _SLICE_BYTES):
             tokens, sizes = lexicon.encode(lexicon.read(batch["text"]))
             replica.learn(tokens, sizes)
@@ -224,17 +265,30 @@ def _train(texts: DataFrame, lexicon: _Lexicon, network: AttentionModel) -> None
     network.squares[rows] += grown
 
 
-def _score_texts(lexicon: _Lexicon, network: AttentionModel, whole: float, batch: pa.RecordBatch):
+def _score_texts(
+    shared: Broadcast[_Lexicon],
+    network: Broadcast[AttentionModel],
+    whole: float,
+    batch: pa.RecordBatch,
+):
+    lexicon = shared.value
     texts = lexicon.read(batch["text"])
-    is_rare, text = (texts.places < 0)[texts.numbers], owners(texts.n_words)
-    logs = np.append(np.log10((lexicon.counts + 0.5) / whole), 0)[texts.places]
-    rare_offsets = offsets_of(np.bincount(text[is_rare], minlength=len(batch)))
+    rare_places = np.flatnonzero(texts.numbers >= len(lexicon.ids))
+    rare = texts.numbers[rare_places] - len(lexicon.ids)
+    rare_offsets = rare_places.searchsorted(offsets_of(texts.n_words))
+    n_rare = np.diff(rare_offsets)
+    crowded = np.flatnonzero(np.bincount(rare)[rare] > _CROWDED_REPEATS)
+    crowded_offsets = crowded.searchsorted(rare_offsets)
+    logs = lexicon.log_counts.take(texts.numbers, mode="clip")
+    log_sums = np.bincount(owners(texts.n_words), logs, len(batch))
     tokens, sizes = lexicon.encode(texts)
     return (
         batch["kept"],
         texts.n_words,
-        np.bincount(text, logs[texts.numbers], len(batch)),
-        pa.ListArray.from_arrays(rare_offsets, texts.distinct.take(texts.numbers[is_rare])),
+        log_sums - (texts.n_words - n_rare) * np.log10(whole),
+        pa.ListArray.from_arrays(rare_offsets, texts.rare.take(rare)),
+        pa.ListArray.from_arrays(crowded_offsets, texts.rare.take(rare[crowded])),
+        n_rare,
         sizes + 1,
-        network.log10_probabilities(tokens, sizes),
+        network.value.log10_probabilities(tokens, sizes),
     )

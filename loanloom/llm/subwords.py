@@ -1,9 +1,9 @@
 """Subword ids from a byte-level BPE vocabulary in tiktoken's file format."""
 
-import base64
 import os
 import re
-from collections.abc import Iterable
+from binascii import a2b_base64
+from collections.abc import Iterable, Sequence
 from functools import cached_property
 from pathlib import Path
 
@@ -19,6 +19,8 @@ _SEGMENT_CHARACTERS = 8192
 _SEGMENTS = re.compile(
     rf".{{1,{_SEGMENT_CHARACTERS}}}(?:\Z|(?<=\S)(?=[ \n]))|.{{{_SEGMENT_CHARACTERS}}}", re.DOTALL
 )
+# No vocabulary has this id. No token spans it, so it keeps words apart that are encoded together.
+_WORD_END = 1 << 31
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -36,9 +38,10 @@ class Subwords:
 
     @cached_property
     def _encoding(self) -> tiktoken.Encoding:
-        lines = map(bytes.split, self._listing.splitlines())
-        ranks = {base64.b64decode(piece): int(rank) for piece, rank in lines}
-        return tiktoken.Encoding("bpe", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
+        fields = self._listing.split()
+        ranks = dict(zip(map(a2b_base64, fields[::2]), map(int, fields[1::2]), strict=True))
+        marks = {"\n": _WORD_END}
+        return tiktoken.Encoding("bpe", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens=marks)
 
     def encode(self, texts: Iterable[str], add_end: bool = False) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and their number per text."""
@@ -50,3 +53,12 @@ class Subwords:
                 ids.append(self.end)
             offsets.append(len(ids))
         return np.array(ids, self.dtype), np.diff(offsets)
+
+    def encode_words(self, words: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """As :meth:`encode` for UTF-8 words without line feeds, each read after a space."""
+        if not len(words) or max(map(len, words)) >= _SEGMENT_CHARACTERS:
+            return self.encode(" " + word.decode(errors="replace") for word in words)
+        lines = (b" %b\n" % b"\n ".join(words)).decode(errors="replace")
+        ids = self._encoding.encode_to_numpy(lines, allowed_special="all")
+        is_end = ids == _WORD_END
+        return ids[~is_end].astype(self.dtype), np.diff(np.flatnonzero(is_end), prepend=-1) - 1

@@ -10,8 +10,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from loanloom.llm.arrays import RangeHasher, owners, true_runs
-from loanloom.llm.batches import binary_array, byte_view, map_texts
+from loanloom.llm.arrays import RangeHasher, owners
+from loanloom.llm.batches import byte_view, map_texts
 from loanloom.operators.frames import aggregate
 
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
@@ -20,24 +20,52 @@ WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 _NOT_LETTERS = r"[^\pL\pM ]\PL*|(?:^| )\pM+"
 _COUNTING_BYTES = 8 << 20
 
-
-def _scan(texts: pa.Array):
-    data, offsets = byte_view(texts)
-    in_word = (data != ord(" ")) & (data - ord("\t") >= 5)
-    lowered = data + (data - ord("A") < 26) * np.uint8(32)
-    return lowered, in_word, true_runs(in_word, offsets)
+KEY_BYTES = 16
+# By the length of a word, the bytes of its key that it fills. The last row is for longer words.
+_KEY_MASKS = np.pad(np.tri(KEY_BYTES, dtype=np.uint8) * 255, [(1, 1), (0, 0)])
+
+
+class WordSpans:
+    """Where the words of some texts lie in ``data``, and their number per text."""
+
+    def __init__(self, texts: pa.Array):
+        # Spaces before each text and after it end its words, and keep every key inside the data.
+        nothing, gap = (pa.scalar(b" " * n, pa.large_binary()) for n in (0, KEY_BYTES))
+        spaced = pc.binary_join_element_wise(nothing, texts.cast(pa.large_binary()), nothing, gap)
+        self.data, offsets = byte_view(pc.ascii_lower(spaced.view(pa.large_string())))
+        in_word = (self.data != ord(" ")) & (self.data - ord("\t") >= 5)
+        self._edges = np.flatnonzero(in_word[1:] != in_word[:-1])
+        self._edges += 1
+        self.starts, self.ends = self._edges[::2], self._edges[1::2]
+        self.n_words = np.diff(self._edges.searchsorted(offsets)) // 2
+
+    def words(self, numbers: np.ndarray) -> pa.Array:
+        """The words with these numbers."""
+        buffers = [None, pa.py_buffer(self._edges), pa.py_buffer(self.data)]
+        words_and_gaps = pa.Array.from_buffers(pa.large_binary(), len(self._edges[1:]), buffers)
+        return words_and_gaps.take(2 * numbers)
+
+    def keys(self) -> np.ndarray:
+        """Two 64-bit numbers that spell out each word, or zeros beyond :data:`KEY_BYTES` bytes."""
+        n_places = max(len(self.data) - KEY_BYTES + 1, 0)
+        from_each_place = np.ndarray(n_places, f"V{KEY_BYTES}", self.data, strides=(1,))
+        keys = from_each_place[self.starts].view(np.uint8).reshape(-1, KEY_BYTES)
+        # A word may hold zero bytes but no spaces, so the two trade places.
+        keys ^= ord(" ")
+        keys &= _KEY_MASKS.take(self.ends - self.starts, axis=0, mode="clip")
+        return keys.view(np.uint64)
 
 
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The words of all texts in order, and their number per text."""
-    data, in_word, (starts, ends, n_words) = _scan(texts)
-    return binary_array(data[in_word], ends - starts), n_words
+    spans = WordSpans(texts)
+    return spans.words(np.arange(len(spans.starts))), spans.n_words
 
 
 def hash_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """As :func:`split_words`, with a 64-bit hash in the place of each word."""
-    data, _, (starts, ends, n_words) = _scan(texts)
-    return RangeHasher(data).hashes(starts, ends), n_words
+    spans = WordSpans(texts)
+    return RangeHasher(spans.data).hashes(spans.starts, spans.ends), spans.n_words
 
 
 def letters_only(texts: pa.Array) -> pa.Array:
@@ -58,7 +86,9 @@ def count_words(
     def count(batch):
         words, n_words = split_words(prepare(batch["text"]))
         keys = {name: batch[name].dictionary_encode().take(owners(n_words)) for name in by}
-        groups = pa.table({**keys, "word": words}).group_by([*by, "word"], use_threads=False)
+        # Arrow groups by values with 32-bit offsets three times as fast as by large ones.
+        keys["word"] = words.cast(pa.binary())
+        groups = pa.table(keys).group_by(list(keys), use_threads=False)
         return groups.aggregate([([], "count_all")]).columns
 
     fields = [f"{name} {dict(texts.dtypes)[name]}" for name in by] + ["word BINARY", "n BIGINT"]
