@@ -7,6 +7,7 @@ probabilities at a small part of the cost of one softmax over the vocabulary.
 """
 
 import heapq
+import math
 from dataclasses import dataclass
 from itertools import batched
 
@@ -17,12 +18,16 @@ from loanloom.llm.arrays import equal_runs, offsets_of, owners, ranges
 
 _BRANCHES = 16
 _LARGEST_LOGIT = np.float32(30)
+# In a sum of odds above this logit's, clipping the smallest ones changes less than rounding does.
+_SAFE_LOG_SUM = -10
 # The root and the nodes below it are few and busy; each of the many deeper ones sees few tokens.
 _BUSY_LEVELS = 2
 _DEEP_BLOCK_ROWS = 8
 _PRODUCT_ROWS = 1024
 # No score depends on the batch, and scoring holds no gradients, so its batches can be larger.
 _SCORING_WINDOWS = 1024
+# They pass the layers in pieces that stay in cache and that BLAS multiplies without repacking.
+_PIECE_WINDOWS = 208
 # Sorting needs no weights, and is faster for many batches in a row than between their steps.
 _BATCHES_SORTED_AHEAD = 32
 
@@ -69,7 +74,9 @@ def _huffman_paths(counts: np.ndarray) -> np.ndarray:
 
 def _row_sums(values: np.ndarray) -> np.ndarray:
     """Sums over a short last axis, for which a matrix product is much faster than ``sum``."""
-    return values.reshape(-1, values.shape[-1]) @ np.ones(values.shape[-1], values.dtype)
+    ones = np.empty(values.shape[-1], values.dtype)
+    ones.fill(1)
+    return values.reshape(-1, len(ones)).dot(ones)
 
 
 def _spread(per_row: np.ndarray, like: np.ndarray) -> np.ndarray:
@@ -95,6 +102,22 @@ def _exp(logits: np.ndarray) -> np.ndarray:
     return np.exp(logits.clip(-_LARGEST_LOGIT, _LARGEST_LOGIT, out=logits), out=logits)
 
 
+def _unless_clipped(odds: np.ndarray, least_logit: float) -> np.ndarray:
+    """Set the odds to NaN whose logit is not between ``least_logit`` and the largest."""
+    least, most = math.exp(least_logit), math.exp(_LARGEST_LOGIT)
+    if not (least < odds.min(initial=1) and odds.max(initial=1) < most):
+        odds[(odds <= least) | (odds >= most)] = np.nan
+    return odds
+
+
+def _log_shares(logits: np.ndarray, taken: np.ndarray, rows: np.ndarray | slice) -> np.ndarray:
+    """The log softmax at some flat places in these ``rows``, or NaN where clipping would matter."""
+    odds = np.exp(logits, out=logits)
+    shares = _unless_clipped(odds.take(taken), -_LARGEST_LOGIT)
+    shares /= _unless_clipped(_row_sums(odds)[rows], _SAFE_LOG_SUM)
+    return np.log(shares, out=shares)
+
+
 def _logit_slopes(odds: np.ndarray, taken: np.ndarray) -> np.ndarray:
     """Turn ``odds`` into the slopes of the softmax loss of some flat places in the logits."""
     odds /= _spread(_row_sums(odds), odds)
@@ -103,10 +126,11 @@ def _logit_slopes(odds: np.ndarray, taken: np.ndarray) -> np.ndarray:
 
 
 class _Runs:
-    """Consecutive runs of the rows ``order`` of a table. Most runs need no adding."""
+    """Consecutive runs of the rows ``order`` of a table. Most runs hold one row or two."""
 
     def __init__(self, order: np.ndarray, starts: np.ndarray, sizes: np.ndarray):
-        is_long = sizes > 1
+        (self._pairs,), is_long = (sizes == 2).nonzero(), sizes > 2
+        self._seconds = order.take(starts.take(self._pairs) + 1)
         (self._long,) = is_long.nonzero()
         self._firsts, self._in_long = order.take(starts), order[is_long.repeat(sizes)]
         self._long_starts = offsets_of(sizes.take(self._long))[:-1]
@@ -114,6 +138,8 @@ class _Runs:
     def sums(self, table: np.ndarray) -> np.ndarray:
         """One row per run."""
         sums, in_long = table.take(self._firsts, axis=0), table.take(self._in_long, axis=0)
+        pairs = sums.take(self._pairs, axis=0) + table.take(self._seconds, axis=0)
+        _put_rows(sums, self._pairs, pairs)
         if table.shape[1] % 2 == 0:
             # reduceat walks down one column at a time, and a complex number holds two of them.
             in_long = in_long.view(f"c{2 * table.itemsize}")
@@ -124,10 +150,11 @@ class _Runs:
 class _BusyLevel:
     """A level of the tree, from the slot that each leaf passes in it, or -1 for the last leaves."""
 
-    def __init__(self, slots: np.ndarray):
+    def __init__(self, depth: int, slots: np.ndarray):
         nodes, self.branch_of = np.divmod(slots[slots >= 0].astype(np.intp), _BRANCHES)
         starts, sizes = equal_runs(nodes)
         self.nodes, self.first_leaves = nodes[starts], offsets_of(sizes)
+        self.is_root = depth == 0
 
 
 class _BusyVisit:
@@ -136,30 +163,49 @@ class _BusyVisit:
     def __init__(self, level: _BusyLevel, leaves: np.ndarray):
         bounds = leaves.searchsorted(level.first_leaves).tolist()
         self.nodes, self.parts = level.nodes, list(map(slice, bounds, bounds[1:]))
+        self.is_root = level.is_root
         self.taken = np.arange(0, bounds[-1] * _BRANCHES, _BRANCHES)
         self.taken += level.branch_of.take(leaves[: bounds[-1]])
 
-    def _odds(self, branches: np.ndarray, states: np.ndarray) -> np.ndarray:
+    def _logits(self, columns: np.ndarray, states: np.ndarray) -> np.ndarray:
+        """From the branches of each of ``nodes`` as ``columns``."""
         logits = np.empty((len(self.taken), _BRANCHES), states.dtype)
-        for own, part in zip(branches.mT, self.parts):
+        for own, part in zip(columns, self.parts):
             states[part].dot(own, logits[part])
-        return _exp(logits)
+        return logits
+
+    def _odds(self, branches: np.ndarray, states: np.ndarray) -> np.ndarray:
+        # Several rows are multiplied faster by a transposed copy than by a transposed view.
+        forms = zip(branches.mT.copy(), branches.mT, self.parts)
+        columns = [copy if part.stop - part.start > 1 else view for copy, view, part in forms]
+        return _exp(self._logits(columns, states))
 
     def add_logs(self, tree: np.ndarray, states: np.ndarray, logs: np.ndarray) -> None:
         """Add the log probabilities of the branches taken."""
         odds = self._odds(tree.take(self.nodes, axis=0), states)
         logs[: len(odds)] += np.log(odds.take(self.taken) / _row_sums(odds))
 
+    def add_unclipped_logs(self, columns: np.ndarray, states: np.ndarray, logs: np.ndarray) -> None:
+        """As :meth:`add_logs` for a transposed tree, or NaN where clipping would matter."""
+        logits = self._logits(columns.take(self.nodes, axis=0), states)
+        logs[: len(logits)] += _log_shares(logits, self.taken, slice(None))
+
     def add_slopes(self, tree: np.ndarray, states: np.ndarray, d_states: np.ndarray) -> np.ndarray:
-        """Add the loss's slopes in the states, and return those in the branches of the nodes."""
+        """Add the loss's slopes in the states, and return those in the branches of the nodes.
+
+        All rows pass the root first, so it sets their slopes.
+        """
         branches = tree.take(self.nodes, axis=0)
         d_logits = _logit_slopes(self._odds(branches, states), self.taken)
-        d_branches, d_passing = np.empty_like(branches), np.empty_like(states[: len(d_logits)])
+        d_branches, d_passing = np.empty_like(branches), d_states[: len(d_logits)]
+        if not self.is_root:
+            d_passing = np.empty_like(d_passing)
         for own, d_own, part in zip(branches, d_branches, self.parts):
             d_part = d_logits[part]
             d_part.dot(own, d_passing[part])
             d_part.T.dot(states[part], d_own)
-        d_states[: len(d_passing)] += d_passing
+        if not self.is_root:
+            d_states[: len(d_passing)] += d_passing
         return d_branches
 
 
@@ -192,6 +238,12 @@ class _DeepVisit:
         shares = odds.take(self.taken) / _row_sums(odds).take(self.taken // _BRANCHES)
         logs[self.deep] += np.bincount(self.visitors, np.log(shares))
 
+    def add_unclipped_logs(self, columns: np.ndarray, states: np.ndarray, logs: np.ndarray) -> None:
+        """As :meth:`_BusyVisit.add_unclipped_logs`."""
+        logits = states.take(self.grid, axis=0) @ columns.take(self.block_nodes, axis=0)
+        steps = _log_shares(logits, self.taken, self.taken // _BRANCHES)
+        logs[self.deep] += np.bincount(self.visitors, steps)
+
     def add_slopes(self, tree: np.ndarray, states: np.ndarray, d_states: np.ndarray) -> np.ndarray:
         """As :meth:`_BusyVisit.add_slopes`."""
         blocks, branches = states.take(self.grid, axis=0), tree.take(self.block_nodes, axis=0)
@@ -228,6 +280,55 @@ class _Batch:
     rows: np.ndarray
 
 
+class _Scorer:
+    """The network for weights that stay fixed, in fewer passes over memory than learning needs.
+
+    Overlapping windows share their keys, and the ``bias`` by query and key is minus infinity for
+    the future. No logit is clipped; where that would matter, the result is NaN.
+    """
+
+    def __init__(self, shape: Shape, parts: dict[str, np.ndarray], bias: np.ndarray):
+        self._shape, self._parts, self._bias = shape, parts, bias
+        self._columns = parts["tree"].mT.copy()
+
+    def likelihoods(self, stream: np.ndarray, descent: _Descent) -> np.ndarray:
+        """The log likelihood of each of the windows that start every ``stride`` tokens."""
+        stride, past = self._shape.stride, self._shape.context - self._shape.stride
+        hidden = np.empty((len(stream) - past, self._shape.width), self._bias.dtype)
+        step = _PIECE_WINDOWS * stride
+        for at in range(0, len(hidden), step):
+            self._forward(stream[at : at + past + step], hidden[at : at + step])
+        states = descent.states(hidden)
+        del hidden
+        logs = np.zeros(len(states), states.dtype)
+        for visit in descent.visits:
+            visit.add_unclipped_logs(self._columns, states, logs)
+        return _row_sums(logs.take(descent.back).astype(np.float64).reshape(-1, stride))
+
+    def _windows(self, rows: np.ndarray) -> np.ndarray:
+        context, stride = self._shape.context, self._shape.stride
+        sides = (len(rows) - context) // stride + 1, context, self._shape.width
+        return np.ndarray(sides, rows.dtype, rows, 0, (stride * rows.strides[0], *rows.strides))
+
+    def _forward(self, stream: np.ndarray, hidden: np.ndarray) -> None:
+        parts, stride = self._parts, self._shape.stride
+        keys = parts["embedding"].take(stream, axis=0)
+        own = keys[-len(hidden) :]
+        queries = (own @ parts["query"]).reshape(-1, stride, self._shape.width)
+        attention = queries @ self._windows(np.asfortranarray(keys)).mT
+        attention += self._bias
+        np.exp(attention, out=attention)
+        attention /= _spread(_unless_clipped(_row_sums(attention), _SAFE_LOG_SUM), attention)
+        attended = np.matmul(attention, self._windows(keys), out=queries).reshape(own.shape)
+        del attention
+        mixed = attended @ parts["value"]
+        mixed += own
+        active = np.matmul(mixed, parts["up"], out=attended)
+        np.matmul(active.clip(0, np.inf, out=active), parts["down"], out=hidden)
+        hidden += mixed
+        hidden[:, -1] = 1
+
+
 class AttentionModel:
     """All parameters are rows of the matrix ``weights``, so that replicas are easy to average.
 
@@ -245,7 +346,8 @@ class AttentionModel:
         # One more leaf, after all others, stands for the target -1.
         leaf_of = np.append(np.argsort(by_leaf), len(counts))
         self._leaf_of = leaf_of.astype(np.min_scalar_type(len(counts)))
-        self._busy_levels = [_BusyLevel(slots) for slots in self._paths[:_BUSY_LEVELS, by_leaf]]
+        busy_paths = self._paths[:_BUSY_LEVELS, by_leaf]
+        self._busy_levels = [_BusyLevel(depth, slots) for depth, slots in enumerate(busy_paths)]
         self._deep_paths = np.ascontiguousarray(self._paths[_BUSY_LEVELS:, by_leaf])
         self._is_deep = depths[by_leaf] > _BUSY_LEVELS
         places = np.arange(shape.context)
@@ -290,12 +392,38 @@ class AttentionModel:
 
     def log10_probabilities(self, tokens: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         """The log10 probability of each text, its end included."""
-        windows, step = self.windows(tokens, sizes), _SCORING_WINDOWS
-        totals = [
-            self.evaluate(windows.inputs[at : at + step], windows.targets[at : at + step])
-            for at in range(0, len(windows.texts), step)
-        ]
-        return np.bincount(windows.texts, np.concatenate(totals)) / np.log(10)
+        context, stride, parts = self.shape.context, self.shape.stride, self._parts()
+        stream, windows = self._even_windows(tokens, sizes)
+        totals = np.empty(len(windows.texts))
+        bias = np.where(self._is_past, parts["distance"].take(self._distances), -np.inf)
+        scorer = _Scorer(self.shape, parts, bias)
+        with np.errstate(over="ignore", invalid="ignore"):
+            for at in range(0, len(totals), _SCORING_WINDOWS):
+                targets = windows.targets[at : at + _SCORING_WINDOWS]
+                own = stream[at * stride :][: context - stride + targets.size]
+                totals[at : at + len(targets)] = scorer.likelihoods(own, self._descent(targets))
+        clipped = np.flatnonzero(np.isnan(totals))
+        for at in range(0, len(clipped), _SCORING_WINDOWS):
+            again = clipped[at : at + _SCORING_WINDOWS]
+            totals[again] = self.evaluate(windows.inputs[again], windows.targets[again])
+        return np.bincount(windows.texts, totals) / np.log(10)
+
+    def _even_windows(self, tokens: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, Windows]:
+        """One stream, and :meth:`windows` as views that start every ``stride`` tokens of it.
+
+        A text's last places are the next one's past, so its last window may have no target.
+        """
+        stride, past = self.shape.stride, self.shape.context - self.shape.stride
+        n_windows = (sizes + past) // stride + 1
+        stretches = np.column_stack([sizes, n_windows * stride - sizes])
+        is_token = np.tile([True, False], len(sizes)).repeat(stretches.ravel())
+        targets = np.full(len(is_token), -1, np.int32)
+        targets[is_token] = tokens
+        targets[offsets_of(n_windows)[:-1] * stride + sizes] = self.end
+        stream = np.full(past + 1 + len(targets), self.end, np.int32)
+        np.copyto(stream[past + 1 :], targets, where=is_token)
+        inputs = sliding_window_view(stream[:-1], self.shape.context)[::stride]
+        return stream, Windows(inputs, targets.reshape(-1, stride), owners(n_windows))
 
     def learn(self, tokens: np.ndarray, sizes: np.ndarray) -> None:
         """Take gradient steps through all windows of the texts, in random order."""
@@ -380,7 +508,8 @@ class AttentionModel:
         width, stride, descent = self.shape.width, self.shape.stride, batch.descent
         layers = self._forward(parts, batch.inputs)
         states = descent.states(layers.pop())
-        d_states = np.zeros(states.shape, states.dtype)
+        d_states = np.empty_like(states)
+        d_states[-1] = 0
         d_tree = [visit.add_slopes(parts["tree"], states, d_states) for visit in descent.visits]
         d_hidden = d_states.take(descent.back, axis=0)
         del states, d_states

@@ -28,10 +28,11 @@ from loanloom.llm.batches import (
     byte_view,
     map_texts,
     sliced,
+    slices,
 )
 from loanloom.llm.rows import TEXT_BYTES, releasing_shuffles
 from loanloom.llm.subwords import Subwords
-from loanloom.llm.words import WordSpans, count_words
+from loanloom.llm.words import WordSpans, map_word_counts
 from loanloom.operators.frames import aggregate, with_columns
 from loanloom.operators.skew import Lookup
 from loanloom.sources.scratch import materialize
@@ -93,16 +94,23 @@ class _Lexicon:
     ids: pa.Array
 
     def read(self, texts: pa.Array) -> _Reading:
-        """Split texts into words and look up each one."""
+        """Split texts into words and look up each one, in pieces that stay in cache."""
+        pieces = [self._look_up(texts[part]) for part in slices(texts)]
+        n_words, numbers, missed = zip(*pieces)
+        numbers, n_others = np.concatenate(numbers, dtype=np.intp), len(self.others)
+        rest = pa.concat_arrays([self.others, *missed]).dictionary_encode()
+        numbers[numbers < 0] = rest.indices.to_numpy()[n_others:] + (len(self.ids) - n_others)
+        return _Reading(np.concatenate(n_words), numbers, rest.dictionary[n_others:])
+
+    def _look_up(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+        """The words per text, their numbers or -1 if they own no slot, and those that own none."""
         spans = WordSpans(texts)
         keys = spans.keys()
-        numbers = self.slots.take(_slots_of(keys, len(self.slots))).astype(np.intp)
+        numbers = self.slots.take(_slots_of(keys, len(self.slots)))
         differs = self.keys.take(numbers, axis=0) != keys
         missed = np.flatnonzero(differs[:, 0] | differs[:, 1])
-        n_others = len(self.others)
-        rest = pa.concat_arrays([self.others, spans.words(missed)]).dictionary_encode()
-        numbers[missed] = rest.indices.to_numpy()[n_others:] + (len(self.ids) - n_others)
-        return _Reading(spans.n_words, numbers, rest.dictionary[n_others:])
+        numbers[missed] = -1
+        return spans.n_words, numbers, spans.words(missed)
 
     def encode(self, texts: _Reading) -> tuple[np.ndarray, np.ndarray]:
         """The subword ids of texts end to end, and their number per text."""
@@ -178,7 +186,7 @@ def fit_language_model(
     """
     texts = docs.selectExpr(f"{TEXT_BYTES} AS text")
     with releasing_shuffles(docs.sparkSession):
-        words = _encoded_words(count_words(texts), subwords)
+        words = _encoded_words(texts, subwords)
     n_texts = texts.count()
     n_words, n_distinct = words.selectExpr("coalesce(sum(n), 0)", "count(*)").first()
     is_frequent = _frequent_condition(words, lexicon_words)
@@ -186,9 +194,9 @@ def fit_language_model(
 
     network = AttentionModel(np.append(_subword_counts(words, subwords), n_texts), shape)
     for epoch in range(epochs):
-        draw = f"pmod(hash({epoch}, text), {_PHASE_BOUNDS[-1]})"
+        draw = F.expr(f"pmod(hash({epoch}, text), {_PHASE_BOUNDS[-1]})")
         for first, after in pairwise(_PHASE_BOUNDS):
-            _train(texts.where(f"{draw} BETWEEN {first} AND {after - 1}"), lexicon, network)
+            _train(texts.where(draw.isin(*range(first, after))), lexicon, network)
     rare = words.where(f"NOT ({is_frequent})")
     rare_words = Lookup(rare.selectExpr(f"{_WORD_KEY} AS key", "word AS counted", "n"), ["key"])
     return LanguageModel(
@@ -196,14 +204,13 @@ def fit_language_model(
     )
 
 
-def _encoded_words(counts: DataFrame, subwords: Subwords) -> DataFrame:
-    shared = broadcast(counts.sparkSession, subwords)
+def _encoded_words(texts: DataFrame, subwords: Subwords) -> DataFrame:
+    shared = broadcast(texts.sparkSession, subwords)
 
-    def encode(batch):
-        return batch["text"], batch["n"], _packed_ids(shared.value, batch["text"])
+    def encode(words, counts):
+        return words, counts, _packed_ids(shared.value, words)
 
-    words = counts.withColumnRenamed("word", "text")
-    return materialize(map_texts(words, encode, "word BINARY, n BIGINT, ids BINARY"))
+    return materialize(map_word_counts(texts, encode, "word BINARY, n BIGINT, ids BINARY"))
 
 
 def _frequent_condition(words: DataFrame, limit: int) -> str:
@@ -254,7 +261,7 @@ def _train(texts: DataFrame, shared: Broadcast[_Lexicon], network: AttentionMode
             replica.learn(tokens, sizes)
             n_seen += len(tokens) + len(sizes)
         rows = np.flatnonzero(replica.squares != network.squares)
-        moved = (replica.weights - network.weights)[rows].T
+        moved = (replica.weights[rows] - network.weights[rows]).T
         grown = (replica.squares - network.squares)[rows]
         yield build([rows, np.full(len(rows), n_seen), *moved, grown])
 

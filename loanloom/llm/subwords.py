@@ -5,13 +5,19 @@ import re
 from binascii import a2b_base64
 from collections.abc import Iterable, Sequence
 from functools import cached_property
+from itertools import batched
 from pathlib import Path
 
 import numpy as np
 import tiktoken
 
 # How the public GPT-2 family of vocabularies splits a text before it merges bytes.
-_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+_SPLIT_WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"""
+_SPLIT = _SPLIT_WORDS + r"|\s+(?!\S)|\s+"
+# Looking ahead doubles the cost of a word, and matters only where two blanks meet in it.
+_SPLIT_LINES = _SPLIT_WORDS + r"|\s"
+_TWO_BLANKS = re.compile(r"[^\S\n][^\S\n]")
+_WORDS_PER_CALL = 512
 
 # Merging takes quadratic time in the length of a word, so long texts are encoded in segments.
 # A segment ends after a word, which changes no token, unless no word ends in it.
@@ -37,11 +43,23 @@ class Subwords:
         self.dtype = np.dtype("<u2" if self.end < 1 << 16 else "<u4")
 
     @cached_property
-    def _encoding(self) -> tiktoken.Encoding:
+    def _ranks(self) -> dict[bytes, int]:
         fields = self._listing.split()
-        ranks = dict(zip(map(a2b_base64, fields[::2]), map(int, fields[1::2]), strict=True))
-        marks = {"\n": _WORD_END}
-        return tiktoken.Encoding("bpe", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens=marks)
+        return dict(zip(map(a2b_base64, fields[::2]), map(int, fields[1::2]), strict=True))
+
+    def _splitting(self, split: str, mark: str) -> tiktoken.Encoding:
+        return tiktoken.Encoding(
+            "bpe", pat_str=split, mergeable_ranks=self._ranks, special_tokens={mark: _WORD_END}
+        )
+
+    @cached_property
+    def _encoding(self) -> tiktoken.Encoding:
+        return self._splitting(_SPLIT, "\n")
+
+    @cached_property
+    def _line_encoding(self) -> tiktoken.Encoding:
+        # Line feeds are ordinary tokens here. tiktoken needs some mark, and no line is empty.
+        return self._splitting(_SPLIT_LINES, "\n\n")
 
     def encode(self, texts: Iterable[str], add_end: bool = False) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and their number per text."""
@@ -58,7 +76,13 @@ class Subwords:
         """As :meth:`encode` for UTF-8 words without line feeds, each read after a space."""
         if not len(words) or max(map(len, words)) >= _SEGMENT_CHARACTERS:
             return self.encode(" " + word.decode(errors="replace") for word in words)
-        lines = (b" %b\n" % b"\n ".join(words)).decode(errors="replace")
-        ids = self._encoding.encode_to_numpy(lines, allowed_special="all")
+        ids = np.concatenate([self._encode_lines(few) for few in batched(words, _WORDS_PER_CALL)])
         is_end = ids == _WORD_END
         return ids[~is_end].astype(self.dtype), np.diff(np.flatnonzero(is_end), prepend=-1) - 1
+
+    def _encode_lines(self, words: Sequence[bytes]) -> np.ndarray:
+        """The ids of the words, with ``_WORD_END`` after each word."""
+        lines = (b" %b\n" % b"\n ".join(words)).decode(errors="replace")
+        encoding = self._encoding if _TWO_BLANKS.search(lines) else self._line_encoding
+        ids = encoding.encode_to_numpy(lines, allowed_special="all")
+        return np.where(ids == ids[-1], _WORD_END, ids)

@@ -3,15 +3,15 @@
 A word is a run of bytes other than ASCII white space, with A to Z in lower case.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from loanloom.llm.arrays import RangeHasher, owners
-from loanloom.llm.batches import byte_view, map_texts
+from loanloom.llm.arrays import RangeHasher, equal_runs, offsets_of, owners
+from loanloom.llm.batches import batch_builder, binary_array, byte_view, map_texts, sliced, slices
 from loanloom.operators.frames import aggregate
 
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
@@ -19,6 +19,10 @@ WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 # Anything but letters, single spaces and the marks that follow a letter.
 _NOT_LETTERS = r"[^\pL\pM ]\PL*|(?:^| )\pM+"
 _COUNTING_BYTES = 8 << 20
+_MERGING_BYTES = 1 << 20
+_N_BUCKETS = 4096
+# A slice is below 4 GB, and so is any count in it.
+_SLICE_COUNT = "<u4"
 
 KEY_BYTES = 16
 # By the length of a word, the bytes of its key that it fills. The last row is for longer words.
@@ -94,3 +98,56 @@ def count_words(
     fields = [f"{name} {dict(texts.dtypes)[name]}" for name in by] + ["word BINARY", "n BIGINT"]
     partial = map_texts(texts, count, ", ".join(fields), _COUNTING_BYTES)
     return aggregate(partial, [*by, "word"], n="sum(n)")
+
+
+def map_word_counts(
+    texts: DataFrame, kernel: Callable[[pa.Array, pa.Array], Sequence], schema: str
+) -> DataFrame:
+    """Apply a kernel to batches of the distinct words of ``text`` and their total counts.
+
+    This suits vocabularies of millions. The counts of a slice are shuffled as one row per hash
+    bucket, not per word, and a task holds the totals of one bucket beside those of one slice.
+    """
+    build = batch_builder(schema)
+    packed = map_texts(texts, _packed_counts, "bucket INT, text BINARY, n BINARY", _COUNTING_BYTES)
+    by_bucket = packed.repartition("bucket").sortWithinPartitions("bucket")
+    return by_bucket.mapInArrow(
+        lambda batches: (build(kernel(*totals)) for totals in _total_counts(batches)), schema
+    )
+
+
+def _packed_counts(batch: pa.RecordBatch) -> Sequence:
+    """Per bucket, its distinct words with spaces between them, and their counts."""
+    texts = batch["text"]
+    words = [split_words(texts[part])[0].cast(pa.binary()) for part in slices(texts)]
+    groups = pa.table(dict(word=pa.chunked_array(words))).group_by("word", use_threads=False)
+    words, counts = (c.combine_chunks() for c in groups.aggregate([([], "count_all")]).columns)
+    data, offsets = byte_view(words)
+    buckets = (RangeHasher(data).hashes(offsets[:-1], offsets[1:]) % _N_BUCKETS).astype(np.uint16)
+    order = buckets.argsort(kind="stable")
+    starts, sizes = equal_runs(buckets[order])
+    lines = pc.binary_join(pa.ListArray.from_arrays(offsets_of(sizes), words.take(order)), b" ")
+    counts = counts.to_numpy()[order].astype(_SLICE_COUNT)
+    return buckets[order[starts]], lines, binary_array(counts, sizes * counts.itemsize)
+
+
+def _total_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[list[pa.Array]]:
+    """Distinct words and their counts, from :func:`_packed_counts` in the order of the buckets."""
+    fields = pa.schema(dict(word=pa.binary(), n=pa.int64(), bucket=pa.int32()))
+    unfinished = fields.empty_table()
+    for batch in sliced(batches, _MERGING_BYTES):
+        (words, n_words), buckets = split_words(batch["text"]), batch["bucket"].to_numpy()
+        counts = byte_view(batch["n"])[0].view(_SLICE_COUNT).astype(np.int64)
+        more = pa.table([words, counts, buckets.repeat(n_words)], schema=fields)
+        groups = pa.concat_tables([unfinished, more]).group_by("word", use_threads=False)
+        totals = groups.aggregate([("n", "sum"), ("bucket", "max")]).rename_columns(fields.names)
+        # The last bucket may go on in the next slice.
+        is_last = totals["bucket"].to_numpy() == buckets[-1]
+        unfinished = totals.filter(is_last)
+        yield from _words_and_counts(totals.filter(~is_last))
+    yield from _words_and_counts(unfinished)
+
+
+def _words_and_counts(totals: pa.Table) -> Iterator[list[pa.Array]]:
+    if len(totals):
+        yield [totals[name].combine_chunks() for name in ("word", "n")]

@@ -1,5 +1,7 @@
 """The shortcuts that keep scoring cheap change no word, id or count."""
 
+from collections import Counter
+from itertools import product
 from unittest import mock
 
 import numpy as np
@@ -7,8 +9,8 @@ import pyarrow as pa
 import pytest
 
 from loanloom.llm import jobs, lm_scoring
-from loanloom.llm.attention import AttentionModel
-from loanloom.llm.words import split_words
+from loanloom.llm.attention import AttentionModel, Shape
+from loanloom.llm.words import _packed_counts, map_word_counts, split_words
 from loanloom.operators import skew
 from tests.helpers import assert_rows
 from tests.llm.corpus import documents, prose
@@ -71,3 +73,51 @@ def test_words_with_one_hash_stay_apart_and_only_crowded_ones_are_hot(spark, at_
         scores = model.score(documents(spark, rows))
     assert_rows(scores.select(BASELINE), by_counting(training, rows))
     assert [row.word for row in search.call_args.args[0].collect()] == [b"unheard"] * 500
+
+
+def test_only_words_with_adjacent_blanks_need_the_splitter_that_looks_ahead():
+    # Made up for the test: all short strings of letters, digits, marks and blanks.
+    signs = ["", *"s7'.é\u0301\r \xa0\u2003\x85\x1c"]
+    words = ["".join(parts).encode() for parts in product(signs, repeat=3)]
+    subwords = jobs.subwords()
+    for few in [words, *([word] for word in words)]:
+        expected = subwords.encode(" " + word.decode() for word in few)
+        assert all(map(np.array_equal, subwords.encode_words(few), expected))
+    subwords._encoding = mock.Mock(wraps=subwords._encoding)
+    subwords.encode_words([b"it's", b"12.", "a\xa0b".encode()])
+    assert not subwords._encoding.method_calls
+
+
+def test_counts_are_shuffled_in_far_fewer_rows_than_words():
+    text = b" ".join(b"w%d" % number for number in range(100_000))
+    buckets, lines, _ = _packed_counts(pa.record_batch(dict(text=[text])))
+    assert len(buckets) < 5000
+    assert sorted(b" ".join(lines.to_pylist()).split()) == sorted(text.split())
+
+
+@pytest.mark.parametrize("n_buckets", [1, 7, 4096])
+def test_each_word_gets_one_total_wherever_its_bucket_is_cut(spark, monkeypatch, n_buckets):
+    monkeypatch.setattr("loanloom.llm.words._N_BUCKETS", n_buckets)
+    monkeypatch.setattr("loanloom.llm.words._MERGING_BYTES", 64)
+    texts = [b"", b" \n", *[b"\t".join(ODD_WORDS)] * 2, b"A " * 70_000, prose(1, 200).encode()]
+    rows = spark.sparkContext.parallelize([(text,) for text in texts], len(texts))
+    totals = map_word_counts(rows.toDF("text BINARY"), lambda *own: own, "word BINARY, n BIGINT")
+    expected = Counter(b" ".join(texts).lower().split())
+    assert sorted(map(tuple, totals.collect())) == sorted(expected.items())
+
+
+@pytest.mark.parametrize("shape", [Shape(), Shape(3, 4, 4), Shape(5, 11, 2)])
+@pytest.mark.parametrize("large", [None, "query", "distance", "tree"])
+def test_only_windows_with_extreme_logits_are_scored_with_clipping(shape, large):
+    random, sizes = np.random.default_rng(0), np.array([*range(35), 20_000])
+    model = AttentionModel(1e4 / np.arange(1, 302) ** 2, shape)
+    model.weights = random.normal(0, 0.3, model.weights.shape)
+    if large:
+        model._part(large)[:] *= 1000
+    tokens = random.integers(0, model.end, sizes.sum())
+    windows = model.windows(tokens, sizes)
+    expected = np.bincount(windows.texts, model.evaluate(windows.inputs, windows.targets))
+    with mock.patch.object(model, "evaluate", wraps=model.evaluate) as with_clipping:
+        scores = model.log10_probabilities(tokens, sizes)
+    assert scores == pytest.approx(expected / np.log(10), rel=1e-8)
+    assert with_clipping.called == bool(large)
