@@ -86,9 +86,11 @@ def stream_overdue_alerts(
             linked = _link_changes(changes, history, last)
             history.upsert(with_columns(linked, batch=f"{batch}L"), batch)
         linked = history.offers.read_last_increment()
+        # The history has left one row per change, so the alerts need no shuffle to pick winners.
+        overdue = linked.where("days_overdue > 0")
         together(
             spark,
-            lambda: alerts.upsert(linked.where("days_overdue > 0"), batch),
+            lambda: alerts.offers.append(overdue, batch, compact=alerts.winners),
             lambda: last.upsert(linked.select(changes.columns).drop(APPLICANT), batch),
         )
 
